@@ -16,18 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedstar.plans.load import load_warehouse
 from feedstar.session import work_root
+from feedstar.sources.fs import size_and_mtime
 from feedstar.sources.tables import read_staging, table_path
 from feedstar.sources.warehouse_store import WarehouseStore
 
 
 def _fingerprint(spark: SparkSession, path: str) -> str:
-    """Size and modification time of a file or folder, via Hadoop's FileSystem."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(hpath)
-    size = fs.getContentSummary(hpath).getLength()
-    return f"{fs.makeQualified(hpath).toString()}|{size}|{status.getModificationTime()}"
+    """Qualified path, size and modification time of the staging table."""
+    return "|".join(str(v) for v in size_and_mtime(spark, path))
 
 
 def warehouse_store_for(spark: SparkSession, tables_dir: str) -> tuple[WarehouseStore, str]:

@@ -15,9 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from feedstar.schemas import STAGING
+from feedstar.sources.fs import list_children
 from feedstar.sources.tables import conform, empty
 
 WRITE_MANIFEST = T.StructType(
@@ -39,10 +39,10 @@ class StagingStore:
         self.base = base
 
     def writes(self) -> list[str]:
-        try:
-            rows = self.spark.read.schema(WRITE_MANIFEST).json(f"{self.root}/manifests/*").select("folder").collect()
-        except AnalysisException:
+        manifests = list_children(self.spark, f"{self.root}/manifests")
+        if not manifests:
             return []
+        rows = self.spark.read.schema(WRITE_MANIFEST).json(manifests).select("folder").collect()
         return sorted(r["folder"] for r in rows)
 
     def read(self) -> DataFrame:

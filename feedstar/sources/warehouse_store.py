@@ -21,9 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from feedstar.schemas import WAREHOUSE_TABLES
+from feedstar.sources.fs import list_children
 from feedstar.sources.tables import conform, empty
 
 MANIFEST = T.StructType(
@@ -54,10 +54,10 @@ class WarehouseStore:
 
     # -- reading -----------------------------------------------------------
     def manifests(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(MANIFEST).json(f"{self.root}/manifests/*")
-        except AnalysisException:
+        folders = list_children(self.spark, f"{self.root}/manifests")
+        if not folders:
             return empty(self.spark, MANIFEST)
+        return self.spark.read.schema(MANIFEST).json(folders)
 
     def latest(self) -> Version | None:
         """The newest published version, or None before the first load."""
