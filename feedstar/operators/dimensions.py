@@ -104,17 +104,21 @@ def check_source_types(members: DataFrame) -> None:
         )
 
 
-def build_dim_source(stored: DataFrame, members: DataFrame, clock: dt.datetime) -> DataFrame:
+def build_dim_source(
+    stored: DataFrame, members: DataFrame, clock: dt.datetime, base: int | None = None
+) -> DataFrame:
     """One row per source name; a match keeps its key and takes the new type."""
     check_source_types(members)
     incoming = _of(members, "source", "source_name", "source_type")
-    fresh = new_member_keys(stored, incoming, ["source_name"], "source_key")
+    fresh = new_member_keys(stored, incoming, ["source_name"], "source_key", base)
     keyed = incoming.join(fresh, ["source_name"], "left")
     return upsert(stored, keyed, ["source_name"], update=["source_type"], insert={"created_at": F.lit(clock)})
 
 
-def _build_named(stored: DataFrame, names: DataFrame, name_col: str, key: str, clock: dt.datetime) -> DataFrame:
-    fresh = new_member_keys(stored, names, [name_col], key)
+def _build_named(
+    stored: DataFrame, names: DataFrame, name_col: str, key: str, clock: dt.datetime, base: int | None
+) -> DataFrame:
+    fresh = new_member_keys(stored, names, [name_col], key, base)
     keyed = names.join(fresh, [name_col], "left")
     now = F.lit(clock)
     return upsert(
@@ -127,11 +131,17 @@ def _build_named(stored: DataFrame, names: DataFrame, name_col: str, key: str, c
     )
 
 
-def build_dim_author(stored: DataFrame, members: DataFrame, clock: dt.datetime) -> DataFrame:
+def build_dim_author(
+    stored: DataFrame, members: DataFrame, clock: dt.datetime, base: int | None = None
+) -> DataFrame:
     """One row per resolved author, shared across feeds."""
-    return _build_named(stored, _of(members, "author", "author_name"), "author_name", "author_key", clock)
+    return _build_named(stored, _of(members, "author", "author_name"), "author_name", "author_key", clock, base)
 
 
-def build_dim_product(stored: DataFrame, members: DataFrame, clock: dt.datetime) -> DataFrame:
+def build_dim_product(
+    stored: DataFrame, members: DataFrame, clock: dt.datetime, base: int | None = None
+) -> DataFrame:
     """One row per resolved product label."""
-    return _build_named(stored, _of(members, "product", "product_name"), "product_name", "product_key", clock)
+    return _build_named(
+        stored, _of(members, "product", "product_name"), "product_name", "product_key", clock, base
+    )

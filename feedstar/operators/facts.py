@@ -78,6 +78,7 @@ def build_fact(
     keyed_winners: DataFrame,
     clock: dt.datetime,
     only_newer: bool = False,
+    base: int | None = None,
 ) -> DataFrame:
     """Upsert the keyed winners into the stored fact.
 
@@ -93,7 +94,7 @@ def build_fact(
         )
         newer = (F.col("_s_at").isNull()) | (F.struct("winner_extracted_at", "winner_staging_id") > F.struct("_s_at", "_s_id"))
         incoming = incoming.join(current, ITEM_KEY, "left").where(newer).drop("_s_at", "_s_id")
-    fresh = new_member_keys(stored, incoming.select(*ITEM_KEY), ITEM_KEY, "feedback_key")
+    fresh = new_member_keys(stored, incoming.select(*ITEM_KEY), ITEM_KEY, "feedback_key", base)
     incoming = incoming.join(fresh, ITEM_KEY, "left")
     now = F.lit(clock)
     return upsert(

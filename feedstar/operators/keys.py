@@ -69,17 +69,21 @@ def max_key(existing: DataFrame, key: str) -> int:
     return int(row["m"]) if row is not None and row["m"] is not None else 0
 
 
-def new_member_keys(existing: DataFrame, incoming: DataFrame, natural: Sequence[str], key: str) -> DataFrame:
+def new_member_keys(
+    existing: DataFrame, incoming: DataFrame, natural: Sequence[str], key: str, base: int | None = None
+) -> DataFrame:
     """Fresh keys for the incoming members that ``existing`` does not hold yet.
 
     ``existing`` holds ``key`` and the natural columns; ``incoming`` holds the
     natural columns (one row per member).  Returns only the new members, with
-    ``key`` above the greatest existing key.  Only the natural columns take
+    ``key`` above ``base`` (default: the greatest existing key, which costs
+    one aggregation; a loader that tracks it passes it in).  Only the natural columns take
     part in the anti-join, so the shuffle stays narrow.
     """
     natural = list(natural)
     new_members = incoming.select(*natural).join(existing.select(*natural), natural, "left_anti")
-    base = max_key(existing, key)
+    if base is None:
+        base = max_key(existing, key)
     return dense_index(new_members, name="_index").select(
         *natural, (F.col("_index") + F.lit(base)).alias(key)
     )

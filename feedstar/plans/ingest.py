@@ -40,10 +40,10 @@ class FeedResult:
     staged: DataFrame | None
 
 
-def _stage(store: StagingStore | None, staged: DataFrame, feed: str) -> DataFrame:
+def _stage(store: StagingStore | None, staged: DataFrame, feed: str, write_id: str | None = None) -> DataFrame:
     rows = staged.select(*[f.name for f in STAGING.fields])
     if store is not None:
-        store.append(rows, feed)
+        store.append(rows, feed, write_id)
     return rows
 
 
@@ -56,6 +56,7 @@ def survey_feed(
     run_token: str,
     first_staging_id: int,
     store: StagingStore | None = None,
+    write_id: str | None = None,
 ) -> FeedResult:
     """Validate survey files; stage the lines of good files, one batch per file."""
     parsed = surveys.parse_survey_rows(rows).checkpoint(eager=True)
@@ -69,7 +70,7 @@ def survey_feed(
     )
     canonical = surveys.survey_canonical(surveys.normalize_surveys(parsed))
     stamped = lineage.stamp_batches(canonical, "file_name", ["line_no"], clock, run_token, first_staging_id)
-    return FeedResult(log, _stage(store, stamped, SURVEY_FEED))
+    return FeedResult(log, _stage(store, stamped, SURVEY_FEED, write_id))
 
 
 # -- reviews ---------------------------------------------------------------------
@@ -244,3 +245,24 @@ def stamp_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return stamped.select("file_name", "line_no", "ordinal", "batch_id", "record_id", "staging_id")
 
+
+
+def custom_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three feeds plus an archive feed of old facts, staged and loaded.
+
+    The extra feed goes through the same staging and load as the built-in
+    ones.  Per source of the loaded warehouse: its type and fact count.
+    """
+    from feedstar.feeds import legacy_archive_feed, stage_feed
+
+    clock = dt.datetime.now(dt.timezone.utc)
+    staging = _fresh_staging(spark, tables_dir, with_history=False)
+    ingest_all(spark, tables_dir, staging, clock)
+    stage_feed(spark, legacy_archive_feed(tables_dir), staging, clock, uuid.uuid4().hex)
+    warehouse = WarehouseStore(spark, new_work_dir(spark, "warehouse"))
+    load_warehouse(spark, staging.read(), warehouse, clock)
+    tables = warehouse.tables()
+    facts = tables["feedback_fact"].groupBy("source_key").agg(F.count(F.lit(1)).alias("facts"))
+    return tables["dim_source"].join(facts, "source_key", "left").select(
+        "source_name", "source_type", F.coalesce(F.col("facts"), F.lit(0)).cast("long").alias("facts")
+    )

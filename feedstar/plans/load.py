@@ -63,11 +63,14 @@ def _required(name: str) -> list[str]:
 
 
 def _write_observed(store: WarehouseStore, folder: str, name: str, df: DataFrame) -> tuple[DataFrame, dict]:
-    """Write a table while counting its rows and NULLs in required columns."""
+    """Write a table while counting its rows, its NULLs in required columns
+    and its greatest key -- all in the same pass as the write."""
+    key = WAREHOUSE_TABLES[name][1]
     obs = Observation(f"{name}_{time.monotonic_ns()}")
     observed = df.observe(
         obs,
         F.count(F.lit(1)).alias("rows"),
+        F.max(F.col(key).cast("long")).alias("max_key"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in _required(name)],
     )
     written = store.write(folder, name, observed)
@@ -75,17 +78,29 @@ def _write_observed(store: WarehouseStore, folder: str, name: str, df: DataFrame
 
 
 def audit(tables: dict[str, DataFrame], observed: dict[str, dict]) -> list[str]:
-    """Problems found in the written tables (an empty list means publishable)."""
+    """Problems found in the written tables (an empty list means publishable).
+
+    NULLs come from the metrics observed while writing; key uniqueness of all
+    five tables is one job (a union of one-row summaries); foreign keys are
+    one more.
+    """
     problems = []
     for name, metrics in observed.items():
         for k, v in metrics.items():
             if k.startswith("null_") and v:
                 problems.append(f"{name}.{k[5:]} has {v} NULL values")
-    for name, (_, key, natural) in WAREHOUSE_TABLES.items():
-        summary = key_summary(tables[name], {"key": [key], "natural": natural}).first()
-        for which in ("key", "natural"):
-            if summary[f"{which}__rows"] != summary[f"{which}__distinct"]:
-                cols = [key] if which == "key" else natural
+    summaries = [
+        key_summary(tables[name], {"key": [key], "natural": natural}).select(F.lit(name).alias("table_name"), "*")
+        for name, (_, key, natural) in WAREHOUSE_TABLES.items()
+    ]
+    union = summaries[0]
+    for summary in summaries[1:]:
+        union = union.unionByName(summary)
+    for row in union.collect():
+        name = row["table_name"]
+        _, key, natural = WAREHOUSE_TABLES[name]
+        for which, cols in (("key", [key]), ("natural", natural)):
+            if row[f"{which}__rows"] != row[f"{which}__distinct"]:
                 problems.append(f"{name}: {'/'.join(cols)} is not unique")
     for row in dangling_keys(tables["feedback_fact"], tables).where(~F.col("passed")).collect():
         problems.append(f"feedback_fact.{row['key_column']}: {row['dangling']} keys without a dimension row")
@@ -111,29 +126,40 @@ def load_warehouse(
     clock = clock or dt.datetime.now(dt.timezone.utc)
     previous = store.latest()
     stored = store.tables(previous)
-    number, folder = store.begin()
-    staging = staging.select(*[f.name for f in STAGING.fields])
+    number, folder = store.begin(previous)
+    known = dict(previous.max_keys or {}) if previous else {}
 
+    def base(name: str) -> int | None:
+        if previous is None:
+            return 0
+        value = known.get(name)
+        return None if value is None else int(value)
+
+    staging = staging.select(*[f.name for f in STAGING.fields])
     members = member_sets(staging).checkpoint(eager=True)
     observed: dict[str, dict] = {}
     written: dict[str, DataFrame] = {}
     builders = {
         "dim_date": lambda: build_dim_date(stored["dim_date"], members),
-        "dim_source": lambda: build_dim_source(stored["dim_source"], members, clock),
-        "dim_author": lambda: build_dim_author(stored["dim_author"], members, clock),
-        "dim_product": lambda: build_dim_product(stored["dim_product"], members, clock),
+        "dim_source": lambda: build_dim_source(stored["dim_source"], members, clock, base("dim_source")),
+        "dim_author": lambda: build_dim_author(stored["dim_author"], members, clock, base("dim_author")),
+        "dim_product": lambda: build_dim_product(stored["dim_product"], members, clock, base("dim_product")),
     }
     for name, build in builders.items():
         written[name], observed[name] = _write_observed(store, folder, name, build())
 
     dim_rows = {name: int(observed[name]["rows"]) for name in builders}
     keyed = resolve_keys(resolved_winners(staging), written, dim_rows).checkpoint(eager=True)
-    fact = build_fact(stored["feedback_fact"], keyed, clock, only_newer=only_newer)
+    fact = build_fact(stored["feedback_fact"], keyed, clock, only_newer=only_newer, base=base("feedback_fact"))
     written["feedback_fact"], observed["feedback_fact"] = _write_observed(store, folder, "feedback_fact", fact)
 
     problems = audit(written, observed)
     if problems:
         raise LoadCheckError("load not published: " + "; ".join(problems))
     counts = {name: int(observed[name]["rows"]) for name in WAREHOUSE_TABLES}
-    version = store.publish(number, folder, counts, note)
+    max_keys = {
+        name: int(observed[name]["max_key"] if observed[name]["max_key"] is not None else known.get(name, 0) or 0)
+        for name in WAREHOUSE_TABLES
+    }
+    version = store.publish(number, folder, counts, note, max_keys)
     return LoadResult(version, counts, int((time.monotonic() - started) * 1000))

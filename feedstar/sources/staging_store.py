@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedstar.schemas import STAGING
-from feedstar.sources.fs import list_children
+from feedstar.sources.fs import exists, list_children
 from feedstar.sources.tables import conform, empty
 
 WRITE_MANIFEST = T.StructType(
@@ -61,10 +61,21 @@ class StagingStore:
         row = self.read().agg(F.max("staging_id").alias("m")).first()
         return int(row["m"]) if row and row["m"] is not None else 0
 
-    def append(self, rows: DataFrame, source_name: str) -> str:
-        """Append staged rows (all or nothing) and return the write's folder."""
-        write_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex}"
-        folder = f"{self.root}/writes/{write_id}"
+    def has_write(self, write_id: str) -> bool:
+        return exists(self.spark, f"{self.root}/manifests/{write_id}/_SUCCESS")
+
+    def append(self, rows: DataFrame, source_name: str, write_id: str | None = None) -> str | None:
+        """Append staged rows (all or nothing); return the write's folder.
+
+        With a ``write_id`` the append is idempotent: a write whose manifest
+        already exists is not repeated (None is returned).  Every attempt
+        writes to a folder of its own, so a crashed attempt is never
+        overwritten; only the manifest makes a write visible.
+        """
+        write_id = write_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex}"
+        if self.has_write(write_id):
+            return None
+        folder = f"{self.root}/writes/{write_id}-{uuid.uuid4().hex}"
         conform(rows, STAGING).write.mode("errorifexists").parquet(folder)
         manifest = [(write_id, folder, source_name, dt.datetime.now(dt.timezone.utc))]
         self.spark.createDataFrame(manifest, WRITE_MANIFEST).coalesce(1).write.mode("errorifexists").json(

@@ -32,6 +32,7 @@ MANIFEST = T.StructType(
         T.StructField("folder", T.StringType()),
         T.StructField("published_at", T.TimestampType()),
         T.StructField("counts", T.StringType()),
+        T.StructField("max_keys", T.StringType()),
         T.StructField("note", T.StringType()),
     ]
 )
@@ -43,6 +44,7 @@ class Version:
     folder: str
     counts: dict[str, int]
     note: str | None = None
+    max_keys: dict[str, int] | None = None
 
 
 class WarehouseStore:
@@ -65,7 +67,9 @@ class WarehouseStore:
         if not row:
             return None
         r = row[0]
-        return Version(int(r["version"]), r["folder"], json.loads(r["counts"] or "{}"), r["note"])
+        return Version(
+            int(r["version"]), r["folder"], json.loads(r["counts"] or "{}"), r["note"], json.loads(r["max_keys"] or "{}")
+        )
 
     def table(self, name: str, version: Version | None = None) -> DataFrame:
         """A table of the given (default: latest) version; empty before any load."""
@@ -80,9 +84,10 @@ class WarehouseStore:
         return {name: self.table(name, version) for name in WAREHOUSE_TABLES}
 
     # -- writing -----------------------------------------------------------
-    def begin(self) -> tuple[int, str]:
-        """Number and folder for the next version; the folder is new and unique."""
-        current = self.latest()
+    def begin(self, current: Version | None = None) -> tuple[int, str]:
+        """Number and folder for the version after ``current`` (default: the
+        latest); the folder is new and unique."""
+        current = current or self.latest()
         number = (current.number if current else 0) + 1
         return number, f"{self.root}/versions/{number:010d}-{uuid.uuid4().hex}"
 
@@ -93,14 +98,30 @@ class WarehouseStore:
         conform(df, schema).write.mode("errorifexists").parquet(path)
         return conform(self.spark.read.parquet(path), schema)
 
-    def publish(self, number: int, folder: str, counts: dict[str, int], note: str | None = None) -> Version:
+    def publish(
+        self,
+        number: int,
+        folder: str,
+        counts: dict[str, int],
+        note: str | None = None,
+        max_keys: dict[str, int] | None = None,
+    ) -> Version:
         """Make a fully written, audited version current (one atomic file)."""
         name = folder.rsplit("/", 1)[-1]
-        row = [(number, folder, dt.datetime.now(dt.timezone.utc), json.dumps(counts, sort_keys=True), note)]
+        row = [
+            (
+                number,
+                folder,
+                dt.datetime.now(dt.timezone.utc),
+                json.dumps(counts, sort_keys=True),
+                json.dumps(max_keys or {}, sort_keys=True),
+                note,
+            )
+        ]
         (
             self.spark.createDataFrame(row, MANIFEST)
             .coalesce(1)
             .write.mode("errorifexists")
             .json(f"{self.root}/manifests/{name}")
         )
-        return Version(number, folder, counts, note)
+        return Version(number, folder, counts, note, max_keys)
