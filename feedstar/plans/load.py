@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -96,13 +97,17 @@ def audit(tables: dict[str, DataFrame], observed: dict[str, dict]) -> list[str]:
     union = summaries[0]
     for summary in summaries[1:]:
         union = union.unionByName(summary)
-    for row in union.collect():
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        key_rows = pool.submit(union.collect)
+        fk_rows = pool.submit(dangling_keys(tables["feedback_fact"], tables).where(~F.col("passed")).collect)
+        key_rows, fk_rows = key_rows.result(), fk_rows.result()
+    for row in key_rows:
         name = row["table_name"]
         _, key, natural = WAREHOUSE_TABLES[name]
         for which, cols in (("key", [key]), ("natural", natural)):
             if row[f"{which}__rows"] != row[f"{which}__distinct"]:
                 problems.append(f"{name}: {'/'.join(cols)} is not unique")
-    for row in dangling_keys(tables["feedback_fact"], tables).where(~F.col("passed")).collect():
+    for row in fk_rows:
         problems.append(f"feedback_fact.{row['key_column']}: {row['dangling']} keys without a dimension row")
     return problems
 
@@ -145,8 +150,15 @@ def load_warehouse(
         "dim_author": lambda: build_dim_author(stored["dim_author"], members, clock, base("dim_author")),
         "dim_product": lambda: build_dim_product(stored["dim_product"], members, clock, base("dim_product")),
     }
-    for name, build in builders.items():
-        written[name], observed[name] = _write_observed(store, folder, name, build())
+    # The four dimensions are independent: build and write them as
+    # concurrent Spark jobs so that their small stages overlap.
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {
+            name: pool.submit(lambda n=name, b=build: _write_observed(store, folder, n, b()))
+            for name, build in builders.items()
+        }
+        for name, future in futures.items():
+            written[name], observed[name] = future.result()
 
     dim_rows = {name: int(observed[name]["rows"]) for name in builders}
     keyed = resolve_keys(resolved_winners(staging), written, dim_rows).checkpoint(eager=True)
