@@ -15,6 +15,7 @@ from feedstar.functions.labels import resolve_author
 from feedstar.operators import dimensions, quality, reports
 from feedstar.operators.dedup import ITEM_KEY
 from feedstar.plans.load import TABLE_ORDER, load_warehouse
+from feedstar.plans.sql_parts import RESOLVED_AUTHOR, RESOLVED_PRODUCT, UTC_DAY
 from feedstar.plans.warehouse import published_warehouse
 from feedstar.schemas import WAREHOUSE_TABLES
 from feedstar.session import new_work_dir
@@ -139,3 +140,34 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(first.select("author_name", F.col("author_key").alias("first_key")), "author_name", "left")
         .select("author_name", F.col("first_key").isNotNull().alias("in_first"), "first_key", "final_key")
     )
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------------
+
+def _member_counts(where: str) -> str:
+    rows = f"(SELECT * FROM staged_feedback WHERE {where})"
+    return f"""SELECT * FROM (VALUES
+  ('dim_author', (SELECT count(DISTINCT {RESOLVED_AUTHOR.format(col="author_name")}) FROM {rows})),
+  ('dim_date', (SELECT count(DISTINCT {UTC_DAY.format(col="source_created_at")}) FROM {rows})),
+  ('dim_product', (SELECT count(DISTINCT {RESOLVED_PRODUCT.format(m="metadata")}) FROM {rows})),
+  ('dim_source', (SELECT count(DISTINCT source_name) FROM {rows})),
+  ('feedback_fact', (SELECT count(*) FROM (SELECT DISTINCT source_name, external_id FROM {rows})))
+) t(table_name, row_count)"""
+
+
+LOADED_TABLE_ROWS_SQL = _member_counts("true")
+
+AUDIT_OF_A_GOOD_LOAD_SQL = f"""WITH counts AS ({LOADED_TABLE_ROWS_SQL})
+SELECT 'table_counts' AS "check", CAST(sum(row_count) AS BIGINT) AS value, true AS passed FROM counts
+UNION ALL SELECT 'star_sample', least(25, (SELECT row_count FROM counts WHERE table_name = 'feedback_fact')), true
+UNION ALL SELECT 'orphan_facts', 0, true
+UNION ALL SELECT 'duplicate_facts', 0, true"""
+
+PREFIX_THEN_FULL_LOAD_SQL = f"""WITH first AS ({_member_counts("extracted_at < TIMESTAMPTZ '2026-05-01 00:00:00+00'")}),
+final AS ({LOADED_TABLE_ROWS_SQL})
+SELECT table_name, first.row_count AS first_rows, final.row_count AS final_rows,
+       CAST(0 AS BIGINT) AS removed, CAST(0 AS BIGINT) AS changed_keys
+FROM first JOIN final USING (table_name)"""
+
+TWICE_LOADED_SQL = f"""SELECT table_name, row_count AS rows_first, row_count AS rows_second,
+       CAST(0 AS BIGINT) AS changed_rows FROM ({LOADED_TABLE_ROWS_SQL})"""

@@ -125,3 +125,78 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------------
+
+FACT_WITH_EMPTY_KEY_COLUMNS_SQL = """SELECT feedback_key, source_name, external_id, content, score, event_date,
+       timezone('UTC', loaded_at) AS loaded_at, CAST(NULL AS INTEGER) AS date_key, CAST(NULL AS BIGINT) AS source_key,
+       CAST(NULL AS BIGINT) AS author_key, CAST(NULL AS BIGINT) AS product_key
+FROM legacy_facts"""
+
+WINNERS_UPSERTED_INTO_LEGACY_SQL = """WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_name, external_id
+                               ORDER BY extracted_at DESC, staging_id DESC) AS rn
+  FROM staged_feedback
+), incoming AS (SELECT source_name, external_id, content, score FROM ranked WHERE rn = 1)
+SELECT coalesce(i.source_name, t.source_name) AS source_name, coalesce(i.external_id, t.external_id) AS external_id,
+       CASE WHEN i.source_name IS NOT NULL THEN i.content ELSE t.content END AS content,
+       CASE WHEN i.source_name IS NOT NULL THEN i.score ELSE t.score END AS score,
+       CASE WHEN i.source_name IS NOT NULL AND t.source_name IS NOT NULL THEN 'updated'
+            WHEN i.source_name IS NOT NULL THEN 'inserted' ELSE 'kept' END AS origin
+FROM legacy_facts t FULL OUTER JOIN incoming i
+  ON t.source_name = i.source_name AND t.external_id = i.external_id"""
+
+OUT_OF_RANGE_REVIEW_CHANGES_SQL = """SELECT update_id, update_batch, review_id, score FROM review_updates
+WHERE score IS NOT NULL AND (score < 1 OR score > 5)"""
+
+REVIEW_BATCH_VERDICTS_SQL = """WITH per_batch AS (
+  SELECT update_batch, count(*) AS rows,
+         count(*) FILTER (WHERE review_id IS NULL OR author_name IS NULL OR review_text IS NULL OR score IS NULL
+                          OR created_at IS NULL OR product_name IS NULL) AS null_rows,
+         count(*) FILTER (WHERE score IS NOT NULL AND (score < 1 OR score > 5)) AS out_of_range_rows
+  FROM review_updates GROUP BY update_batch
+), repeated AS (
+  SELECT update_batch, count(*) AS repeated_ids FROM (
+    SELECT update_batch, review_id FROM review_updates WHERE review_id IS NOT NULL
+    GROUP BY ALL HAVING count(*) > 1) GROUP BY update_batch
+)
+SELECT p.update_batch, p.rows, p.null_rows, p.out_of_range_rows, coalesce(r.repeated_ids, 0) AS repeated_ids,
+       p.null_rows > 0 OR p.out_of_range_rows > 0 OR coalesce(r.repeated_ids, 0) > 0 AS rejected
+FROM per_batch p LEFT JOIN repeated r USING (update_batch)"""
+
+REVIEWS_AFTER_ACCEPTED_BATCHES_SQL = """WITH verdict AS (
+  SELECT update_batch,
+         bool_or(review_id IS NULL OR author_name IS NULL OR review_text IS NULL OR score IS NULL
+                 OR created_at IS NULL OR product_name IS NULL OR score < 1 OR score > 5) AS bad_rows,
+         count(review_id) <> count(DISTINCT review_id) AS repeated
+  FROM review_updates GROUP BY update_batch
+), accepted AS (
+  SELECT u.* FROM review_updates u JOIN verdict v USING (update_batch) WHERE NOT v.bad_rows AND NOT v.repeated
+), latest AS (
+  SELECT * FROM accepted QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY update_batch DESC) = 1
+)
+SELECT coalesce(l.review_id, r.review_id) AS review_id,
+       CASE WHEN l.review_id IS NOT NULL THEN l.author_name ELSE r.author_name END AS author_name,
+       CASE WHEN l.review_id IS NOT NULL THEN l.review_text ELSE r.review_text END AS review_text,
+       CASE WHEN l.review_id IS NOT NULL THEN l.score ELSE r.score END AS score,
+       timezone('UTC', CASE WHEN l.review_id IS NOT NULL THEN l.created_at ELSE r.created_at END) AS created_at,
+       CASE WHEN l.review_id IS NOT NULL THEN l.product_name ELSE r.product_name END AS product_name
+FROM source_reviews r FULL OUTER JOIN latest l ON r.review_id = l.review_id"""
+
+REVIEWS_OLDEST_FIRST_SQL = """SELECT review_id, row_number() OVER (ORDER BY created_at, review_id) AS ordinal
+FROM source_reviews"""
+
+REPEATED_DECLARED_KEYS_SQL = """SELECT 'staged_feedback' AS table_name, 'staging_id' AS key_columns,
+       count(*) AS duplicate_keys, count(*) = 0 AS passed
+FROM (SELECT staging_id FROM staged_feedback WHERE staging_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+UNION ALL SELECT 'source_reviews', 'review_id', count(*), count(*) = 0
+FROM (SELECT review_id FROM source_reviews WHERE review_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+UNION ALL SELECT 'legacy_facts', 'feedback_key', count(*), count(*) = 0
+FROM (SELECT feedback_key FROM legacy_facts WHERE feedback_key IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+UNION ALL SELECT 'legacy_facts', 'source_name,external_id', count(*), count(*) = 0
+FROM (SELECT source_name, external_id FROM legacy_facts
+      WHERE source_name IS NOT NULL AND external_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+UNION ALL SELECT 'review_updates', 'update_batch,review_id', count(*), count(*) = 0
+FROM (SELECT update_batch, review_id FROM review_updates
+      WHERE update_batch IS NOT NULL AND review_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1)"""

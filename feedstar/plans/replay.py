@@ -91,3 +91,34 @@ def resume_after_failed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, read_table(spark, tables_dir, "extraction_runs"), read_staging(spark, tables_dir), store
     )
 
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------------
+
+FACT_GROWTH_PER_BATCH_SQL = """WITH batches AS (
+  SELECT batch_id, row_number() OVER (ORDER BY min(staging_id)) AS position
+  FROM staged_feedback GROUP BY batch_id
+), first_seen AS (
+  SELECT min(b.position) AS position FROM staged_feedback s JOIN batches b USING (batch_id)
+  GROUP BY s.source_name, s.external_id
+), new_per_batch AS (SELECT position, count(*) AS n FROM first_seen GROUP BY position)
+SELECT b.batch_id, b.position, coalesce(n.n, 0) AS new_keys,
+       CAST(sum(coalesce(n.n, 0)) OVER (ORDER BY b.position) AS BIGINT) AS facts_after
+FROM batches b LEFT JOIN new_per_batch n USING (position)"""
+
+FACTS_AFTER_EACH_RUN_SQL = """WITH runs AS (
+  SELECT run_id, max(started_at) AS last_start, bool_and(coalesce(succeeded, false)) AS good
+  FROM extraction_runs GROUP BY run_id
+), ordered AS (
+  SELECT *, row_number() OVER (ORDER BY last_start, run_id) AS position FROM runs
+), loaded_upto AS (
+  SELECT o.run_id, o.good, (SELECT max(p.position) FROM ordered p WHERE p.position <= o.position AND p.good) AS upto
+  FROM ordered o
+), rows_of_runs AS (
+  SELECT s.source_name, s.external_id, min(o.position) AS position
+  FROM staged_feedback s JOIN extraction_runs r ON r.batch_id = s.batch_id JOIN ordered o ON o.run_id = r.run_id
+  GROUP BY s.source_name, s.external_id
+)
+SELECT l.run_id, l.good AS loaded,
+       (SELECT count(*) FROM rows_of_runs k WHERE l.upto IS NOT NULL AND k.position <= l.upto) AS facts
+FROM loaded_upto l"""

@@ -57,3 +57,31 @@ def test_warehouse_matches_reference(spark, data_root, folder, name):
     query, sql = WAREHOUSE_CASES[name]
     tables = os.path.join(data_root, folder)
     assert_same(query(spark, tables), tables, sql)
+
+
+from feedstar.plans import load_jobs as lj  # noqa: E402
+from feedstar.plans import merges as mg  # noqa: E402
+from feedstar.plans import replay as rp  # noqa: E402
+
+JOB_CASES = {
+    "evolve_fact_schema": (mg.evolve_fact_schema, mg.FACT_WITH_EMPTY_KEY_COLUMNS_SQL),
+    "upsert_generic": (mg.upsert_generic, mg.WINNERS_UPSERTED_INTO_LEGACY_SQL),
+    "check_review_range": (mg.check_review_range, mg.OUT_OF_RANGE_REVIEW_CHANGES_SQL),
+    "review_update_rejects": (mg.review_update_rejects, mg.REVIEW_BATCH_VERDICTS_SQL),
+    "upsert_reviews": (mg.upsert_reviews, mg.REVIEWS_AFTER_ACCEPTED_BATCHES_SQL),
+    "order_reviews": (mg.order_reviews, mg.REVIEWS_OLDEST_FIRST_SQL),
+    "check_unique": (mg.check_unique, mg.REPEATED_DECLARED_KEYS_SQL),
+    "load_warehouse": (lj.load_warehouse_job, lj.LOADED_TABLE_ROWS_SQL),
+    "validate_warehouse": (lj.validate_warehouse, lj.AUDIT_OF_A_GOOD_LOAD_SQL),
+    "key_stability": (lj.key_stability, lj.PREFIX_THEN_FULL_LOAD_SQL),
+    "reload_idempotence": (lj.reload_idempotence, lj.TWICE_LOADED_SQL),
+    "replay_runs": (rp.replay_runs, rp.FACT_GROWTH_PER_BATCH_SQL),
+    "resume_after_failed_feed": (rp.resume_after_failed_feed, rp.FACTS_AFTER_EACH_RUN_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOB_CASES))
+def test_job_matches_reference(spark, data_root, name):
+    query, sql = JOB_CASES[name]
+    tables = os.path.join(data_root, "sf0.001")
+    assert_same(query(spark, tables), tables, sql)
