@@ -80,12 +80,12 @@ def _of(members: DataFrame, dimension: str, *cols: str) -> DataFrame:
     return members.where(F.col("dimension") == F.lit(dimension)).select(*cols)
 
 
-def build_dim_date(stored: DataFrame, members: DataFrame) -> DataFrame:
+def build_dim_date(stored: DataFrame, members: DataFrame, stored_empty: bool = False) -> DataFrame:
     """One row per UTC day with feedback; a match rewrites every attribute."""
     days = _of(members, "date", "full_date")
     incoming = days.select(*[c.alias(n) for n, c in calendar_columns(F.col("full_date")).items()])
     attrs = [c for c in incoming.columns if c != "date_key"]
-    return upsert(stored, incoming, ["date_key"], update=attrs)
+    return upsert(stored, incoming, ["date_key"], update=attrs, target_empty=stored_empty)
 
 
 def check_source_types(members: DataFrame) -> None:
@@ -105,22 +105,47 @@ def check_source_types(members: DataFrame) -> None:
 
 
 def build_dim_source(
-    stored: DataFrame, members: DataFrame, clock: dt.datetime, base: int | None = None
+    stored: DataFrame,
+    members: DataFrame,
+    clock: dt.datetime,
+    base: int | None = None,
+    stored_empty: bool = False,
+    check: bool = True,
 ) -> DataFrame:
-    """One row per source name; a match keeps its key and takes the new type."""
-    check_source_types(members)
+    """One row per source name; a match keeps its key and takes the new type.
+
+    With ``check`` a source name arriving with two types fails at once; a
+    caller that audits the written table for a unique ``source_name`` (and
+    then calls ``check_source_types`` to name the culprit) can skip it.
+    """
+    if check:
+        check_source_types(members)
     incoming = _of(members, "source", "source_name", "source_type")
-    fresh = new_member_keys(stored, incoming, ["source_name"], "source_key", base)
+    fresh = new_member_keys(None if stored_empty else stored, incoming.select("source_name").distinct(),
+                            ["source_name"], "source_key", base)
     keyed = incoming.join(fresh, ["source_name"], "left")
-    return upsert(stored, keyed, ["source_name"], update=["source_type"], insert={"created_at": F.lit(clock)})
+    return upsert(
+        stored, keyed, ["source_name"], update=["source_type"], insert={"created_at": F.lit(clock)},
+        target_empty=stored_empty,
+    )
 
 
 def _build_named(
-    stored: DataFrame, names: DataFrame, name_col: str, key: str, clock: dt.datetime, base: int | None
+    stored: DataFrame,
+    names: DataFrame,
+    name_col: str,
+    key: str,
+    clock: dt.datetime,
+    base: int | None,
+    stored_empty: bool = False,
 ) -> DataFrame:
-    fresh = new_member_keys(stored, names, [name_col], key, base)
-    keyed = names.join(fresh, [name_col], "left")
+    fresh = new_member_keys(None if stored_empty else stored, names, [name_col], key, base)
     now = F.lit(clock)
+    if stored_empty:
+        # Every member is new: the keyed members are the whole dimension.
+        return upsert(stored, fresh, [name_col], update=[], insert={"created_at": now, "updated_at": now},
+                      target_empty=True)
+    keyed = names.join(fresh, [name_col], "left")
     return upsert(
         stored,
         keyed,
@@ -132,16 +157,18 @@ def _build_named(
 
 
 def build_dim_author(
-    stored: DataFrame, members: DataFrame, clock: dt.datetime, base: int | None = None
+    stored: DataFrame, members: DataFrame, clock: dt.datetime, base: int | None = None, stored_empty: bool = False
 ) -> DataFrame:
     """One row per resolved author, shared across feeds."""
-    return _build_named(stored, _of(members, "author", "author_name"), "author_name", "author_key", clock, base)
+    return _build_named(
+        stored, _of(members, "author", "author_name"), "author_name", "author_key", clock, base, stored_empty
+    )
 
 
 def build_dim_product(
-    stored: DataFrame, members: DataFrame, clock: dt.datetime, base: int | None = None
+    stored: DataFrame, members: DataFrame, clock: dt.datetime, base: int | None = None, stored_empty: bool = False
 ) -> DataFrame:
     """One row per resolved product label."""
     return _build_named(
-        stored, _of(members, "product", "product_name"), "product_name", "product_key", clock, base
+        stored, _of(members, "product", "product_name"), "product_name", "product_key", clock, base, stored_empty
     )

@@ -18,7 +18,7 @@ from feedstar.functions.dates import date_key, utc_day
 from feedstar.functions.labels import resolve_author, resolve_product
 from feedstar.operators.dedup import ITEM_KEY, latest_per_key
 from feedstar.operators.joins import lookup
-from feedstar.operators.keys import new_member_keys
+from feedstar.operators.keys import dense_index, new_member_keys
 from feedstar.operators.merge import upsert
 
 FACT_BUSINESS = ["content", "score", "event_date", "date_key", "source_key", "author_key", "product_key"]
@@ -79,6 +79,7 @@ def build_fact(
     clock: dt.datetime,
     only_newer: bool = False,
     base: int | None = None,
+    stored_empty: bool = False,
 ) -> DataFrame:
     """Upsert the keyed winners into the stored fact.
 
@@ -88,6 +89,12 @@ def build_fact(
     fact only when it is a later version under the winner rule.
     """
     incoming = keyed_winners.select(*ITEM_KEY, *FACT_BUSINESS, *LINEAGE)
+    now = F.lit(clock)
+    if stored_empty:
+        # A first load: every winner is a new fact.
+        keyed = dense_index(incoming, name="_index").withColumn("feedback_key", F.col("_index") + F.lit(base or 0))
+        return upsert(stored, keyed.drop("_index"), ITEM_KEY, update=[], insert={"loaded_at": now},
+                      target_empty=True)
     if only_newer:
         current = stored.select(*ITEM_KEY, *LINEAGE).withColumnsRenamed(
             {"winner_extracted_at": "_s_at", "winner_staging_id": "_s_id"}
@@ -96,7 +103,6 @@ def build_fact(
         incoming = incoming.join(current, ITEM_KEY, "left").where(newer).drop("_s_at", "_s_id")
     fresh = new_member_keys(stored, incoming.select(*ITEM_KEY), ITEM_KEY, "feedback_key", base)
     incoming = incoming.join(fresh, ITEM_KEY, "left")
-    now = F.lit(clock)
     return upsert(
         stored,
         incoming,

@@ -70,18 +70,23 @@ def max_key(existing: DataFrame, key: str) -> int:
 
 
 def new_member_keys(
-    existing: DataFrame, incoming: DataFrame, natural: Sequence[str], key: str, base: int | None = None
+    existing: DataFrame | None, incoming: DataFrame, natural: Sequence[str], key: str, base: int | None = None
 ) -> DataFrame:
     """Fresh keys for the incoming members that ``existing`` does not hold yet.
 
-    ``existing`` holds ``key`` and the natural columns; ``incoming`` holds the
+    ``existing`` holds ``key`` and the natural columns (None when nothing is
+    stored yet); ``incoming`` holds the
     natural columns (one row per member).  Returns only the new members, with
     ``key`` above ``base`` (default: the greatest existing key, which costs
     one aggregation; a loader that tracks it passes it in).  Only the natural columns take
     part in the anti-join, so the shuffle stays narrow.
     """
     natural = list(natural)
-    new_members = incoming.select(*natural).join(existing.select(*natural), natural, "left_anti")
+    if existing is None:
+        # Nothing stored yet: every incoming member is new.
+        new_members, base = incoming.select(*natural), 0
+    else:
+        new_members = incoming.select(*natural).join(existing.select(*natural), natural, "left_anti")
     if base is None:
         base = max_key(existing, key)
     return dense_index(new_members, name="_index").select(

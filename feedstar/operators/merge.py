@@ -43,6 +43,7 @@ def upsert(
     insert: Mapping[str, Column] | None = None,
     on_match: Mapping[str, Column] | None = None,
     origin: str | None = None,
+    target_empty: bool = False,
 ) -> DataFrame:
     """Merge ``incoming`` into ``target`` on ``key``.
 
@@ -55,6 +56,9 @@ def upsert(
     * ``origin``: when given, a column of that name says ``updated``,
       ``inserted`` or ``kept`` for each result row.
 
+    * ``target_empty``: the caller knows the target has no rows (a first
+      load), so every incoming row is an insert and no join is needed.
+
     The output has the target's columns, in the target's order.
     """
     key = list(key)
@@ -63,6 +67,16 @@ def upsert(
     t_cols = [c for c in target.columns if c not in key]
     in_cols = [c for c in incoming.columns if c not in key]
 
+    schema = dict((f.name, f.dataType) for f in target.schema.fields)
+    if target_empty:
+        cols = [F.col(k) for k in key]
+        for c in t_cols:
+            value = F.col(c) if c in in_cols else insert.get(c, F.lit(None))
+            cols.append(value.cast(schema[c]).alias(c))
+        if origin:
+            cols.append(F.lit("inserted").alias(origin))
+        return incoming.select(*cols)
+
     t = target.select(*key, *[F.col(c).alias(f"_t_{c}") for c in t_cols], F.lit(True).alias("_t_present"))
     i = incoming.select(*key, *[F.col(c).alias(f"_in_{c}") for c in in_cols], F.lit(True).alias("_in_present"))
     joined = t.join(i, key, "full_outer")
@@ -70,7 +84,6 @@ def upsert(
     t_present = F.col("_t_present").isNotNull()
 
     out: list[Column] = [F.col(k) for k in key]
-    schema = dict((f.name, f.dataType) for f in target.schema.fields)
     for c in t_cols:
         stored = F.col(f"_t_{c}")
         if c in in_cols:

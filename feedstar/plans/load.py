@@ -31,6 +31,7 @@ from feedstar.operators.dimensions import (
     build_dim_date,
     build_dim_product,
     build_dim_source,
+    check_source_types,
     member_sets,
 )
 from feedstar.operators.facts import build_fact, resolve_keys, resolved_winners
@@ -130,7 +131,7 @@ def load_warehouse(
     work_root(spark)
     clock = clock or dt.datetime.now(dt.timezone.utc)
     previous = store.latest()
-    stored = store.tables(previous)
+    stored = store.tables(previous, latest=False)
     number, folder = store.begin(previous)
     known = dict(previous.max_keys or {}) if previous else {}
 
@@ -144,11 +145,14 @@ def load_warehouse(
     members = member_sets(staging).checkpoint(eager=True)
     observed: dict[str, dict] = {}
     written: dict[str, DataFrame] = {}
+    empty = previous is None
     builders = {
-        "dim_date": lambda: build_dim_date(stored["dim_date"], members),
-        "dim_source": lambda: build_dim_source(stored["dim_source"], members, clock, base("dim_source")),
-        "dim_author": lambda: build_dim_author(stored["dim_author"], members, clock, base("dim_author")),
-        "dim_product": lambda: build_dim_product(stored["dim_product"], members, clock, base("dim_product")),
+        "dim_date": lambda: build_dim_date(stored["dim_date"], members, empty),
+        "dim_source": lambda: build_dim_source(
+            stored["dim_source"], members, clock, base("dim_source"), empty, check=False
+        ),
+        "dim_author": lambda: build_dim_author(stored["dim_author"], members, clock, base("dim_author"), empty),
+        "dim_product": lambda: build_dim_product(stored["dim_product"], members, clock, base("dim_product"), empty),
     }
     # The four dimensions are independent: build and write them as
     # concurrent Spark jobs so that their small stages overlap.
@@ -162,10 +166,15 @@ def load_warehouse(
 
     dim_rows = {name: int(observed[name]["rows"]) for name in builders}
     keyed = resolve_keys(resolved_winners(staging), written, dim_rows).checkpoint(eager=True)
-    fact = build_fact(stored["feedback_fact"], keyed, clock, only_newer=only_newer, base=base("feedback_fact"))
+    fact = build_fact(
+        stored["feedback_fact"], keyed, clock, only_newer=only_newer, base=base("feedback_fact"), stored_empty=empty
+    )
     written["feedback_fact"], observed["feedback_fact"] = _write_observed(store, folder, "feedback_fact", fact)
 
     problems = audit(written, observed)
+    if any(p.startswith("dim_source: source_name") for p in problems):
+        # Name the source that arrived with two types.
+        check_source_types(members)
     if problems:
         raise LoadCheckError("load not published: " + "; ".join(problems))
     counts = {name: int(observed[name]["rows"]) for name in WAREHOUSE_TABLES}

@@ -33,3 +33,28 @@ def size_and_mtime(spark: SparkSession, path: str) -> tuple[str, int, int]:
     status = fs.getFileStatus(hpath)
     size = fs.getContentSummary(hpath).getLength()
     return str(fs.makeQualified(hpath).toString()), int(size), int(status.getModificationTime())
+
+
+def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
+    """Create ``path`` with ``text``: written to a hidden temporary name, then
+    renamed, so readers see the whole file or nothing.  Fails if it exists."""
+    fs, target = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(target.getParent(), "." + target.getName() + ".tmp")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, target):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")

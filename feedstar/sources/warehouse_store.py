@@ -2,7 +2,8 @@
 
 Every load writes its five tables under a new version folder
 ``<root>/versions/<n>-<token>/<table>``, audits them, and only then writes a
-one-row manifest ``<root>/manifests/<n>-<token>``.  Readers take the highest
+small JSON manifest ``<root>/manifests/<n>-<token>.json`` (created under a
+temporary name and renamed, so it appears whole or not at all).  Readers take the highest
 version that has a manifest, so they never see a partial warehouse: a load
 that crashes mid-write leaves an unpublished folder that nobody reads, and the
 previous version stays current.  The token makes every attempt write to a
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedstar.schemas import WAREHOUSE_TABLES
-from feedstar.sources.fs import list_children
+from feedstar.sources.fs import list_children, read_text, write_text_atomic
 from feedstar.sources.tables import conform, empty
 
 MANIFEST = T.StructType(
@@ -55,33 +56,50 @@ class WarehouseStore:
         self.root = root.rstrip("/")
 
     # -- reading -----------------------------------------------------------
+    def _manifest_records(self) -> list[dict]:
+        """Every published manifest (small JSON files, read on the driver)."""
+        paths = [p for p in list_children(self.spark, f"{self.root}/manifests") if p.endswith(".json")]
+        return [json.loads(read_text(self.spark, p)) for p in paths]
+
     def manifests(self) -> DataFrame:
-        folders = list_children(self.spark, f"{self.root}/manifests")
-        if not folders:
-            return empty(self.spark, MANIFEST)
-        return self.spark.read.schema(MANIFEST).json(folders)
+        rows = [
+            (r["version"], r["folder"], dt.datetime.fromisoformat(r["published_at"]), json.dumps(r["counts"]),
+             json.dumps(r.get("max_keys") or {}), r.get("note"))
+            for r in self._manifest_records()
+        ]
+        return self.spark.createDataFrame(rows, MANIFEST)
 
     def latest(self) -> Version | None:
-        """The newest published version, or None before the first load."""
-        row = self.manifests().orderBy(F.col("version").desc()).limit(1).collect()
-        if not row:
+        """The newest published version, or None before the first load.
+
+        Manifest names start with the zero-padded version number, so only the
+        manifests of the highest number are read.
+        """
+        paths = [p for p in list_children(self.spark, f"{self.root}/manifests") if p.endswith(".json")]
+        if not paths:
             return None
-        r = row[0]
-        return Version(
-            int(r["version"]), r["folder"], json.loads(r["counts"] or "{}"), r["note"], json.loads(r["max_keys"] or "{}")
-        )
+        top = max(p.rsplit("/", 1)[-1].split("-", 1)[0] for p in paths)
+        records = [json.loads(read_text(self.spark, p)) for p in paths if p.rsplit("/", 1)[-1].startswith(top + "-")]
+        r = max(records, key=lambda m: m["published_at"])
+        return Version(int(r["version"]), r["folder"], r["counts"], r.get("note"), r.get("max_keys") or {})
 
-    def table(self, name: str, version: Version | None = None) -> DataFrame:
-        """A table of the given (default: latest) version; empty before any load."""
+    def table(self, name: str, version: Version | None = None, latest: bool = True) -> DataFrame:
+        """A table of ``version`` (default: the latest); empty before any load.
+
+        With ``latest=False`` a ``None`` version means "no version yet" and
+        the manifests are not read again.
+        """
         schema = WAREHOUSE_TABLES[name][0]
-        version = version or self.latest()
+        if version is None and latest:
+            version = self.latest()
         if version is None:
             return empty(self.spark, schema)
         return conform(self.spark.read.parquet(f"{version.folder}/{name}"), schema)
 
-    def tables(self, version: Version | None = None) -> dict[str, DataFrame]:
-        version = version or self.latest()
-        return {name: self.table(name, version) for name in WAREHOUSE_TABLES}
+    def tables(self, version: Version | None = None, latest: bool = True) -> dict[str, DataFrame]:
+        if version is None and latest:
+            version = self.latest()
+        return {name: self.table(name, version, latest=False) for name in WAREHOUSE_TABLES}
 
     # -- writing -----------------------------------------------------------
     def begin(self, current: Version | None = None) -> tuple[int, str]:
@@ -108,20 +126,13 @@ class WarehouseStore:
     ) -> Version:
         """Make a fully written, audited version current (one atomic file)."""
         name = folder.rsplit("/", 1)[-1]
-        row = [
-            (
-                number,
-                folder,
-                dt.datetime.now(dt.timezone.utc),
-                json.dumps(counts, sort_keys=True),
-                json.dumps(max_keys or {}, sort_keys=True),
-                note,
-            )
-        ]
-        (
-            self.spark.createDataFrame(row, MANIFEST)
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/manifests/{name}")
-        )
+        record = {
+            "version": number,
+            "folder": folder,
+            "published_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+            "counts": counts,
+            "max_keys": max_keys or {},
+            "note": note,
+        }
+        write_text_atomic(self.spark, f"{self.root}/manifests/{name}.json", json.dumps(record, sort_keys=True))
         return Version(number, folder, counts, note, max_keys)
