@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstar.functions.dates import date_key, utc_day
-from feedstar.functions.labels import resolve_author, resolve_product
+from feedstar.functions.labels import UNKNOWN_AUTHOR, UNSPECIFIED_PRODUCT, resolve_author, resolve_product
 from feedstar.operators.dedup import ITEM_KEY, latest_per_key
-from feedstar.operators.joins import lookup
+from feedstar.operators.joins import lookup, salted_lookup
 from feedstar.operators.keys import dense_index, new_member_keys
 from feedstar.operators.merge import upsert
 
@@ -62,17 +62,20 @@ def resolve_keys(
     out = lookup(
         out, dims["dim_source"].select("source_name", "source_key"), "source_name", dim_rows=dim_rows.get("dim_source")
     )
-    out = lookup(
+    # The fallback labels are hot keys: their lookups are salted.
+    out = salted_lookup(
         out,
         dims["dim_product"].select("product_name", "product_key"),
         "product_name",
+        [UNSPECIFIED_PRODUCT],
+        ITEM_KEY,
         dim_rows=dim_rows.get("dim_product"),
     )
     # Authors grow with the data: never forced into a broadcast.
-    out = out.join(dims["dim_author"].select("author_name", "author_key"), "author_name")
+    out = salted_lookup(out, dims["dim_author"].select("author_name", "author_key"), "author_name",
+                        [UNKNOWN_AUTHOR], ITEM_KEY)
     return out
 
-
 def build_fact(
     stored: DataFrame,
     keyed_winners: DataFrame,

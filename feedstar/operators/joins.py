@@ -30,3 +30,47 @@ def lookup(
     if dim_rows is not None and dim_rows <= max_rows:
         dim = F.broadcast(dim)
     return facts.join(dim, on, how)
+
+
+# Salts for a hot lookup key: its fact rows spread over this many tasks.
+HOT_KEY_SALTS = 64
+
+
+def salted_lookup(
+    facts: DataFrame,
+    dim: DataFrame,
+    on: str,
+    hot_values: Sequence,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    salts: int = HOT_KEY_SALTS,
+    dim_rows: int | None = None,
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """``facts.join(dim, on, how)`` with known hot values of ``on`` split.
+
+    A fallback label (or its key) can carry a third of all facts.  Fact rows
+    with a hot value get a salt from a hash of ``spread_by``; the dimension
+    rows of the hot values -- a fixed handful -- are repeated once per salt;
+    every other row joins with salt 0.  The hot rows then spread over
+    ``salts`` tasks instead of one, in a single pass over the facts.  A
+    dimension proven small is still broadcast.
+    """
+    hot_values = list(hot_values)
+    if not hot_values:
+        return lookup(facts, dim, on, how, dim_rows, max_rows)
+    is_hot = F.col(on).isin(hot_values)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts))
+    salted_facts = facts.withColumn("_salt", F.when(is_hot, spread).otherwise(F.lit(0)).cast("long"))
+    salt_list = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")).otherwise(
+        F.array(F.lit(0).cast("bigint"))
+    )
+    salted_dim = dim.withColumn("_salt", F.explode(salt_list))
+    if dim_rows is not None and dim_rows + len(hot_values) * salts <= max_rows:
+        salted_dim = F.broadcast(salted_dim)
+    return salted_facts.join(salted_dim, [on, "_salt"], how).drop("_salt")
+
+
+def hot_keys(dim: DataFrame, name_col: str, key_col: str, hot_names: Sequence[str]) -> list:
+    """Surrogate keys of the hot labels: at most one row per label is read."""
+    return [r[0] for r in dim.where(F.col(name_col).isin(list(hot_names))).select(key_col).collect()]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedstar.functions.dates import utc_day
 from feedstar.functions.labels import UNKNOWN_AUTHOR, UNSPECIFIED_PRODUCT
 from feedstar.operators.dedup import ITEM_KEY
+from feedstar.operators.joins import hot_keys, lookup, salted_lookup
 
 PREVIEW_CHARS = 80
 STAR_COLUMNS = [
@@ -29,25 +30,33 @@ STAR_COLUMNS = [
 ]
 
 
-def fact_view(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The fact with its resolved author and product names (``load_fact``)."""
-    fact = tables["feedback_fact"]
+def _author_and_product(fact: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Fact rows with author and product names; the fallback members' keys
+    are hot, so those two lookups are salted."""
     authors = tables["dim_author"].select("author_key", "author_name")
     products = tables["dim_product"].select("product_key", "product_name")
-    return (
-        fact.join(authors, "author_key")
-        .join(products, "product_key")
-        .select(
-            "feedback_key",
-            "source_name",
-            "external_id",
-            "content",
-            "score",
-            "event_date",
-            "date_key",
-            "author_name",
-            "product_name",
-        )
+    counts = getattr(tables, "counts", {})
+    hot_authors = hot_keys(authors, "author_name", "author_key", [UNKNOWN_AUTHOR])
+    hot_products = hot_keys(products, "product_name", "product_key", [UNSPECIFIED_PRODUCT])
+    # Authors grow with the data: never forced into a broadcast.
+    out = salted_lookup(fact, authors, "author_key", hot_authors, ["feedback_key"])
+    return salted_lookup(
+        out, products, "product_key", hot_products, ["feedback_key"], dim_rows=counts.get("dim_product")
+    )
+
+
+def fact_view(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The fact with its resolved author and product names (``load_fact``)."""
+    return _author_and_product(tables["feedback_fact"], tables).select(
+        "feedback_key",
+        "source_name",
+        "external_id",
+        "content",
+        "score",
+        "event_date",
+        "date_key",
+        "author_name",
+        "product_name",
     )
 
 
@@ -57,29 +66,23 @@ def star_join(tables: Mapping[str, DataFrame], preview_chars: int | None = PREVI
     ``feedback`` is the first ``preview_chars`` characters of the content, or
     the whole content when ``preview_chars`` is None.
     """
-    fact = tables["feedback_fact"].alias("f")
+    counts = getattr(tables, "counts", {})
     d = tables["dim_date"].select("date_key", "full_date")
     s = tables["dim_source"].select("source_key", F.col("source_name").alias("_dim_source_name"), "source_type")
-    a = tables["dim_author"].select("author_key", "author_name")
-    p = tables["dim_product"].select("product_key", "product_name")
     content = F.col("content")
     feedback = content if preview_chars is None else F.substring(content, 1, preview_chars)
-    return (
-        fact.join(d, "date_key")
-        .join(s, "source_key")
-        .join(a, "author_key")
-        .join(p, "product_key")
-        .select(
-            "feedback_key",
-            "source_name",
-            "external_id",
-            "full_date",
-            "source_type",
-            "author_name",
-            "product_name",
-            "score",
-            feedback.alias("feedback"),
-        )
+    joined = lookup(tables["feedback_fact"], d, "date_key", dim_rows=counts.get("dim_date"))
+    joined = lookup(joined, s, "source_key", dim_rows=counts.get("dim_source"))
+    return _author_and_product(joined, tables).select(
+        "feedback_key",
+        "source_name",
+        "external_id",
+        "full_date",
+        "source_type",
+        "author_name",
+        "product_name",
+        "score",
+        feedback.alias("feedback"),
     )
 
 

@@ -48,6 +48,14 @@ class Version:
     max_keys: dict[str, int] | None = None
 
 
+class WarehouseTables(dict):
+    """The five tables of one version, with the row counts its manifest recorded."""
+
+    def __init__(self, tables: dict[str, DataFrame], counts: dict[str, int] | None = None):
+        super().__init__(tables)
+        self.counts = dict(counts or {})
+
+
 class WarehouseStore:
     """Versions of the five warehouse tables under one root folder."""
 
@@ -96,10 +104,11 @@ class WarehouseStore:
             return empty(self.spark, schema)
         return conform(self.spark.read.parquet(f"{version.folder}/{name}"), schema)
 
-    def tables(self, version: Version | None = None, latest: bool = True) -> dict[str, DataFrame]:
+    def tables(self, version: Version | None = None, latest: bool = True) -> WarehouseTables:
         if version is None and latest:
             version = self.latest()
-        return {name: self.table(name, version, latest=False) for name in WAREHOUSE_TABLES}
+        tables = {name: self.table(name, version, latest=False) for name in WAREHOUSE_TABLES}
+        return WarehouseTables(tables, version.counts if version else {})
 
     # -- writing -----------------------------------------------------------
     def begin(self, current: Version | None = None) -> tuple[int, str]:
