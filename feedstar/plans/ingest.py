@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar.operators import comments, lineage, normalize, surveys
+from feedstar.plans.feed_reports import TYPED_SURVEY_LINES_SQL
 from feedstar.plans.load import LoadResult, load_warehouse
 from feedstar.schemas import COMMENT_FEED, REVIEW_COLUMNS, REVIEW_FEED, STAGING, SURVEY_FEED
 from feedstar.session import new_work_dir
@@ -266,3 +267,17 @@ def custom_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables["dim_source"].join(facts, "source_key", "left").select(
         "source_name", "source_type", F.coalesce(F.col("facts"), F.lit(0)).cast("long").alias("facts")
     )
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------------
+
+SURVEY_FILE_OUTCOMES_SQL = f"""WITH lines AS ({TYPED_SURVEY_LINES_SQL})
+SELECT file_name, bool_and(valid) AS succeeded,
+       CASE WHEN bool_and(valid) THEN count(*) ELSE 0 END AS records
+FROM lines GROUP BY file_name"""
+
+REVIEW_TABLE_OUTCOME_SQL = """SELECT count(*) FILTER (WHERE review_id IS NULL OR author_name IS NULL
+         OR review_text IS NULL OR score IS NULL OR created_at IS NULL OR product_name IS NULL) = 0 AS succeeded,
+       CASE WHEN count(*) FILTER (WHERE review_id IS NULL OR author_name IS NULL OR review_text IS NULL
+         OR score IS NULL OR created_at IS NULL OR product_name IS NULL) = 0 THEN count(*) ELSE 0 END AS records
+FROM source_reviews"""

@@ -85,3 +85,25 @@ def test_job_matches_reference(spark, data_root, name):
     query, sql = JOB_CASES[name]
     tables = os.path.join(data_root, "sf0.001")
     assert_same(query(spark, tables), tables, sql)
+
+
+from feedstar.plans import feed_reports as fr  # noqa: E402
+from feedstar.plans import ingest as ig  # noqa: E402
+
+FEED_CASES = {
+    "parse_survey_rows": (fr.parse_survey_rows, fr.TYPED_SURVEY_LINES_SQL),
+    "survey_rejects": (fr.survey_rejects, fr.REJECTED_SURVEY_FILES_SQL),
+    "check_feed_contract": (fr.check_feed_contract, fr.SURVEY_FILE_COLUMNS_SQL),
+    "normalize_surveys": (fr.normalize_surveys, fr.GOOD_SURVEY_LINES_AS_RECORDS_SQL),
+    "normalize_reviews": (fr.normalize_reviews, fr.REVIEWS_AS_RECORDS_SQL),
+    "ingest_survey_files": (ig.ingest_survey_files, ig.SURVEY_FILE_OUTCOMES_SQL),
+    "ingest_review_table": (ig.ingest_review_table, ig.REVIEW_TABLE_OUTCOME_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(FEED_CASES))
+def test_feed_matches_reference(spark, data_root, folder, name):
+    query, sql = FEED_CASES[name]
+    tables = os.path.join(data_root, folder)
+    assert_same(query(spark, tables), tables, sql)
