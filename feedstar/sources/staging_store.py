@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,8 @@ WRITE_MANIFEST = T.StructType(
         T.StructField("folder", T.StringType()),
         T.StructField("source_name", T.StringType()),
         T.StructField("written_at", T.TimestampType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("max_staging_id", T.LongType()),
     ]
 )
 
@@ -37,13 +39,16 @@ class StagingStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self._base_max: int | None = None
 
-    def writes(self) -> list[str]:
+    def _manifests(self) -> list:
         manifests = list_children(self.spark, f"{self.root}/manifests")
         if not manifests:
             return []
-        rows = self.spark.read.schema(WRITE_MANIFEST).json(manifests).select("folder").collect()
-        return sorted(r["folder"] for r in rows)
+        return self.spark.read.schema(WRITE_MANIFEST).json(manifests).collect()
+
+    def writes(self) -> list[str]:
+        return sorted(r["folder"] for r in self._manifests())
 
     def read(self) -> DataFrame:
         parts = [conform(self.base, STAGING)] if self.base is not None else []
@@ -58,8 +63,18 @@ class StagingStore:
         return out
 
     def max_staging_id(self) -> int:
-        row = self.read().agg(F.max("staging_id").alias("m")).first()
-        return int(row["m"]) if row and row["m"] is not None else 0
+        """The greatest staging id in use.
+
+        Each write records its greatest id in its manifest, so only the base
+        history is aggregated, once per store object.
+        """
+        if self._base_max is None:
+            self._base_max = 0
+            if self.base is not None:
+                row = self.base.agg(F.max("staging_id").alias("m")).first()
+                self._base_max = int(row["m"]) if row and row["m"] is not None else 0
+        written = [r["max_staging_id"] or 0 for r in self._manifests()]
+        return max([self._base_max, *written])
 
     def has_write(self, write_id: str) -> bool:
         return exists(self.spark, f"{self.root}/manifests/{write_id}/_SUCCESS")
@@ -76,8 +91,16 @@ class StagingStore:
         if self.has_write(write_id):
             return None
         folder = f"{self.root}/writes/{write_id}-{uuid.uuid4().hex}"
-        conform(rows, STAGING).write.mode("errorifexists").parquet(folder)
-        manifest = [(write_id, folder, source_name, dt.datetime.now(dt.timezone.utc))]
+        obs = Observation(f"staging_{uuid.uuid4().hex}")
+        observed = conform(rows, STAGING).observe(
+            obs, F.count(F.lit(1)).alias("rows"), F.max("staging_id").alias("max_staging_id")
+        )
+        observed.write.mode("errorifexists").parquet(folder)
+        metrics = obs.get
+        manifest = [
+            (write_id, folder, source_name, dt.datetime.now(dt.timezone.utc), int(metrics["rows"]),
+             metrics["max_staging_id"])
+        ]
         self.spark.createDataFrame(manifest, WRITE_MANIFEST).coalesce(1).write.mode("errorifexists").json(
             f"{self.root}/manifests/{write_id}"
         )
