@@ -1,7 +1,8 @@
 """The append-only staging history on plain files.
 
 ``append`` writes one feed write (one or more batches) to a folder of its own
-and then a one-row manifest naming it, so readers only see finished writes.
+and then a small JSON manifest naming it (created under a temporary name and
+renamed), so readers only see finished writes.
 ``read`` returns the base history (for example an existing staging table)
 plus every finished write.  Nothing is deduplicated: the same item staged
 twice is two rows, and the load picks the winner.
@@ -10,28 +11,16 @@ twice is two rows, and the load picks the winner.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedstar.schemas import STAGING
-from feedstar.sources.fs import exists, list_children
+from feedstar.sources.fs import exists, list_children, read_text, write_text_atomic
 from feedstar.sources.tables import conform, empty
 
-WRITE_MANIFEST = T.StructType(
-    [
-        T.StructField("write_id", T.StringType()),
-        T.StructField("folder", T.StringType()),
-        T.StructField("source_name", T.StringType()),
-        T.StructField("written_at", T.TimestampType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("max_staging_id", T.LongType()),
-    ]
-)
-
-
 class StagingStore:
     """Finished staging writes under ``root``, optionally on top of a base table."""
 
@@ -41,11 +30,10 @@ class StagingStore:
         self.base = base
         self._base_max: int | None = None
 
-    def _manifests(self) -> list:
-        manifests = list_children(self.spark, f"{self.root}/manifests")
-        if not manifests:
-            return []
-        return self.spark.read.schema(WRITE_MANIFEST).json(manifests).collect()
+    def _manifests(self) -> list[dict]:
+        """Every finished write's manifest (small JSON files, read on the driver)."""
+        paths = [p for p in list_children(self.spark, f"{self.root}/manifests") if p.endswith(".json")]
+        return [json.loads(read_text(self.spark, p)) for p in paths]
 
     def writes(self) -> list[str]:
         return sorted(r["folder"] for r in self._manifests())
@@ -77,7 +65,7 @@ class StagingStore:
         return max([self._base_max, *written])
 
     def has_write(self, write_id: str) -> bool:
-        return exists(self.spark, f"{self.root}/manifests/{write_id}/_SUCCESS")
+        return exists(self.spark, f"{self.root}/manifests/{write_id}.json")
 
     def append(self, rows: DataFrame, source_name: str, write_id: str | None = None) -> str | None:
         """Append staged rows (all or nothing); return the write's folder.
@@ -97,11 +85,13 @@ class StagingStore:
         )
         observed.write.mode("errorifexists").parquet(folder)
         metrics = obs.get
-        manifest = [
-            (write_id, folder, source_name, dt.datetime.now(dt.timezone.utc), int(metrics["rows"]),
-             metrics["max_staging_id"])
-        ]
-        self.spark.createDataFrame(manifest, WRITE_MANIFEST).coalesce(1).write.mode("errorifexists").json(
-            f"{self.root}/manifests/{write_id}"
-        )
+        manifest = {
+            "write_id": write_id,
+            "folder": folder,
+            "source_name": source_name,
+            "written_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+            "rows": int(metrics["rows"]),
+            "max_staging_id": metrics["max_staging_id"],
+        }
+        write_text_atomic(self.spark, f"{self.root}/manifests/{write_id}.json", json.dumps(manifest))
         return folder
