@@ -60,7 +60,9 @@ def survey_feed(
     write_id: str | None = None,
 ) -> FeedResult:
     """Validate survey files; stage the lines of good files, one batch per file."""
-    parsed = surveys.parse_survey_rows(rows).checkpoint(eager=True)
+    # Parsing is cheap next to writing a copy: the verdicts and the staged
+    # lines each re-read the raw lines instead of a checkpoint.
+    parsed = surveys.parse_survey_rows(rows)
     verdicts = surveys.file_verdicts(parsed)
     log = verdicts.select(
         F.lit(SURVEY_FEED).alias("source_name"),
