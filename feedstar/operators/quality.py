@@ -74,36 +74,41 @@ def _dim_keys(dims: Mapping[str, DataFrame], fk: str) -> DataFrame:
     return dims[table].select(F.col(key).alias(f"_dim_{fk}")).distinct()
 
 
-def _flag_missing(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """The fact's keys with one ``_has_<fk>`` flag per key (left joins)."""
-    out = fact.select("feedback_key", *FACT_FOREIGN_KEYS)
-    for fk in FACT_FOREIGN_KEYS:
-        d = _dim_keys(dims, fk)
-        out = out.join(d, out[fk] == d[f"_dim_{fk}"], "left").withColumn(
-            f"_has_{fk}", F.col(f"_dim_{fk}").isNotNull()
-        ).drop(f"_dim_{fk}")
-    return out
-
-
 def dangling_keys(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact key column: facts whose non-NULL key has no dimension row.
 
-    NULL keys pass here (a foreign key constraint accepts NULL).
+    NULL keys pass here (a foreign key constraint accepts NULL).  The fact's
+    keys are counted first (a partial aggregation, so a hot key is one row
+    per task), and only the distinct keys meet the dimension.
     """
-    flagged = _flag_missing(fact, dims)
-    agg = flagged.agg(
-        *[F.count_if(F.col(fk).isNotNull() & ~F.col(f"_has_{fk}")).alias(fk) for fk in FACT_FOREIGN_KEYS]
-    )
-    stack = ", ".join(f"'{fk}', `{fk}`" for fk in FACT_FOREIGN_KEYS)
-    return agg.selectExpr(f"stack({len(FACT_FOREIGN_KEYS)}, {stack}) AS (key_column, dangling)").select(
-        "key_column", F.col("dangling").cast("long"), (F.col("dangling") == 0).alias("passed")
-    )
+    parts = []
+    for fk in FACT_FOREIGN_KEYS:
+        per_key = fact.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("_n"))
+        d = _dim_keys(dims, fk)
+        missing = per_key.join(d, per_key[fk] == d[f"_dim_{fk}"], "left_anti")
+        parts.append(missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("dangling")).select(
+            F.lit(fk).alias("key_column"), "dangling"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("passed", F.col("dangling") == 0)
 
 
 def orphan_facts(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """One row: facts with any key NULL or without its dimension row, once each."""
-    flagged = _flag_missing(fact, dims)
+    """One row: facts with any key NULL or without its dimension row, once each.
+
+    Facts are first counted per combination of their four keys; each
+    distinct combination is then checked against the dimensions, so the
+    joins see combinations, not fact rows.
+    """
+    keys = list(FACT_FOREIGN_KEYS)
+    combos = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    for fk in keys:
+        d = _dim_keys(dims, fk)
+        combos = combos.join(d, combos[fk] == d[f"_dim_{fk}"], "left").withColumn(
+            f"_has_{fk}", F.col(f"_dim_{fk}").isNotNull()
+        ).drop(f"_dim_{fk}")
     lacking = F.lit(False)
-    for fk in FACT_FOREIGN_KEYS:
+    for fk in keys:
         lacking = lacking | F.col(fk).isNull() | ~F.col(f"_has_{fk}")
-    return flagged.agg(F.count_if(lacking).cast("long").alias("orphan_facts"))
+    return combos.agg(F.coalesce(F.sum(F.when(lacking, F.col("_n"))), F.lit(0)).cast("long").alias("orphan_facts"))
