@@ -18,7 +18,6 @@ from feedstar.functions.dates import date_key, utc_day
 from feedstar.functions.labels import UNKNOWN_AUTHOR, UNSPECIFIED_PRODUCT, resolve_author, resolve_product
 from feedstar.operators.dedup import ITEM_KEY, latest_per_key
 from feedstar.operators.joins import lookup, salted_lookup
-from feedstar.operators.keys import dense_index, new_member_keys
 from feedstar.operators.merge import upsert
 
 FACT_BUSINESS = ["content", "score", "event_date", "date_key", "source_key", "author_key", "product_key"]
@@ -80,32 +79,38 @@ def build_fact(
     stored: DataFrame,
     keyed_winners: DataFrame,
     clock: dt.datetime,
+    key_offset: int,
     only_newer: bool = False,
-    base: int | None = None,
     stored_empty: bool = False,
 ) -> DataFrame:
     """Upsert the keyed winners into the stored fact.
 
     A matched item takes the winner's business columns, the four keys and
-    ``loaded_at``; its ``feedback_key`` stays.  A new item gets a fresh key.
+    ``loaded_at``; its ``feedback_key`` stays.  A new item's key is
+    ``key_offset`` plus the ``staging_id`` of its winning row: staging ids are
+    unique per staging row, so new keys are unique without numbering them
+    (no extra pass, no materialization), and ``key_offset`` -- the greatest
+    key stored before this warehouse's first load -- keeps them clear of
+    older keys.  Matched items keep their key, so keys never change.
+
     With ``only_newer`` (incremental loads) an incoming row replaces a stored
     fact only when it is a later version under the winner rule.
     """
-    incoming = keyed_winners.select(*ITEM_KEY, *FACT_BUSINESS, *LINEAGE)
+    incoming = keyed_winners.select(
+        *ITEM_KEY,
+        *FACT_BUSINESS,
+        *LINEAGE,
+        (F.col("winner_staging_id") + F.lit(key_offset)).alias("feedback_key"),
+    )
     now = F.lit(clock)
     if stored_empty:
-        # A first load: every winner is a new fact.
-        keyed = dense_index(incoming, name="_index").withColumn("feedback_key", F.col("_index") + F.lit(base or 0))
-        return upsert(stored, keyed.drop("_index"), ITEM_KEY, update=[], insert={"loaded_at": now},
-                      target_empty=True)
+        return upsert(stored, incoming, ITEM_KEY, update=[], insert={"loaded_at": now}, target_empty=True)
     if only_newer:
         current = stored.select(*ITEM_KEY, *LINEAGE).withColumnsRenamed(
             {"winner_extracted_at": "_s_at", "winner_staging_id": "_s_id"}
         )
         newer = (F.col("_s_at").isNull()) | (F.struct("winner_extracted_at", "winner_staging_id") > F.struct("_s_at", "_s_id"))
         incoming = incoming.join(current, ITEM_KEY, "left").where(newer).drop("_s_at", "_s_id")
-    fresh = new_member_keys(stored, incoming.select(*ITEM_KEY), ITEM_KEY, "feedback_key", base)
-    incoming = incoming.join(fresh, ITEM_KEY, "left")
     return upsert(
         stored,
         incoming,

@@ -11,8 +11,9 @@ Scans and shuffles, per load:
 * staging is scanned twice: once for the members of all four dimensions
   (grouping sets, partial aggregation) and once for the winners (a ranking
   window whose per-task limit runs before the shuffle);
-* the member sets and the keyed winners are checkpointed, because surrogate
-  keys are numbered from their partitions and must not be recomputed;
+* the member sets are checkpointed, because dimension keys are numbered from
+  their partitions and must not be recomputed; new facts take their key from
+  their winning staging row, so the winners are never materialized;
 * the fact merge is one full outer join on the item key.
 """
 
@@ -35,11 +36,15 @@ from feedstar.operators.dimensions import (
     member_sets,
 )
 from feedstar.operators.facts import build_fact, resolve_keys, resolved_winners
+from feedstar.operators.keys import max_key
 from feedstar.operators.quality import dangling_keys, key_summary
 from feedstar.schemas import STAGING, WAREHOUSE_TABLES
 from feedstar.session import work_root
 from feedstar.sources.warehouse_store import Version, WarehouseStore
 
+# Manifest entry holding the fact's key offset (see ``build_fact``).
+FACT_KEY_OFFSET = "feedback_fact_key_offset"
+
 TABLE_ORDER = ["dim_author", "dim_date", "dim_product", "dim_source", "feedback_fact"]
 
 
@@ -165,10 +170,12 @@ def load_warehouse(
             written[name], observed[name] = future.result()
 
     dim_rows = {name: int(observed[name]["rows"]) for name in builders}
-    keyed = resolve_keys(resolved_winners(staging), written, dim_rows).checkpoint(eager=True)
-    fact = build_fact(
-        stored["feedback_fact"], keyed, clock, only_newer=only_newer, base=base("feedback_fact"), stored_empty=empty
-    )
+    # New facts are keyed from their winning staging_id above this offset.
+    key_offset = known.get(FACT_KEY_OFFSET)
+    if key_offset is None:
+        key_offset = 0 if empty else max_key(stored["feedback_fact"], "feedback_key")
+    keyed = resolve_keys(resolved_winners(staging), written, dim_rows)
+    fact = build_fact(stored["feedback_fact"], keyed, clock, int(key_offset), only_newer=only_newer, stored_empty=empty)
     written["feedback_fact"], observed["feedback_fact"] = _write_observed(store, folder, "feedback_fact", fact)
 
     problems = audit(written, observed)
@@ -182,5 +189,6 @@ def load_warehouse(
         name: int(observed[name]["max_key"] if observed[name]["max_key"] is not None else known.get(name, 0) or 0)
         for name in WAREHOUSE_TABLES
     }
+    max_keys[FACT_KEY_OFFSET] = int(key_offset)
     version = store.publish(number, folder, counts, note, max_keys)
     return LoadResult(version, counts, int((time.monotonic() - started) * 1000))
