@@ -144,7 +144,8 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- reference SQL (DuckDB) --------------------------------------------------------
 
-def _member_counts(where: str) -> str:
+def member_counts_sql(where: str) -> str:
+    """Rows of each table after loading the staging rows that satisfy ``where``."""
     rows = f"(SELECT * FROM staged_feedback WHERE {where})"
     return f"""SELECT * FROM (VALUES
   ('dim_author', (SELECT count(DISTINCT {RESOLVED_AUTHOR.format(col="author_name")}) FROM {rows})),
@@ -155,7 +156,7 @@ def _member_counts(where: str) -> str:
 ) t(table_name, row_count)"""
 
 
-LOADED_TABLE_ROWS_SQL = _member_counts("true")
+LOADED_TABLE_ROWS_SQL = member_counts_sql("true")
 
 AUDIT_OF_A_GOOD_LOAD_SQL = f"""WITH counts AS ({LOADED_TABLE_ROWS_SQL})
 SELECT 'table_counts' AS "check", CAST(sum(row_count) AS BIGINT) AS value, true AS passed FROM counts
@@ -163,7 +164,7 @@ UNION ALL SELECT 'star_sample', least(25, (SELECT row_count FROM counts WHERE ta
 UNION ALL SELECT 'orphan_facts', 0, true
 UNION ALL SELECT 'duplicate_facts', 0, true"""
 
-PREFIX_THEN_FULL_LOAD_SQL = f"""WITH first AS ({_member_counts("extracted_at < TIMESTAMPTZ '2026-05-01 00:00:00+00'")}),
+PREFIX_THEN_FULL_LOAD_SQL = f"""WITH first AS ({member_counts_sql("extracted_at < TIMESTAMPTZ '2026-05-01 00:00:00+00'")}),
 final AS ({LOADED_TABLE_ROWS_SQL})
 SELECT table_name, first.row_count AS first_rows, final.row_count AS final_rows,
        CAST(0 AS BIGINT) AS removed, CAST(0 AS BIGINT) AS changed_keys
