@@ -204,7 +204,8 @@ def _fresh_staging(spark: SparkSession, tables_dir: str, with_history: bool) ->
 def ingest_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage all three feeds into a new staging store; the run log per unit."""
     store = _fresh_staging(spark, tables_dir, with_history=False)
-    return ingest_all(spark, tables_dir, store).select("source_name", "unit", "succeeded", "records")
+    log = ingest_all(spark, tables_dir, store)
+    return log.select("source_name", "unit", "succeeded", "records").orderBy("source_name", "unit")
 
 
 def run_etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:

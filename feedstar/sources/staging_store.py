@@ -95,3 +95,12 @@ class StagingStore:
         }
         write_text_atomic(self.spark, f"{self.root}/manifests/{write_id}.json", json.dumps(manifest))
         return folder
+
+
+def write_staging_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append staged rows to a relational staging table, all or nothing per task.
+
+    The metadata map is stored as JSON text, as a JSONB column would hold it.
+    """
+    out = conform(rows, STAGING).withColumn("metadata", F.to_json(F.col("metadata")))
+    out.write.jdbc(url, table, mode="append", properties=dict(properties or {}))

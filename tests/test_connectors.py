@@ -47,3 +47,27 @@ def test_comments_api_over_file_urls(spark, scratch):
     decoded = comments.decode_responses(raw)
     got = {r.response_id: (r.succeeded, r.records) for r in comments.response_records(decoded).collect()}
     assert got == {1: (True, 25), 2: (False, 0)}
+
+
+def test_staging_rows_to_jdbc_with_json_metadata(spark, scratch):
+    from feedstar.sources.staging_store import write_staging_jdbc
+    from tests.fixtures import RUN1_ROWS, staging
+
+    url = f"jdbc:derby:{os.path.join(scratch, 'stagedb')};create=true"
+    write_staging_jdbc(staging(spark, RUN1_ROWS), url, "staged", DERBY)
+    back = spark.read.jdbc(url, "staged", properties=DERBY)
+    rows = {r.staging_id: r for r in back.collect()}
+    assert len(rows) == 5 and json.loads(rows[1].metadata) == {"area": "Sales", "channel": "web"}
+
+
+def test_cli_run_etl_exit_status(spark, scratch):
+    import datetime as dt
+
+    from feedstar.__main__ import main
+    from tests.test_ingest import BAD_SURVEYS, BODY, GOOD_SURVEYS, review_rows, write_tables
+
+    tables = os.path.join(scratch, "tables")
+    t0 = dt.datetime(2026, 8, 10, 12, 0, tzinfo=dt.timezone.utc)
+    write_tables(spark, tables, GOOD_SURVEYS + BAD_SURVEYS, review_rows(spark), [(1, "e", t0, 200, BODY)])
+    args = ["run-etl", "--tables", tables, "--staging", os.path.join(scratch, "st"), "--warehouse", os.path.join(scratch, "wh")]
+    assert main(args) == 1
