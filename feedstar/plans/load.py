@@ -14,7 +14,8 @@ Scans and shuffles, per load:
 * the member sets are checkpointed, because dimension keys are numbered from
   their partitions and must not be recomputed; new facts take their key from
   their winning staging row, so the winners are never materialized;
-* the fact merge is one full outer join on the item key.
+* the fact merge is one full outer join on the item key; an incremental load
+  (``only_newer``) joins and rewrites only the fact buckets its batch touches.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ from feedstar.operators.keys import max_key
 from feedstar.operators.quality import dangling_keys, key_summary
 from feedstar.schemas import STAGING, WAREHOUSE_TABLES
 from feedstar.session import work_root
-from feedstar.sources.warehouse_store import Version, WarehouseStore
+from feedstar.sources.warehouse_store import Version, WarehouseStore, fact_bucket
 
 # Manifest entry holding the fact's key offset (see ``build_fact``).
 FACT_KEY_OFFSET = "feedback_fact_key_offset"
@@ -175,8 +176,21 @@ def load_warehouse(
     if key_offset is None:
         key_offset = 0 if empty else max_key(stored["feedback_fact"], "feedback_key")
     keyed = resolve_keys(resolved_winners(staging), written, dim_rows)
-    fact = build_fact(stored["feedback_fact"], keyed, clock, int(key_offset), only_newer=only_newer, stored_empty=empty)
+    stored_fact = stored["feedback_fact"]
+    touched: list[int] | None = None
+    if only_newer and previous is not None and previous.fact_parts is not None:
+        # An incremental load rewrites only the fact buckets its items fall
+        # in; the previous version's folders serve the other buckets.  The
+        # keyed winners of a batch are small, so they are materialized once.
+        keyed = keyed.checkpoint(eager=True)
+        touched = sorted(r[0] for r in keyed.select(fact_bucket().alias("b")).distinct().collect())
+        stored_fact = store.fact_buckets(previous, touched)
+    fact = build_fact(stored_fact, keyed, clock, int(key_offset), only_newer=only_newer, stored_empty=empty)
     written["feedback_fact"], observed["feedback_fact"] = _write_observed(store, folder, "feedback_fact", fact)
+    fact_parts = store.written_fact_parts(folder)
+    if touched is not None:
+        kept = {b: part for b, part in (previous.fact_parts or {}).items() if int(b) not in touched}
+        fact_parts = {**kept, **fact_parts}
 
     problems = audit(written, observed)
     if any(p.startswith("dim_source: source_name") for p in problems):
@@ -185,10 +199,10 @@ def load_warehouse(
     if problems:
         raise LoadCheckError("load not published: " + "; ".join(problems))
     counts = {name: int(observed[name]["rows"]) for name in WAREHOUSE_TABLES}
+    counts["feedback_fact"] = sum(int(part[1]) for part in fact_parts.values())
     max_keys = {
-        name: int(observed[name]["max_key"] if observed[name]["max_key"] is not None else known.get(name, 0) or 0)
-        for name in WAREHOUSE_TABLES
+        name: max(int(observed[name]["max_key"] or 0), int(known.get(name, 0) or 0)) for name in WAREHOUSE_TABLES
     }
     max_keys[FACT_KEY_OFFSET] = int(key_offset)
-    version = store.publish(number, folder, counts, note, max_keys)
+    version = store.publish(number, folder, counts, note, max_keys, fact_parts)
     return LoadResult(version, counts, int((time.monotonic() - started) * 1000))

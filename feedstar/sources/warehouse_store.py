@@ -9,6 +9,12 @@ that crashes mid-write leaves an unpublished folder that nobody reads, and the
 previous version stays current.  The token makes every attempt write to a
 folder of its own, so nothing is ever overwritten.
 
+The fact is stored hash-bucketed by its item key (``fact_bucket`` folders).
+A manifest lists the bucket folders that make up its fact, so a load that
+touches only some buckets writes just those and lists the previous version's
+folders for the rest (copy-on-write at bucket granularity).  The dimensions
+are small and always rewritten whole.
+
 This assumes one writer at a time, as the load job does.
 """
 
@@ -19,7 +25,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +45,16 @@ MANIFEST = T.StructType(
 )
 
 
+# Hash buckets of the fact: a load rewrites only the buckets its items fall in.
+FACT_BUCKETS = 256
+BUCKET = "fact_bucket"
+
+
+def fact_bucket(buckets: int = FACT_BUCKETS) -> Column:
+    """The storage bucket of a fact, from its item key."""
+    return F.pmod(F.xxhash64("source_name", "external_id"), F.lit(buckets)).cast("int")
+
+
 @dataclass(frozen=True)
 class Version:
     number: int
@@ -46,6 +62,8 @@ class Version:
     counts: dict[str, int]
     note: str | None = None
     max_keys: dict[str, int] | None = None
+    # Fact bucket -> [folder, rows]; None for versions without bucket lists.
+    fact_parts: dict[str, list] | None = None
 
 
 class WarehouseTables(dict):
@@ -89,7 +107,9 @@ class WarehouseStore:
         top = max(p.rsplit("/", 1)[-1].split("-", 1)[0] for p in paths)
         records = [json.loads(read_text(self.spark, p)) for p in paths if p.rsplit("/", 1)[-1].startswith(top + "-")]
         r = max(records, key=lambda m: m["published_at"])
-        return Version(int(r["version"]), r["folder"], r["counts"], r.get("note"), r.get("max_keys") or {})
+        return Version(
+            int(r["version"]), r["folder"], r["counts"], r.get("note"), r.get("max_keys") or {}, r.get("fact_parts")
+        )
 
     def table(self, name: str, version: Version | None = None, latest: bool = True) -> DataFrame:
         """A table of ``version`` (default: the latest); empty before any load.
@@ -102,8 +122,19 @@ class WarehouseStore:
             version = self.latest()
         if version is None:
             return empty(self.spark, schema)
+        if name == "feedback_fact" and version.fact_parts is not None:
+            return self.fact_buckets(version, None)
         return conform(self.spark.read.parquet(f"{version.folder}/{name}"), schema)
 
+    def fact_buckets(self, version: Version, buckets: list[int] | None) -> DataFrame:
+        """The fact rows of the given buckets (all when None) of a version."""
+        schema = WAREHOUSE_TABLES["feedback_fact"][0]
+        parts = version.fact_parts or {}
+        folders = [parts[str(b)][0] for b in (buckets if buckets is not None else parts) if str(b) in parts]
+        if not folders:
+            return empty(self.spark, schema)
+        return conform(self.spark.read.parquet(*folders), schema)
+
     def tables(self, version: Version | None = None, latest: bool = True) -> WarehouseTables:
         if version is None and latest:
             version = self.latest()
@@ -119,12 +150,32 @@ class WarehouseStore:
         return number, f"{self.root}/versions/{number:010d}-{uuid.uuid4().hex}"
 
     def write(self, folder: str, name: str, df: DataFrame) -> DataFrame:
-        """Write one table of an unpublished version and return it as read back."""
+        """Write one table of an unpublished version and return it as read back.
+
+        The fact is written in hash-bucket folders of its item key.
+        """
         schema = WAREHOUSE_TABLES[name][0]
         path = f"{folder}/{name}"
-        conform(df, schema).write.mode("errorifexists").parquet(path)
+        if name == "feedback_fact":
+            conform(df, schema).withColumn(BUCKET, fact_bucket()).write.partitionBy(BUCKET).mode(
+                "errorifexists"
+            ).parquet(path)
+        else:
+            conform(df, schema).write.mode("errorifexists").parquet(path)
         return conform(self.spark.read.parquet(path), schema)
 
+    def written_fact_parts(self, folder: str) -> dict[str, list]:
+        """Bucket -> [folder, rows] of a fact just written under ``folder``.
+
+        Row counts come from one small aggregation (one row per bucket).
+        """
+        path = f"{folder}/feedback_fact"
+        counts = {
+            str(r[BUCKET]): int(r["n"])
+            for r in self.spark.read.parquet(path).groupBy(BUCKET).agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+        return {b: [f"{path}/{BUCKET}={b}", n] for b, n in counts.items()}
+
     def publish(
         self,
         number: int,
@@ -132,6 +183,7 @@ class WarehouseStore:
         counts: dict[str, int],
         note: str | None = None,
         max_keys: dict[str, int] | None = None,
+        fact_parts: dict[str, list] | None = None,
     ) -> Version:
         """Make a fully written, audited version current (one atomic file)."""
         name = folder.rsplit("/", 1)[-1]
@@ -142,6 +194,7 @@ class WarehouseStore:
             "counts": counts,
             "max_keys": max_keys or {},
             "note": note,
+            "fact_parts": fact_parts,
         }
         write_text_atomic(self.spark, f"{self.root}/manifests/{name}.json", json.dumps(record, sort_keys=True))
-        return Version(number, folder, counts, note, max_keys)
+        return Version(number, folder, counts, note, max_keys, fact_parts)
