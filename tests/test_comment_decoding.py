@@ -8,6 +8,11 @@ import pytest
 from feedstar.plans import feed_reports, ingest
 
 
+def text(v):
+    """A decoded JSON value as text: strings as they are, other values as JSON."""
+    return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+
+
 def decode(body):
     """Reference decoding: None when the response fails, else its elements."""
     if body is None:
@@ -36,7 +41,6 @@ def decode(body):
 
         if as_int(low.get("id")) is None or low.get("name") is None or low.get("body") is None:
             return None
-        text = lambda v: None if v is None else (v if isinstance(v, str) else json.dumps(v))
         out.append((as_int(low.get("postid")), as_int(low.get("id")), text(low.get("name")),
                     text(low.get("email")), text(low.get("body"))))
     return out

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from feedstar.plans.ingest import comment_feed, ingest_all, review_feed, run_etl, survey_feed
+from feedstar.plans.ingest import ingest_all, review_feed, run_etl
 from feedstar.schemas import REVIEWS
 from feedstar.sources.staging_store import StagingStore
 from feedstar.sources.warehouse_store import WarehouseStore

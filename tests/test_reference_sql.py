@@ -5,6 +5,12 @@ import os
 import pytest
 
 from feedstar.plans import staging_reports as sr
+from feedstar.plans import star_reports as st
+from feedstar.plans import load_jobs as lj
+from feedstar.plans import merges as mg
+from feedstar.plans import replay as rp
+from feedstar.plans import feed_reports as fr
+from feedstar.plans import ingest as ig
 from tests.reference import assert_same
 
 CASES = {
@@ -34,8 +40,6 @@ def test_matches_reference(spark, data_root, folder, name):
     assert_same(query(spark, tables), tables, sql)
 
 
-from feedstar.plans import star_reports as st  # noqa: E402
-
 WAREHOUSE_CASES = {
     "load_dim_date": (st.load_dim_date, st.DATE_DIMENSION_SQL),
     "table_counts": (st.table_counts, st.WAREHOUSE_TABLE_ROWS_SQL),
@@ -59,10 +63,6 @@ def test_warehouse_matches_reference(spark, data_root, folder, name):
     assert_same(query(spark, tables), tables, sql)
 
 
-from feedstar.plans import load_jobs as lj  # noqa: E402
-from feedstar.plans import merges as mg  # noqa: E402
-from feedstar.plans import replay as rp  # noqa: E402
-
 JOB_CASES = {
     "evolve_fact_schema": (mg.evolve_fact_schema, mg.FACT_WITH_EMPTY_KEY_COLUMNS_SQL),
     "upsert_generic": (mg.upsert_generic, mg.WINNERS_UPSERTED_INTO_LEGACY_SQL),
@@ -87,9 +87,6 @@ def test_job_matches_reference(spark, data_root, name):
     assert_same(query(spark, tables), tables, sql)
 
 
-from feedstar.plans import feed_reports as fr  # noqa: E402
-from feedstar.plans import ingest as ig  # noqa: E402
-
 FEED_CASES = {
     "parse_survey_rows": (fr.parse_survey_rows, fr.TYPED_SURVEY_LINES_SQL),
     "survey_rejects": (fr.survey_rejects, fr.REJECTED_SURVEY_FILES_SQL),
