@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,20 +149,37 @@ def ingest_all(
 ) -> DataFrame:
     """Stage every unit of the three raw feed tables; return the run log.
 
-    Feeds are staged one after another, each above the greatest staging id
-    in use, so staging ids grow in arrival order across feeds.
+    The feeds are independent, so they are read, validated and stamped as
+    concurrent Spark jobs, each numbering its rows from 1.  Once their row
+    counts are known, each feed's ids are shifted above the ids in use and
+    above the feeds before it, so staging ids stay unique and grow in
+    arrival order (surveys, reviews, comments).
     """
     clock = clock or dt.datetime.now(dt.timezone.utc)
     token = uuid.uuid4().hex
-    logs = []
     feeds = [
-        lambda first: survey_feed(read_table(spark, tables_dir, "survey_rows"), clock, token, first, store),
-        lambda first: review_feed(read_table(spark, tables_dir, "source_reviews"), clock, token, first, store),
-        lambda first: comment_feed(read_table(spark, tables_dir, "comment_responses"), clock, token, first, cap, store),
+        (SURVEY_FEED, lambda: survey_feed(read_table(spark, tables_dir, "survey_rows"), clock, token, 1)),
+        (REVIEW_FEED, lambda: review_feed(read_table(spark, tables_dir, "source_reviews"), clock, token, 1)),
+        (COMMENT_FEED, lambda: comment_feed(read_table(spark, tables_dir, "comment_responses"), clock, token, 1, cap)),
     ]
-    for feed in feeds:
-        result = feed(store.max_staging_id() + 1)
-        logs.append(result.log.checkpoint(eager=True))
+
+    def prepare(feed):
+        result = feed()
+        log = result.log.checkpoint(eager=True)
+        rows = 0 if result.staged is None else result.staged.count()
+        return log, result.staged, rows
+
+    with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+        prepared = list(pool.map(lambda f: prepare(f[1]), feeds))
+    offset = store.max_staging_id()
+    appends = []
+    for (name, _), (_, staged, rows) in zip(feeds, prepared):
+        if staged is not None and rows > 0:
+            appends.append((name, staged.withColumn("staging_id", F.col("staging_id") + F.lit(offset))))
+        offset += rows
+    with ThreadPoolExecutor(max_workers=max(len(appends), 1)) as pool:
+        list(pool.map(lambda a: store.append(a[1], a[0]), appends))
+    logs = [log for log, _, _ in prepared]
     out = logs[0]
     for log in logs[1:]:
         out = out.unionByName(log)
