@@ -141,3 +141,11 @@ def test_star_csv_round_trip_is_exact(spark, scratch):
     write_csv(df, path)
     back = read_csv(spark, path, df.schema, ["t"])
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_crlf_files_keep_quoted_crlf_with_line_sep(spark, scratch):
+    write(os.path.join(scratch, "crlf.csv"),
+          'survey_id,comment,score,created_at\r\nS1,"uno\r\ndos",4,2026-01-01T00:00:00Z\r\nS2,tres,5,2026-01-02T00:00:00Z\r\n')
+    lines, _ = read_survey_csv(spark, scratch, line_sep="\r\n")
+    got = {r.survey_id: (r.line_no, r.comment, r.score) for r in lines.collect()}
+    assert got == {"S1": (1, "uno\r\ndos", "4"), "S2": (2, "tres", "5")}
