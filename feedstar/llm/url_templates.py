@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedstar.llm.tables import stored
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 WILDCARD = "*"
@@ -133,7 +135,10 @@ def judge_urls(
         .withColumn("segments", F.transform("segments", lambda s, i: F.when(F.array_contains(variable, i), WILDCARD).otherwise(s)))
         .withColumn("template", F.array_join("segments", "/"))
         .withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
+        .drop("_host", "_levels")
     )
+    # Written by host, read back evenly: a host with very many pages is not counted in one task.
+    urls = stored(urls, "urls")
     known = labels.select(F.col("label_key").alias("_label"), "good")
     templates = (
         urls.join(known, F.col("_key") == F.col("_label"), "left")
