@@ -147,12 +147,17 @@ def _routed_lines(docs: DataFrame, lines: DataFrame, shards: int) -> DataFrame:
 
 
 def drop_shared_lines(
-    docs: DataFrame, least_documents: int = 10, text: str = "text", broadcast_lines: int = BROADCAST_LINES
+    docs: DataFrame,
+    least_documents: int = 10,
+    text: str = "text",
+    n_lines: str = "n_lines",
+    n_dropped: str = "n_dropped",
+    broadcast_lines: int = BROADCAST_LINES,
 ) -> DataFrame:
     """The documents without the lines found in at least ``least_documents`` documents.
 
-    ``text`` is replaced; ``n_lines`` (before) and ``n_dropped`` are added, in
-    place of columns with those names.
+    ``text`` is replaced; the columns ``n_lines`` (before) and ``n_dropped``
+    are added, in place of columns with those names.
     """
     spark = docs.sparkSession
     shared = stored(count_lines(docs, text).where(F.col("documents") >= least_documents), "shared-lines")
@@ -163,7 +168,7 @@ def drop_shared_lines(
     common = index_lines(shared.where(F.col("documents") >= common_from), shards)
     arrays = spark.sparkContext.broadcast({row[0]: tuple(map(bytes, row[1:])) for row in common.toLocalIterator()})
 
-    kept = [c for c in docs.columns if c not in (text, "n_lines", "n_dropped")]
+    kept = [c for c in docs.columns if c not in (text, n_lines, n_dropped)]
     rows = docs.select(*kept, F.coalesce(text, F.lit("")).alias("_text"))
     if common_from > least_documents:
         rows = rows.withColumn("_digest", F.sha2("_text", 256))
@@ -178,7 +183,7 @@ def drop_shared_lines(
             texts = utf8(part["_text"])
             hashes = [line_hashes(t) for t in texts]
             drop = find(*_halves(h for found in hashes for h in found)) > 0
-            out, n_dropped, start = [], [], 0
+            out, dropped, start = [], [], 0
             for value, found, rare in zip(texts, hashes, part["_rare"].to_pylist()):
                 gone = drop[start : start + len(found)]
                 start += len(found)
@@ -188,11 +193,11 @@ def drop_shared_lines(
                 if gone.any():
                     value = b"\n".join(line for line, g in zip(value.split(b"\n"), gone.tolist()) if not g)
                 out.append(value)
-                n_dropped.append(int(gone.sum()))
+                dropped.append(int(gone.sum()))
             columns = [part[c] for c in kept]
-            columns += [pa.array(out, pa.binary()).cast(pa.string()), pa.array(map(len, hashes), pa.int64()), pa.array(n_dropped, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*kept, text, "n_lines", "n_dropped"])
+            columns += [pa.array(out, pa.binary()).cast(pa.string()), pa.array(map(len, hashes), pa.int64()), pa.array(dropped, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, text, n_lines, n_dropped])
 
     schema = [rows.schema[c] for c in kept] + [StructField(text, StringType())]
-    schema += [StructField("n_lines", LongType()), StructField("n_dropped", LongType())]
+    schema += [StructField(n_lines, LongType()), StructField(n_dropped, LongType())]
     return rows.mapInArrow(run, StructType(schema))
