@@ -30,7 +30,7 @@ def keep_ordinary(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that ten or more of them share."""
-    cleaned = drop_shared_lines(docs, least_documents=10)
+    cleaned = drop_shared_lines(docs, least_documents=10, n_lines="_n_lines", n_dropped="_n_dropped")
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
