@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     fact = tables["feedback_fact"]
     orphans = quality.orphan_facts(fact, tables).first().orphan_facts
     dups = quality.duplicate_key_count(fact, ITEM_KEY).first().duplicate_keys
-    sample = reports.star_sample(reports.star_join(tables)).count()
+    sample = reports.star_sample(tables).count()
     print(f"star_sample\t{sample}\norphan_facts\t{orphans}\nduplicate_facts\t{dups}")
     return 0 if orphans == 0 and dups == 0 else 1
 

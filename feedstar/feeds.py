@@ -69,7 +69,7 @@ def legacy_archive_feed(tables_dir: str, name: str = "LegacyFactArchive", source
             F.lit("").alias("author_name"),
             F.col("content"),
             F.col("score"),
-            F.col("event_date").cast("timestamp").alias("source_created_at"),
+            F.timestamp_seconds(F.unix_date("event_date").cast("long") * 86400).alias("source_created_at"),
             F.create_map(F.lit("origin"), F.col("source_name")).alias("metadata"),
             F.col("source_name").alias("origin_feed"),
             F.col("feedback_key"),

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from feedstar.schemas import SCORE
 
 # A plain decimal number: optional sign, digits, optional point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # ISO 8601 date-time (T or space between date and time), optional fraction,
 # optional Z or +hh:mm / -hh:mm offset.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+HAS_OFFSET = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def trim_blanks(col: Column) -> Column:

@@ -22,15 +22,19 @@ from feedstar.schemas import COMMENT_FEED, COMMENT_TYPE, SCORE
 # Comments kept per response by default (the API row cap).
 DEFAULT_CAP = 25
 
-_ITEMS = "array<map<string,string>>"
+# A body is decoded as the only element of an array, which tells the literal
+# ``null`` from an unreadable body and refuses anything after the value.
+_BODIES = "array<array<map<string,string>>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Per response: decoded ``items`` (NULL when unusable), ``succeeded`` and ``error``."""
-    body = F.trim(F.col("body"))
-    items = F.from_json(F.col("body"), _ITEMS)
-    is_null_literal = body == F.lit("null")
-    is_array = body.startswith("[") & body.endswith("]") & items.isNotNull()
+    bodies = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _BODIES, _STRICT)
+    one_value = F.coalesce(F.size(bodies) == 1, F.lit(False))
+    items = F.get(bodies, 0)
+    is_null_literal = one_value & items.isNull()
+    is_array = one_value & items.isNotNull()
 
     def element_ok(e):
         return (

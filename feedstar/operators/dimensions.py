@@ -73,7 +73,8 @@ def distinct_members(staging: DataFrame) -> DataFrame:
         F.col("author_name"),
         F.col("product_name"),
     )
-    return members.select("dimension", member.alias("member"))
+    # A source with two types is still one member.
+    return members.select("dimension", member.alias("member")).distinct()
 
 
 def _of(members: DataFrame, dimension: str, *cols: str) -> DataFrame:

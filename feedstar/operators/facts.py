@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedstar.functions.dates import date_key, utc_day
 from feedstar.functions.labels import UNKNOWN_AUTHOR, UNSPECIFIED_PRODUCT, resolve_author, resolve_product
 from feedstar.operators.dedup import ITEM_KEY, latest_per_key
-from feedstar.operators.joins import lookup, salted_lookup
+from feedstar.operators.joins import salted_lookup
 from feedstar.operators.merge import upsert
 
 FACT_BUSINESS = ["content", "score", "event_date", "date_key", "source_key", "author_key", "product_key"]
@@ -48,7 +48,6 @@ def resolved_winners(staging: DataFrame) -> DataFrame:
 def resolve_keys(
     winners: DataFrame,
     dims: Mapping[str, DataFrame],
-    dim_rows: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Add ``source_key``, ``author_key`` and ``product_key`` by inner joins.
 
@@ -56,11 +55,8 @@ def resolve_keys(
     the row; the inner join with ``dim_date`` keeps the lookup semantics (a
     day without a dimension row drops the fact, as the other three do).
     """
-    dim_rows = dict(dim_rows or {})
-    out = lookup(winners, dims["dim_date"].select("date_key"), "date_key", dim_rows=dim_rows.get("dim_date"))
-    out = lookup(
-        out, dims["dim_source"].select("source_name", "source_key"), "source_name", dim_rows=dim_rows.get("dim_source")
-    )
+    out = winners.join(dims["dim_date"].select("date_key"), "date_key")
+    out = out.join(dims["dim_source"].select("source_name", "source_key"), "source_name")
     # The fallback labels are hot keys: their lookups are salted.
     out = salted_lookup(
         out,
@@ -68,9 +64,7 @@ def resolve_keys(
         "product_name",
         [UNSPECIFIED_PRODUCT],
         ITEM_KEY,
-        dim_rows=dim_rows.get("dim_product"),
     )
-    # Authors grow with the data: never forced into a broadcast.
     out = salted_lookup(out, dims["dim_author"].select("author_name", "author_key"), "author_name",
                         [UNKNOWN_AUTHOR], ITEM_KEY)
     return out

@@ -1,10 +1,8 @@
-"""Dimension lookups with a size-checked broadcast.
+"""Dimension lookups whose hot keys are split.
 
-A dimension side is broadcast only when its row count is known and below a
-bound; otherwise the join is left to Spark, whose adaptive execution still
-broadcasts at run time when the side is small and splits skewed partitions
-(the unknown-author and unspecified-product labels are hot keys) when it is
-not.  Authors grow with the data, so they are never forced into a broadcast.
+Spark picks the join: it broadcasts a dimension that it measures as small, and
+shuffles otherwise.  The unknown-author and unspecified-product labels are hot
+keys by construction, so their rows are salted.
 """
 
 from __future__ import annotations
@@ -14,24 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows below which a dimension is broadcast when its size is known.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def lookup(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    dim_rows: int | None = None,
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """``facts.join(dim, on, how)``, broadcasting ``dim`` when proven small."""
-    if dim_rows is not None and dim_rows <= max_rows:
-        dim = F.broadcast(dim)
-    return facts.join(dim, on, how)
-
-
 # Salts for a hot lookup key: its fact rows spread over this many tasks.
 HOT_KEY_SALTS = 64
 
@@ -44,8 +24,6 @@ def salted_lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     salts: int = HOT_KEY_SALTS,
-    dim_rows: int | None = None,
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """``facts.join(dim, on, how)`` with known hot values of ``on`` split.
 
@@ -53,12 +31,11 @@ def salted_lookup(
     with a hot value get a salt from a hash of ``spread_by``; the dimension
     rows of the hot values -- a fixed handful -- are repeated once per salt;
     every other row joins with salt 0.  The hot rows then spread over
-    ``salts`` tasks instead of one, in a single pass over the facts.  A
-    dimension proven small is still broadcast.
+    ``salts`` tasks instead of one, in a single pass over the facts.
     """
     hot_values = list(hot_values)
     if not hot_values:
-        return lookup(facts, dim, on, how, dim_rows, max_rows)
+        return facts.join(dim, on, how)
     is_hot = F.col(on).isin(hot_values)
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts))
     salted_facts = facts.withColumn("_salt", F.when(is_hot, spread).otherwise(F.lit(0)).cast("long"))
@@ -66,8 +43,6 @@ def salted_lookup(
         F.array(F.lit(0).cast("bigint"))
     )
     salted_dim = dim.withColumn("_salt", F.explode(salt_list))
-    if dim_rows is not None and dim_rows + len(hot_values) * salts <= max_rows:
-        salted_dim = F.broadcast(salted_dim)
     return salted_facts.join(salted_dim, [on, "_salt"], how).drop("_salt")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedstar.functions.dates import utc_day
 from feedstar.functions.labels import UNKNOWN_AUTHOR, UNSPECIFIED_PRODUCT
 from feedstar.operators.dedup import ITEM_KEY
-from feedstar.operators.joins import hot_keys, lookup, salted_lookup
+from feedstar.operators.joins import hot_keys, salted_lookup
 
 PREVIEW_CHARS = 80
 STAR_COLUMNS = [
@@ -35,14 +35,10 @@ def _author_and_product(fact: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     are hot, so those two lookups are salted."""
     authors = tables["dim_author"].select("author_key", "author_name")
     products = tables["dim_product"].select("product_key", "product_name")
-    counts = getattr(tables, "counts", {})
     hot_authors = hot_keys(authors, "author_name", "author_key", [UNKNOWN_AUTHOR])
     hot_products = hot_keys(products, "product_name", "product_key", [UNSPECIFIED_PRODUCT])
-    # Authors grow with the data: never forced into a broadcast.
     out = salted_lookup(fact, authors, "author_key", hot_authors, ["feedback_key"])
-    return salted_lookup(
-        out, products, "product_key", hot_products, ["feedback_key"], dim_rows=counts.get("dim_product")
-    )
+    return salted_lookup(out, products, "product_key", hot_products, ["feedback_key"])
 
 
 def fact_view(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -66,13 +62,13 @@ def star_join(tables: Mapping[str, DataFrame], preview_chars: int | None = PREVI
     ``feedback`` is the first ``preview_chars`` characters of the content, or
     the whole content when ``preview_chars`` is None.
     """
-    counts = getattr(tables, "counts", {})
     d = tables["dim_date"].select("date_key", "full_date")
     s = tables["dim_source"].select("source_key", F.col("source_name").alias("_dim_source_name"), "source_type")
     content = F.col("content")
     feedback = content if preview_chars is None else F.substring(content, 1, preview_chars)
-    joined = lookup(tables["feedback_fact"], d, "date_key", dim_rows=counts.get("dim_date"))
-    joined = lookup(joined, s, "source_key", dim_rows=counts.get("dim_source"))
+    # Cut before the joins, so that no shuffle carries full texts.
+    fact = tables["feedback_fact"].withColumn("feedback", feedback).drop("content")
+    joined = fact.join(d, "date_key").join(s, "source_key")
     return _author_and_product(joined, tables).select(
         "feedback_key",
         "source_name",
@@ -82,13 +78,19 @@ def star_join(tables: Mapping[str, DataFrame], preview_chars: int | None = PREVI
         "author_name",
         "product_name",
         "score",
-        feedback.alias("feedback"),
+        "feedback",
     )
 
 
-def star_sample(star: DataFrame, n: int = 25) -> DataFrame:
-    """The ``n`` earliest rows by date, then ``feedback_key`` (a top-k)."""
-    return star.orderBy("full_date", "feedback_key").limit(n)
+def star_sample(tables: Mapping[str, DataFrame], n: int = 25) -> DataFrame:
+    """The ``n`` earliest facts by date, then ``feedback_key``, with their dimensions.
+
+    The facts are chosen by their own keys first; only ``n`` rows are joined.
+    Facts without a dimension key (kept from an older table) do not count.
+    """
+    complete = tables["feedback_fact"].dropna(subset=["date_key", "source_key", "author_key", "product_key"])
+    first = complete.orderBy("date_key", "feedback_key").limit(n)
+    return star_join({**tables, "feedback_fact": first}).orderBy("full_date", "feedback_key")
 
 
 def source_summary(tables: Mapping[str, DataFrame], staging: DataFrame) -> DataFrame:

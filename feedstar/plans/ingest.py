@@ -164,13 +164,17 @@ def ingest_all(
     ]
 
     def prepare(feed):
-        result = feed()
-        log = result.log.checkpoint(eager=True)
-        rows = 0 if result.staged is None else result.staged.count()
+        name, read = feed
+        try:
+            result = read()
+            log = result.log.checkpoint(eager=True)
+            rows = 0 if result.staged is None else result.staged.count()
+        except Exception as error:  # a feed that cannot be read never stops the others
+            return spark.createDataFrame([(name, name, False, 0, str(error))], RUN_LOG), None, 0
         return log, result.staged, rows
 
     with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
-        prepared = list(pool.map(lambda f: prepare(f[1]), feeds))
+        prepared = list(pool.map(prepare, feeds))
     offset = store.max_staging_id()
     appends = []
     for (name, _), (_, staged, rows) in zip(feeds, prepared):
@@ -183,7 +187,10 @@ def ingest_all(
     out = logs[0]
     for log in logs[1:]:
         out = out.unionByName(log)
-    return out
+    # Kept beside the staged batches, so that a failed unit's error can be read later.
+    path = f"{store.root}/run-log/{token}"
+    out.withColumn("started_at", F.lit(clock).cast("timestamp")).write.parquet(path)
+    return spark.read.parquet(path).drop("started_at")
 
 
 def run_summary(log: DataFrame) -> DataFrame:

@@ -169,12 +169,11 @@ def load_warehouse(
         for name, future in futures.items():
             written[name], observed[name] = future.result()
 
-    dim_rows = {name: int(observed[name]["rows"]) for name in builders}
     # New facts are keyed from their winning staging_id above this offset.
     key_offset = known.get(FACT_KEY_OFFSET)
     if key_offset is None:
         key_offset = 0 if empty else max_key(stored["feedback_fact"], "feedback_key")
-    keyed = resolve_keys(resolved_winners(staging), written, dim_rows)
+    keyed = resolve_keys(resolved_winners(staging), written)
     fact = build_fact(stored["feedback_fact"], keyed, clock, int(key_offset), only_newer=only_newer, stored_empty=empty)
     written["feedback_fact"], observed["feedback_fact"] = _write_observed(store, folder, "feedback_fact", fact)
 

@@ -45,7 +45,7 @@ def validate_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in counts[1:]:
         union = union.unionByName(c)
     total = union.agg(F.sum("n").alias("n"))
-    sample = reports.star_sample(reports.star_join(tables)).agg(F.count(F.lit(1)).alias("n"))
+    sample = reports.star_sample(tables).agg(F.count(F.lit(1)).alias("n"))
     orphans = quality.orphan_facts(fact, tables).select(F.col("orphan_facts").alias("n"))
     dups = quality.duplicate_key_count(fact, ITEM_KEY).select(F.col("duplicate_keys").alias("n"))
     rows = [

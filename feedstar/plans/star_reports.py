@@ -22,7 +22,7 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 25 earliest feedback items with their date, source, author and product."""
-    return reports.star_sample(reports.star_join(published_warehouse(spark, tables_dir)))
+    return reports.star_sample(published_warehouse(spark, tables_dir))
 
 
 def load_fact(spark: SparkSession, tables_dir: str) -> DataFrame:

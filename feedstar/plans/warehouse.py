@@ -3,8 +3,9 @@
 Reports read a published warehouse; they do not reload it.  For a folder of
 input tables, ``published_warehouse`` keeps one warehouse root under the
 shared work folder, named after the tables folder and fingerprinted by the
-staging table's size and modification time.  The first call loads it with
-``load_warehouse``; later calls (in any process) read the published version.
+Spark application and the staging table's size and modification time.  The
+first call loads it with ``load_warehouse``; later calls of the same
+application read the published version.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
 
 def warehouse_store_for(spark: SparkSession, tables_dir: str) -> tuple[WarehouseStore, str]:
     fingerprint = _fingerprint(spark, table_path(tables_dir, "staged_feedback"))
-    digest = hashlib.sha256(fingerprint.encode()).hexdigest()[:24]
+    loaded_by = f"{spark.sparkContext.applicationId}|{fingerprint}"
+    digest = hashlib.sha256(loaded_by.encode()).hexdigest()[:24]
     return WarehouseStore(spark, f"{work_root(spark)}/warehouses/{digest}"), fingerprint
 
 

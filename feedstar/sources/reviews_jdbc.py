@@ -52,12 +52,5 @@ def read_reviews_jdbc(
 
 
 def write_reviews_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:
-    """Write a review table over JDBC with bounded text column types."""
-    (
-        df.select(*REVIEW_COLUMNS)
-        .write.option(
-            "createTableColumnTypes",
-            "review_id VARCHAR(64), author_name VARCHAR(512), review_text VARCHAR(32000), product_name VARCHAR(512)",
-        )
-        .jdbc(url, table, mode="errorifexists", properties=dict(properties or {}))
-    )
+    """Write a review table over JDBC; text columns get the database's unbounded text type."""
+    df.select(*REVIEW_COLUMNS).write.jdbc(url, table, mode="errorifexists", properties=dict(properties or {}))

@@ -18,17 +18,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedstar.schemas import SURVEY_COLUMNS
 
-# Widest header the reader binds; extra columns beyond it are ignored.
-MAX_COLUMNS = 64
+
+def header_width(spark: SparkSession, paths: Sequence[str], delimiter: str) -> int:
+    """The most columns that any file's first line can hold."""
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
+        (F.size(F.split("value", F.concat(F.lit("\\Q"), F.lit(delimiter), F.lit("\\E"))))).alias("cells"),
+    )
+    firsts = lines.groupBy("path").agg(F.min_by("cells", "place").alias("cells"))
+    return firsts.agg(F.max("cells")).first()[0] or 1
 
 
-def raw_cells_schema(width: int = MAX_COLUMNS) -> T.StructType:
+def raw_cells_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
 
 
@@ -49,6 +57,11 @@ def csv_options(delimiter: str = ",", line_sep: str | None = None) -> dict[str,
     return opts
 
 
+def _file_name(path: Column) -> Column:
+    """The last part of a file's URI, without its percent encoding."""
+    return F.url_decode(F.replace(F.regexp_extract(path, r"([^/]+)$", 1), F.lit("+"), F.lit("%2B")))
+
+
 def bind_by_header(cells: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Bind raw cell rows to named columns using each file's first record.
 
@@ -70,11 +83,11 @@ def bind_by_header(cells: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS) ->
         idx = F.array_position(F.col("header"), F.lit(name))
         bound.append(F.when(idx > 0, F.coalesce(F.element_at(F.col("_cells"), idx.cast("int")), F.lit(""))).alias(name))
     lines = joined.select(
-        F.regexp_extract(F.col("file_path"), r"([^/]+)$", 1).alias("file_name"),
+        _file_name(F.col("file_path")).alias("file_name"),
         (F.col("_row") - F.col("_header_row")).cast("int").alias("line_no"),
         *bound,
     )
-    files = files.select(F.regexp_extract(F.col("file_path"), r"([^/]+)$", 1).alias("file_name"), "header")
+    files = files.select(_file_name(F.col("file_path")).alias("file_name"), "header")
     return lines, files
 
 
@@ -87,7 +100,7 @@ def read_cells(spark: SparkSession, paths: str | Sequence[str], delimiter: str =
     The result is checkpointed so that the order is read only once.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.schema(raw_cells_schema()).options(**csv_options(delimiter, line_sep)).csv(paths)
+    df = spark.read.schema(raw_cells_schema(header_width(spark, paths, delimiter))).options(**csv_options(delimiter, line_sep)).csv(paths)
     return df.select("*", F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("_row"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from feedstar.plans.ingest import survey_feed
 from feedstar.session import work_root
 from feedstar.sources.fs import exists, list_children
 from feedstar.sources.staging_store import StagingStore
-from feedstar.sources.survey_csv import bind_by_header, csv_options, raw_cells_schema
+from feedstar.sources.survey_csv import bind_by_header, read_cells
 
 
 def start_survey_stream(
@@ -34,11 +35,9 @@ def start_survey_stream(
 ) -> StreamingQuery:
     work_root(spark)
     stream = (
-        spark.readStream.schema(raw_cells_schema())
-        .options(**csv_options(delimiter))
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .csv(landing_dir)
-        .select("*", F.col("_metadata.file_path").alias("file_path"))
+        spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        .text(landing_dir)
+        .select(F.col("_metadata.file_path").alias("file_path"))
     )
 
     stream_name = checkpoint_dir.rstrip("/").rsplit("/", 1)[-1]
@@ -47,7 +46,11 @@ def start_survey_stream(
         prefix = f"epoch={epoch:012d}-"
         if any(p.rsplit("/", 1)[-1].startswith(prefix) for p in _finished(spark, log_dir)):
             return
-        cells = batch.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+        # At most ``files_per_trigger`` names; each file is read by the width of its own header.
+        paths = [unquote(r.file_path) for r in batch.distinct().toLocalIterator()]
+        if not paths:
+            return
+        cells = read_cells(spark, paths, delimiter).checkpoint(eager=True)
         lines, files = bind_by_header(cells)
         clock = dt.datetime.now(dt.timezone.utc)
         write_id = f"survey-stream-{stream_name}-{epoch}"
