@@ -181,5 +181,7 @@ def drop_near_duplicates(
     numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     marked = stored(fingerprints(numbered.select(F.col(key).alias("_id"), "_row", F.col(text).alias("_content")), shingle_words, "_content"), "simhash")
     order = F.struct(F.col("_id").isNull(), "_id", "_row")
-    winners = fingerprint_groups(marked, order, distance).select(F.col("first._row").alias("_row")).distinct()
-    return numbered.join(winners, "_row", "left_semi").select(*docs.columns)
+    firsts = fingerprint_groups(marked, order, distance).select(F.col("fingerprint").alias("_f"), F.col("first._row").alias("_first"))
+    # The rows to drop are far fewer than those to keep; Spark sends them to all tasks if they are small.
+    repeated = marked.join(firsts, F.col("fingerprint") == F.col("_f")).where("_row <> _first").select("_row")
+    return numbered.join(stored(repeated, "repeated"), "_row", "left_anti").select(*docs.columns)
