@@ -42,9 +42,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents without any passage of ten words of a benchmark item.
 
-    Whether a document leaks follows from its text alone, so texts are told apart by their digests.
+    Whether a document leaks follows from its text alone, so texts are told apart by short digests.
     """
-    keyed = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    digest = F.substring(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), 1, 16)
+    keyed = docs.withColumn("_digest", digest)
     found = find_passages(keyed, read_table(spark, tables_dir, "benchmark"), window=10, key="_digest")
     leaks = stored(found.where("n_hit > 0").select("_digest").distinct(), "leaks")
     return keyed.join(leaks, "_digest", "left_anti").select(*docs.columns)
