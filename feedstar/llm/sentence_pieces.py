@@ -27,7 +27,7 @@ from feedstar.llm.merge_rounds import PairTable, merge_all
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 # Segments remembered by one Python worker; beyond that it starts anew.
-REMEMBERED_SEGMENTS = 500_000
+REMEMBERED_SEGMENTS = 300_000
 _CODE_POINTS = 0x110000
 
 

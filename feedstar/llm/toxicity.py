@@ -40,6 +40,8 @@ PASSAGE = 20
 DISCOUNT = 0.75
 FIT_ROWS = 100_000
 _TABLE_BITS = 22
+# Each byte of text takes many times its size while it is scored.
+_SLICE_BYTES = 500_000
 _GOLDEN = 0x9E3779B97F4A7C15
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
 
@@ -100,7 +102,7 @@ def _count_grams(texts: DataFrame) -> DataFrame:
     """How often each byte sequence occurs in ordinary (``n0``) and toxic (``n1``) texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "_text"):
+        for part in slices(batches, "_text", _SLICE_BYTES):
             toxic = part["_toxic"].to_numpy(zero_copy_only=False)
             found = [_grams(np.frombuffer(_normalized(t), np.uint8)) for t in strings(part["_text"])]
             for label in (0, 1):
@@ -205,7 +207,7 @@ def _with_differences(rows: DataFrame, model: ToxicityModel, *kept: str) -> Data
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "_text"):
+        for part in slices(batches, "_text", _SLICE_BYTES):
             found = shared.value.differences(strings(part["_text"]))
             columns = [*(part[c] for c in kept), pa.array(found), pa.array(shared.value.scores(found))]
             yield pa.RecordBatch.from_arrays(columns, names=[*kept, "difference", "score"])
