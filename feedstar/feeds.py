@@ -32,24 +32,31 @@ class Feed:
     order: Sequence[str]
 
 
-def stage_feed(
-    spark: SparkSession, feed: Feed, store: StagingStore, clock: dt.datetime, run_token: str
-) -> DataFrame:
-    """Stage one custom feed (one batch per unit); return its run-log rows."""
+def stamp_feed(
+    spark: SparkSession, feed: Feed, clock: dt.datetime, run_token: str, first_staging_id: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """A feed's run-log rows and its rows ready for staging, one batch per unit."""
     records = feed.records(spark)
     missing = [f.name for f in CANONICAL.fields if f.name not in records.columns]
     if missing:
         raise ValueError(f"feed {feed.name!r} lacks canonical columns {missing}")
-    stamped = lineage.stamp_batches(
-        records, feed.unit, list(feed.order), clock, run_token, store.max_staging_id() + 1
-    ).checkpoint(eager=True)
-    store.append(stamped.select(*[f.name for f in STAGING.fields]), feed.name)
-    return stamped.groupBy(F.col(feed.unit).cast("string").alias("unit")).agg(
+    stamped = lineage.stamp_batches(records, feed.unit, list(feed.order), clock, run_token, first_staging_id).checkpoint(eager=True)
+    log = stamped.groupBy(F.col(feed.unit).cast("string").alias("unit")).agg(
         F.lit(feed.name).alias("source_name"),
         F.lit(True).alias("succeeded"),
         F.count(F.lit(1)).alias("records"),
         F.lit(None).cast("string").alias("error"),
-    ).select("source_name", "unit", "succeeded", "records", "error")
+    )
+    return log.select("source_name", "unit", "succeeded", "records", "error"), stamped.select(*[f.name for f in STAGING.fields])
+
+
+def stage_feed(
+    spark: SparkSession, feed: Feed, store: StagingStore, clock: dt.datetime, run_token: str
+) -> DataFrame:
+    """Stage one custom feed (one batch per unit); return its run-log rows."""
+    log, rows = stamp_feed(spark, feed, clock, run_token, store.max_staging_id() + 1)
+    store.append(rows, feed.name)
+    return log
 
 
 def legacy_archive_feed(tables_dir: str, name: str = "LegacyFactArchive", source_type: str = "Archive") -> Feed:

@@ -12,12 +12,17 @@ one row per task in the exchange, not all of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ITEM_KEY = ["source_name", "external_id"]
 
 
+def text_digest(text: Column) -> Column:
+    """32 bytes that stand for a text where only equality matters."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def winner_order() -> list:
     """Latest extracted first, then latest written."""
     return [F.col("extracted_at").desc(), F.col("staging_id").desc()]
@@ -38,21 +43,23 @@ def superseded_rows(staging: DataFrame) -> DataFrame:
     """Every losing staging row with its winner's ``staging_id`` and content match.
 
     The winners are found with the map-side-limited ranking above, then joined
-    back on the item key; the winners side has one row per key.
+    back on the item key; the winners side has one row per key.  Digests stand
+    for the texts, so the join moves narrow rows only.
     """
-    winners = latest_per_key(staging.select(*ITEM_KEY, "extracted_at", "staging_id", "content")).select(
+    rows = staging.select(*ITEM_KEY, "extracted_at", "staging_id", text_digest(F.col("content")).alias("_digest"))
+    winners = latest_per_key(rows).select(
         *ITEM_KEY,
         F.col("staging_id").alias("winner_staging_id"),
-        F.col("content").alias("winner_content"),
+        F.col("_digest").alias("_winner_digest"),
     )
     return (
-        staging.select(*ITEM_KEY, "staging_id", "content")
+        rows.drop("extracted_at")
         .join(winners, ITEM_KEY, "inner")
         .where(F.col("staging_id") != F.col("winner_staging_id"))
         .select(
             "staging_id",
             *ITEM_KEY,
             "winner_staging_id",
-            (F.col("content") == F.col("winner_content")).alias("same_content"),
+            (F.col("_digest") == F.col("_winner_digest")).alias("same_content"),
         )
     )

@@ -28,6 +28,8 @@ from feedstar.session import work_root
 
 # monotonically_increasing_id() puts the partition id in the upper 31 bits.
 _PARTITION_SHIFT = 33
+# Rows numbered in a row that one task may take together when a hot group is split.
+BLOCK_ROWS = 100_000
 
 
 def _order_columns(order: Sequence[str | Column]) -> list[Column]:

@@ -5,7 +5,8 @@ batch.  ``staging_id`` grows along the arrival order (units in order, then
 rows in order inside each unit) across the whole write, without a
 single-task window: the rows are numbered by ``dense_index`` over a range
 partitioning.  The position inside a unit comes from the unit's first global
-number, found with a partial aggregation.
+number.  That number is looked up for each block of consecutive rows, so a
+unit that holds most of the rows stays spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedstar.operators.keys import dense_index
+from feedstar.operators.keys import BLOCK_ROWS, dense_index
 
 
 def batch_id(clock: dt.datetime, token: F.Column) -> F.Column:
@@ -40,15 +41,18 @@ def stamp_batches(
     ``run_token`` makes batch ids of different runs differ;
     ``first_staging_id`` is the first id handed out (above every id in use).
     """
-    numbered = dense_index(records, [unit, *order], name="_global")
-    firsts = numbered.groupBy(unit).agg(F.min("_global").alias("_first"))
+    numbered = dense_index(records, [unit, *order], name="_global").withColumn(
+        "_block", F.floor(F.col("_global") / BLOCK_ROWS)
+    )
+    blocks = numbered.groupBy(unit, "_block").agg(F.min("_global").alias("_least"))
+    firsts = blocks.select(unit, "_block", F.min("_least").over(Window.partitionBy(unit)).alias("_first"))
     batch = batch_id(clock, F.concat_ws("\u0000", F.lit(run_token), F.col(unit).cast("string")))
     return (
-        numbered.join(firsts, unit)
+        numbered.join(firsts, [unit, "_block"])
         .withColumn("ordinal", F.col("_global") - F.col("_first") + F.lit(1))
         .withColumn("batch_id", batch)
         .withColumn("record_id", F.md5(F.concat_ws(":", F.col("batch_id"), F.col("ordinal").cast("string"))))
         .withColumn("extracted_at", F.lit(clock).cast("timestamp"))
         .withColumn("staging_id", F.col("_global") + F.lit(first_staging_id - 1))
-        .drop("_global", "_first")
+        .drop("_global", "_first", "_block")
     )

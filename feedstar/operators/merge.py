@@ -12,27 +12,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-class DuplicateKeyError(ValueError):
-    """Two incoming rows carry one key, so the upsert has no single answer."""
+def _present_once(key: Sequence[str]) -> Column:
+    """True, or an error when another incoming row has the same key.
 
-
-def assert_unique(df: DataFrame, key: Sequence[str], what: str = "input") -> None:
-    """Raise when some key value occurs in two or more rows (NULL keys ignored)."""
-    key = list(key)
-    dup = (
-        df.dropna(subset=key)
-        .groupBy(*key)
-        .count()
-        .where(F.col("count") > 1)
-        .limit(1)
-        .collect()
-    )
-    if dup:
-        raise DuplicateKeyError(f"{what}: key {dict(zip(key, dup[0][: len(key)]))} occurs {dup[0]['count']} times")
+    The rows are already shuffled and sorted by key for the join, which the
+    window reuses.  Keys with a NULL match nothing and may repeat.
+    """
+    known = F.lit(True)
+    for k in key:
+        known = known & F.col(k).isNotNull()
+    repeated = known & (F.count(F.lit(1)).over(Window.partitionBy(*key)) > 1)
+    shown = F.concat_ws(", ", *[F.col(k).cast("string") for k in key])
+    return F.when(repeated, F.raise_error(F.concat(F.lit("repeated incoming key: "), shown)).cast("boolean")).otherwise(True)
 
 
 def upsert(
@@ -57,7 +52,11 @@ def upsert(
       ``inserted`` or ``kept`` for each result row.
 
     * ``target_empty``: the caller knows the target has no rows (a first
-      load), so every incoming row is an insert and no join is needed.
+      load), so every incoming row is an insert and no join is needed; the
+      caller checks that the keys are unique.
+
+    Two incoming rows with one key have no single answer: the job fails and
+    names the key.
 
     The output has the target's columns, in the target's order.
     """
@@ -78,7 +77,7 @@ def upsert(
         return incoming.select(*cols)
 
     t = target.select(*key, *[F.col(c).alias(f"_t_{c}") for c in t_cols], F.lit(True).alias("_t_present"))
-    i = incoming.select(*key, *[F.col(c).alias(f"_in_{c}") for c in in_cols], F.lit(True).alias("_in_present"))
+    i = incoming.select(*key, *[F.col(c).alias(f"_in_{c}") for c in in_cols], _present_once(key).alias("_in_present"))
     joined = t.join(i, key, "full_outer")
     in_present = F.col("_in_present").isNotNull()
     t_present = F.col("_t_present").isNotNull()

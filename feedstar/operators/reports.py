@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from feedstar.functions.dates import utc_day
 from feedstar.functions.labels import UNKNOWN_AUTHOR, UNSPECIFIED_PRODUCT
-from feedstar.operators.dedup import ITEM_KEY
+from feedstar.operators.dedup import ITEM_KEY, text_digest
 from feedstar.operators.joins import hot_keys, salted_lookup
+from feedstar.operators.keys import BLOCK_ROWS, dense_index
 
 PREVIEW_CHARS = 80
 STAR_COLUMNS = [
@@ -145,34 +146,36 @@ def daily_feedback_by_source(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def product_score_profile(facts: DataFrame) -> DataFrame:
-    """Per resolved product: facts, scored, min, max and mean score."""
-    return facts.groupBy("product_name").agg(
+def product_score_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per product: facts, scored, min, max and mean score."""
+    per_key = tables["feedback_fact"].groupBy("product_key").agg(
         F.count(F.lit(1)).alias("facts"),
         F.count("score").alias("scored"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
         _mean_score().alias("avg_score"),
     )
+    return tables["dim_product"].select("product_key", "product_name").join(per_key, "product_key").drop("product_key")
 
 
-def author_activity(facts: DataFrame) -> DataFrame:
-    """Per resolved author: facts, feeds used, first and last event day."""
-    return facts.groupBy("author_name").agg(
-        F.count(F.lit(1)).alias("facts"),
-        F.count_distinct("source_name").alias("sources"),
-        F.min("event_date").alias("first_day"),
-        F.max("event_date").alias("last_day"),
+def author_activity(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per author: facts, feeds used, first and last event day."""
+    # Counted per feed first, so that an author's distinct feeds are few rows.
+    per_feed = tables["feedback_fact"].groupBy("author_key", "source_name").agg(
+        F.count(F.lit(1)).alias("_facts"), F.min("event_date").alias("_first"), F.max("event_date").alias("_last")
+    )
+    per_key = per_feed.groupBy("author_key").agg(
+        F.sum("_facts").alias("facts"),
+        F.count("source_name").alias("sources"),
+        F.min("_first").alias("first_day"),
+        F.max("_last").alias("last_day"),
     )
+    return tables["dim_author"].select("author_key", "author_name").join(per_key, "author_key").drop("author_key")
 
 
-def author_cross_feed(facts: DataFrame) -> DataFrame:
+def author_cross_feed(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Authors whose facts come from two or more feeds."""
-    return (
-        facts.groupBy("author_name")
-        .agg(F.count_distinct("source_name").alias("sources"), F.count(F.lit(1)).alias("facts"))
-        .where(F.col("sources") >= 2)
-    )
+    return author_activity(tables).where(F.col("sources") >= 2).select("author_name", "sources", "facts")
 
 
 def weekday_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -249,27 +252,42 @@ def batch_inventory(staging: DataFrame) -> DataFrame:
         F.min("staging_id").alias("min_staging_id"),
         F.max("staging_id").alias("max_staging_id"),
     )
-    # One row per batch: a running max over a feed's batches in write order.
-    earlier = (
-        Window.partitionBy("source_name")
-        .orderBy("min_staging_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # The newest batch so far, first over whole blocks of batches in write order,
+    # then inside each block, so that a feed with very many batches stays spread.
+    numbered = dense_index(batches, ["source_name", "min_staging_id"], name="_place").withColumn(
+        "_block", F.floor(F.col("_place") / BLOCK_ROWS)
+    )
+    earlier_blocks = Window.partitionBy("source_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        numbered.groupBy("source_name", "_block")
+        .agg(F.max("extracted_at").alias("_newest"))
+        .select("source_name", "_block", F.max("_newest").over(earlier_blocks).alias("_before_block"))
+    )
+    in_block = (
+        Window.partitionBy("source_name", "_block").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    newest_before = F.greatest("_before_block", F.max("extracted_at").over(in_block))
+    return (
+        numbered.join(blocks, ["source_name", "_block"], "left")
+        .withColumn("late", F.coalesce(newest_before > F.col("extracted_at"), F.lit(False)))
+        .select(*batches.columns, "late")
     )
-    newest_before = F.max("extracted_at").over(earlier)
-    return batches.withColumn("late", F.coalesce(newest_before > F.col("extracted_at"), F.lit(False)))
 
 
 def resent_changes(staging: DataFrame) -> DataFrame:
     """Items staged 2+ times: versions, batches, and whether text, score or day changed."""
+    day = utc_day(F.col("source_created_at"))
     return (
-        staging.groupBy(*ITEM_KEY)
+        # Texts are told apart by digests, so that no shuffle carries them.
+        staging.withColumn("_digest", text_digest(F.col("content")))
+        .groupBy(*ITEM_KEY)
         .agg(
             F.count(F.lit(1)).alias("versions"),
             F.count_distinct("batch_id").alias("batches"),
-            F.count_distinct("content").alias("content_versions"),
-            F.count_distinct("score").alias("_scores"),
-            F.max(F.col("score").isNull().cast("int")).alias("_has_null"),
-            F.count_distinct(utc_day(F.col("source_created_at"))).alias("_days"),
+            F.count_distinct("_digest").alias("content_versions"),
+            F.count("score").alias("_scored"),
+            (F.min("score") < F.max("score")).alias("_scores_differ"),
+            (F.min(day) < F.max(day)).alias("_days_differ"),
         )
         .where(F.col("versions") >= 2)
         .select(
@@ -277,8 +295,10 @@ def resent_changes(staging: DataFrame) -> DataFrame:
             "versions",
             "batches",
             "content_versions",
-            ((F.col("_scores") + F.col("_has_null")) > 1).alias("score_changed"),
-            (F.col("_days") > 1).alias("event_moved"),
+            (F.coalesce("_scores_differ", F.lit(False)) | ((F.col("_scored") > 0) & (F.col("_scored") < F.col("versions")))).alias(
+                "score_changed"
+            ),
+            F.coalesce("_days_differ", F.lit(False)).alias("event_moved"),
         )
     )
 

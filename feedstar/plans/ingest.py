@@ -15,19 +15,25 @@ responses).
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedstar.feeds import Feed, legacy_archive_feed, stamp_feed
 from feedstar.operators import comments, lineage, normalize, surveys
 from feedstar.plans.feed_reports import TYPED_SURVEY_LINES_SQL
 from feedstar.plans.load import LoadResult, load_warehouse
 from feedstar.schemas import COMMENT_FEED, REVIEW_COLUMNS, REVIEW_FEED, STAGING, SURVEY_FEED
-from feedstar.session import new_work_dir
+from feedstar.session import new_work_dir, work_root
+from feedstar.sources.comments_api import CommentsApiSource
+from feedstar.sources.reviews_jdbc import read_reviews_jdbc
 from feedstar.sources.staging_store import StagingStore
+from feedstar.sources.survey_csv import read_survey_csv
 from feedstar.sources.tables import read_staging, read_table
 from feedstar.sources.warehouse_store import WarehouseStore
 
@@ -59,8 +65,13 @@ def survey_feed(
     first_staging_id: int,
     store: StagingStore | None = None,
     write_id: str | None = None,
+    files: DataFrame | None = None,
 ) -> FeedResult:
-    """Validate survey files; stage the lines of good files, one batch per file."""
+    """Validate survey files; stage the lines of good files, one batch per file.
+
+    ``files`` names the files read (``file_name``); those without any line
+    succeed with no records.
+    """
     # Parsing is cheap next to writing a copy: the verdicts and the staged
     # lines each re-read the raw lines instead of a checkpoint.
     parsed = surveys.parse_survey_rows(rows)
@@ -72,6 +83,14 @@ def survey_feed(
         F.when(F.col("succeeded"), F.col("lines")).otherwise(F.lit(0)).cast("long").alias("records"),
         "error",
     )
+    if files is not None:
+        log = files.select(F.col("file_name").alias("unit")).join(log, "unit", "left").select(
+            F.lit(SURVEY_FEED).alias("source_name"),
+            "unit",
+            F.coalesce("succeeded", F.lit(True)).alias("succeeded"),
+            F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+            "error",
+        )
     canonical = surveys.survey_canonical(surveys.normalize_surveys(parsed))
     stamped = lineage.stamp_batches(canonical, "file_name", ["line_no"], clock, run_token, first_staging_id)
     return FeedResult(log, _stage(store, stamped, SURVEY_FEED, write_id))
@@ -140,57 +159,121 @@ def comment_feed(
 # -- all feeds ---------------------------------------------------------------------
 
 
+@dataclass(frozen=True)
+class RunFeed:
+    """A feed of a run: ``ingest(spark, clock, run_token)`` reads it and numbers its rows from 1."""
+
+    name: str
+    ingest: Callable[[SparkSession, dt.datetime, str], FeedResult]
+
+
+def table_feeds(tables_dir: str, cap: int = comments.DEFAULT_CAP) -> list[RunFeed]:
+    """The three feeds as raw tables in a folder."""
+    return [
+        RunFeed(SURVEY_FEED, lambda s, clock, run: survey_feed(read_table(s, tables_dir, "survey_rows"), clock, run, 1)),
+        RunFeed(REVIEW_FEED, lambda s, clock, run: review_feed(read_table(s, tables_dir, "source_reviews"), clock, run, 1)),
+        RunFeed(COMMENT_FEED, lambda s, clock, run: comment_feed(read_table(s, tables_dir, "comment_responses"), clock, run, 1, cap)),
+    ]
+
+
+def survey_csv_feed(paths: Sequence[str], delimiter: str = ",") -> RunFeed:
+    """Survey CSV files or folders, each file bound by its own header."""
+
+    def ingest(spark: SparkSession, clock: dt.datetime, run: str) -> FeedResult:
+        lines, files = read_survey_csv(spark, paths, delimiter)
+        return survey_feed(lines, clock, run, 1, files=files)
+
+    return RunFeed(SURVEY_FEED, ingest)
+
+
+def review_query_feed(url: str, query: str, properties: Mapping[str, str] | None = None, **partitions) -> RunFeed:
+    """The reviews that a database query returns; ``partitions`` as in ``read_reviews_jdbc``."""
+
+    def ingest(spark: SparkSession, clock: dt.datetime, run: str) -> FeedResult:
+        # Kept as read: the table may change between the check and the write.
+        work_root(spark)
+        table = read_reviews_jdbc(spark, url, query, properties, **partitions).checkpoint(eager=True)
+        return review_feed(table, clock, run, 1)
+
+    return RunFeed(REVIEW_FEED, ingest)
+
+
+def comment_api_feed(base_url: str, endpoints: Sequence[str], cap: int = comments.DEFAULT_CAP) -> RunFeed:
+    """One request to each endpoint of the comments API."""
+
+    def ingest(spark: SparkSession, clock: dt.datetime, run: str) -> FeedResult:
+        work_root(spark)
+        spark.dataSource.register(CommentsApiSource)
+        api = spark.read.format("comments_api").option("base_url", base_url).option("endpoints", ",".join(endpoints))
+        return comment_feed(api.load(), clock, run, 1, cap)
+
+    return RunFeed(COMMENT_FEED, ingest)
+
+
+def plugged_feed(feed: Feed) -> RunFeed:
+    """A feed that brings its own canonical records."""
+    return RunFeed(feed.name, lambda spark, clock, run: FeedResult(*stamp_feed(spark, feed, clock, run)))
+
+
+def _failed(spark: SparkSession, name: str, error: Exception) -> DataFrame:
+    return spark.createDataFrame([(name, name, False, 0, str(error) or type(error).__name__)], RUN_LOG)
+
+
 def ingest_all(
-    spark: SparkSession,
-    tables_dir: str,
-    store: StagingStore,
-    clock: dt.datetime | None = None,
-    cap: int = comments.DEFAULT_CAP,
+    spark: SparkSession, feeds: Sequence[RunFeed], store: StagingStore, clock: dt.datetime | None = None
 ) -> DataFrame:
-    """Stage every unit of the three raw feed tables; return the run log.
+    """Stage every unit of the given feeds; return the run log.
 
     The feeds are independent, so they are read, validated and stamped as
     concurrent Spark jobs, each numbering its rows from 1.  Once their row
     counts are known, each feed's ids are shifted above the ids in use and
     above the feeds before it, so staging ids stay unique and grow in
-    arrival order (surveys, reviews, comments).
+    arrival order.  A feed that cannot be read or written is logged with its
+    error and never stops the others.
     """
     clock = clock or dt.datetime.now(dt.timezone.utc)
     token = uuid.uuid4().hex
-    feeds = [
-        (SURVEY_FEED, lambda: survey_feed(read_table(spark, tables_dir, "survey_rows"), clock, token, 1)),
-        (REVIEW_FEED, lambda: review_feed(read_table(spark, tables_dir, "source_reviews"), clock, token, 1)),
-        (COMMENT_FEED, lambda: comment_feed(read_table(spark, tables_dir, "comment_responses"), clock, token, 1, cap)),
-    ]
 
-    def prepare(feed):
-        name, read = feed
+    def prepare(feed: RunFeed):
+        started = time.monotonic()
         try:
-            result = read()
+            result = feed.ingest(spark, clock, token)
             log = result.log.checkpoint(eager=True)
             rows = 0 if result.staged is None else result.staged.count()
-        except Exception as error:  # a feed that cannot be read never stops the others
-            return spark.createDataFrame([(name, name, False, 0, str(error))], RUN_LOG), None, 0
-        return log, result.staged, rows
-
-    with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+        except Exception as error:
+            return _failed(spark, feed.name, error), None, 0, time.monotonic() - started
+        return log, result.staged, rows, time.monotonic() - started
+
+    def write(feed: RunFeed, log: DataFrame, staged: DataFrame | None, offset: int, seconds: float) -> DataFrame:
+        started = time.monotonic()
+        if staged is not None:
+            try:
+                store.append(staged.withColumn("staging_id", F.col("staging_id") + F.lit(offset)), feed.name)
+            except Exception as error:
+                log = _failed(spark, feed.name, error)
+        took = int((seconds + time.monotonic() - started) * 1000)
+        return log.withColumn("duration_ms", F.lit(took).cast("long"))
+
+    work_root(spark)
+    with ThreadPoolExecutor(max_workers=max(len(feeds), 1)) as pool:
         prepared = list(pool.map(prepare, feeds))
-    offset = store.max_staging_id()
-    appends = []
-    for (name, _), (_, staged, rows) in zip(feeds, prepared):
-        if staged is not None and rows > 0:
-            appends.append((name, staged.withColumn("staging_id", F.col("staging_id") + F.lit(offset))))
-        offset += rows
-    with ThreadPoolExecutor(max_workers=max(len(appends), 1)) as pool:
-        list(pool.map(lambda a: store.append(a[1], a[0]), appends))
-    logs = [log for log, _, _ in prepared]
-    out = logs[0]
-    for log in logs[1:]:
+        offset, writes = store.max_staging_id(), []
+        for feed, (log, staged, rows, seconds) in zip(feeds, prepared):
+            writes.append(pool.submit(write, feed, log, staged if rows else None, offset, seconds))
+            offset += rows
+        logs = [w.result() for w in writes]
+    out = spark.createDataFrame([], RUN_LOG + ", duration_ms bigint")
+    for log in logs:
         out = out.unionByName(log)
     # Kept beside the staged batches, so that a failed unit's error can be read later.
-    path = f"{store.root}/run-log/{token}"
+    path = f"{run_log_dir(store)}/run={token}"
     out.withColumn("started_at", F.lit(clock).cast("timestamp")).write.parquet(path)
-    return spark.read.parquet(path).drop("started_at")
+    return spark.read.parquet(path).drop("started_at", "duration_ms")
+
+
+def run_log_dir(store: StagingStore) -> str:
+    """The folder of run logs: one row per unit with its error; ``duration_ms`` is its feed's."""
+    return f"{store.root}/run-log"
 
 
 def run_summary(log: DataFrame) -> DataFrame:
@@ -203,13 +286,13 @@ def run_summary(log: DataFrame) -> DataFrame:
 
 def run_etl(
     spark: SparkSession,
-    tables_dir: str,
+    feeds: Sequence[RunFeed],
     staging: StagingStore,
     warehouse: WarehouseStore,
     clock: dt.datetime | None = None,
 ) -> tuple[DataFrame, LoadResult | None]:
     """Ingest all feeds, then load the warehouse only if every unit succeeded."""
-    log = ingest_all(spark, tables_dir, staging, clock)
+    log = ingest_all(spark, feeds, staging, clock)
     summary = run_summary(log).first()
     result = None
     if summary["all_succeeded"]:
@@ -229,7 +312,7 @@ def _fresh_staging(spark: SparkSession, tables_dir: str, with_history: bool) ->
 def ingest_feeds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage all three feeds into a new staging store; the run log per unit."""
     store = _fresh_staging(spark, tables_dir, with_history=False)
-    log = ingest_all(spark, tables_dir, store)
+    log = ingest_all(spark, table_feeds(tables_dir), store)
     return log.select("source_name", "unit", "succeeded", "records").orderBy("source_name", "unit")
 
 
@@ -237,7 +320,7 @@ def run_etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest on top of the staging history, then load if every unit succeeded."""
     staging = _fresh_staging(spark, tables_dir, with_history=True)
     warehouse = WarehouseStore(spark, new_work_dir(spark, "warehouse"))
-    summary, _ = run_etl(spark, tables_dir, staging, warehouse)
+    summary, _ = run_etl(spark, table_feeds(tables_dir), staging, warehouse)
     return summary
 
 
@@ -282,12 +365,9 @@ def custom_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     The extra feed goes through the same staging and load as the built-in
     ones.  Per source of the loaded warehouse: its type and fact count.
     """
-    from feedstar.feeds import legacy_archive_feed, stage_feed
-
     clock = dt.datetime.now(dt.timezone.utc)
     staging = _fresh_staging(spark, tables_dir, with_history=False)
-    ingest_all(spark, tables_dir, staging, clock)
-    stage_feed(spark, legacy_archive_feed(tables_dir), staging, clock, uuid.uuid4().hex)
+    ingest_all(spark, [*table_feeds(tables_dir), plugged_feed(legacy_archive_feed(tables_dir))], staging, clock)
     warehouse = WarehouseStore(spark, new_work_dir(spark, "warehouse"))
     load_warehouse(spark, staging.read(), warehouse, clock)
     tables = warehouse.tables()

@@ -86,11 +86,17 @@ def review_update_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.batch_problems(read_table(spark, tables_dir, "review_updates"))
 
 
+def write_merged_reviews(table: DataFrame, updates: DataFrame, path: str) -> DataFrame:
+    """Write the merged review table to ``path``, a new folder, and return it as stored."""
+    reviews.upsert_reviews(table, updates).write.mode("errorifexists").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The review table after merging every accepted update batch in order."""
+    """The review table after merging every accepted update batch in order, written anew."""
     table = conform(read_table(spark, tables_dir, "source_reviews"), REVIEWS)
     updates = read_table(spark, tables_dir, "review_updates")
-    return reviews.upsert_reviews(table, updates)
+    return write_merged_reviews(table, updates, new_work_dir(spark, "reviews"))
 
 
 def order_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

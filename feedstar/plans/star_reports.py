@@ -74,15 +74,15 @@ def daily_feedback_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.product_score_profile(reports.fact_view(published_warehouse(spark, tables_dir)))
+    return reports.product_score_profile(published_warehouse(spark, tables_dir))
 
 
 def author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.author_activity(reports.fact_view(published_warehouse(spark, tables_dir)))
+    return reports.author_activity(published_warehouse(spark, tables_dir))
 
 
 def author_cross_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.author_cross_feed(reports.fact_view(published_warehouse(spark, tables_dir)))
+    return reports.author_cross_feed(published_warehouse(spark, tables_dir))
 
 
 def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,8 +58,10 @@ def csv_options(delimiter: str = ",", line_sep: str | None = None) -> dict[str,
 
 
 def _file_name(path: Column) -> Column:
-    """The last part of a file's URI, without its percent encoding."""
-    return F.url_decode(F.replace(F.regexp_extract(path, r"([^/]+)$", 1), F.lit("+"), F.lit("%2B")))
+    """The last part of a file's URI; the whole URI when another file has the same last part."""
+    last = F.regexp_extract(path, r"([^/]+)$", 1)
+    shown = F.when(F.count(F.lit(1)).over(Window.partitionBy(last)) > 1, path).otherwise(last)
+    return F.url_decode(F.replace(shown, F.lit("+"), F.lit("%2B")))
 
 
 def bind_by_header(cells: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS) -> tuple[DataFrame, DataFrame]:
@@ -76,6 +78,7 @@ def bind_by_header(cells: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS) ->
         "file_path",
         F.col("_h._row").alias("_header_row"),
         F.transform(F.col("_h._cells"), lambda c: F.btrim(c, F.lit(" "))).alias("header"),
+        _file_name(F.col("file_path")).alias("file_name"),
     )
     joined = rows.join(files, "file_path").where(F.col("_row") > F.col("_header_row"))
     bound = []
@@ -83,12 +86,11 @@ def bind_by_header(cells: DataFrame, columns: Sequence[str] = SURVEY_COLUMNS) ->
         idx = F.array_position(F.col("header"), F.lit(name))
         bound.append(F.when(idx > 0, F.coalesce(F.element_at(F.col("_cells"), idx.cast("int")), F.lit(""))).alias(name))
     lines = joined.select(
-        _file_name(F.col("file_path")).alias("file_name"),
+        "file_name",
         (F.col("_row") - F.col("_header_row")).cast("int").alias("line_no"),
         *bound,
     )
-    files = files.select(_file_name(F.col("file_path")).alias("file_name"), "header")
-    return lines, files
+    return lines, files.select("file_name", "header")
 
 
 def read_cells(spark: SparkSession, paths: str | Sequence[str], delimiter: str = ",", line_sep: str | None = None) -> DataFrame:

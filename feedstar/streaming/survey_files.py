@@ -55,17 +55,9 @@ def start_survey_stream(
         clock = dt.datetime.now(dt.timezone.utc)
         write_id = f"survey-stream-{stream_name}-{epoch}"
         result = survey_feed(
-            lines, clock, uuid.uuid4().hex, staging.max_staging_id() + 1, staging, write_id=write_id
-        )
-        # Header-only files have no lines: they succeed with 0 records.
-        log = files.join(
-            result.log.select(F.col("unit").alias("file_name"), "succeeded", "records", "error"), "file_name", "left"
-        ).select(
-            "file_name",
-            F.coalesce("succeeded", F.lit(True)).alias("succeeded"),
-            F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-            "error",
+            lines, clock, uuid.uuid4().hex, staging.max_staging_id() + 1, staging, write_id=write_id, files=files
         )
+        log = result.log.select(F.col("unit").alias("file_name"), "succeeded", "records", "error")
         log.write.mode("errorifexists").parquet(f"{log_dir}/{prefix}{uuid.uuid4().hex}")
 
     return (

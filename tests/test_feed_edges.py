@@ -10,7 +10,7 @@ from feedstar.functions.parse import parse_instant, parse_score
 from feedstar.operators.comments import decode_responses
 from feedstar.operators.dimensions import distinct_members
 from feedstar.plans import warehouse
-from feedstar.plans.ingest import ingest_all, run_etl
+from feedstar.plans.ingest import ingest_all, run_etl, table_feeds
 from feedstar.schemas import SURVEY_COLUMNS
 from feedstar.sources.staging_store import StagingStore
 from feedstar.sources.survey_csv import read_survey_csv
@@ -53,10 +53,10 @@ def test_a_feed_that_cannot_be_read_fails_alone(spark, scratch, small_tables):
     for name in ("survey_rows", "source_reviews"):
         shutil.copy(f"{small_tables}/{name}.parquet", scratch)
     staging = StagingStore(spark, scratch + "/staging")
-    log = {r.source_name: r for r in ingest_all(spark, scratch, staging).collect()}
+    log = {r.source_name: r for r in ingest_all(spark, table_feeds(scratch), staging).collect()}
     assert not log["RestApiComments"].succeeded and "comment_responses" in log["RestApiComments"].error
     assert log["PostgreSqlReviews"].succeeded and staging.read().where("source_name = 'PostgreSqlReviews'").count() > 0
-    summary, loaded = run_etl(spark, scratch, staging, WarehouseStore(spark, scratch + "/warehouse"))
+    summary, loaded = run_etl(spark, table_feeds(scratch), staging, WarehouseStore(spark, scratch + "/warehouse"))
     assert loaded is None and not summary.first().all_succeeded
 
 

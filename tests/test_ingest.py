@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from feedstar.plans.ingest import ingest_all, review_feed, run_etl
+from feedstar.plans.ingest import ingest_all, review_feed, run_etl, table_feeds
 from feedstar.schemas import REVIEWS
 from feedstar.sources.staging_store import StagingStore
 from feedstar.sources.warehouse_store import WarehouseStore
@@ -42,7 +42,7 @@ def test_units_fail_alone_and_stage_in_order(spark, scratch):
     write_tables(spark, tables, GOOD_SURVEYS + BAD_SURVEYS, review_rows(spark),
                  [(1, "comments?postId=1", T0, 200, BODY), (2, "comments?postId=1", T0, 500, None)])
     store = StagingStore(spark, os.path.join(scratch, "staging"))
-    log = {(r.source_name, r.unit): (r.succeeded, r.records) for r in ingest_all(spark, tables, store, T0).collect()}
+    log = {(r.source_name, r.unit): (r.succeeded, r.records) for r in ingest_all(spark, table_feeds(tables), store, T0).collect()}
     assert log == {
         ("InternalSurveyCsv", "a.csv"): (True, 2),
         ("InternalSurveyCsv", "z.csv"): (False, 0),
@@ -63,10 +63,10 @@ def test_failed_run_loads_nothing_next_good_run_loads_all(spark, scratch):
     write_tables(spark, good_tables, GOOD_SURVEYS, review_rows(spark), [(1, "e", T0, 200, BODY)])
     staging = StagingStore(spark, os.path.join(scratch, "staging"))
     warehouse = WarehouseStore(spark, os.path.join(scratch, "wh"))
-    first, result = run_etl(spark, bad_tables, staging, warehouse, T0)
+    first, result = run_etl(spark, table_feeds(bad_tables), staging, warehouse, T0)
     assert tuple(first.first()) == (False, 5, False) and result is None and warehouse.latest() is None
     assert staging.read().count() == 5
-    second, result = run_etl(spark, good_tables, staging, warehouse, T0 + dt.timedelta(days=1))
+    second, result = run_etl(spark, table_feeds(good_tables), staging, warehouse, T0 + dt.timedelta(days=1))
     assert tuple(second.first()) == (True, 5, True)
     assert result.counts["feedback_fact"] == 4
     assert staging.read().count() == 10
