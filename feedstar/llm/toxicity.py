@@ -3,7 +3,7 @@
 Both models predict each of a lower-cased word's first letters from all those
 before it, so a stem counts in all its forms.  They count toxic and ordinary
 training texts apart; below that both back off to the same continuation counts
-of short letter sequences, so an expression that is rare in either class is
+of short letter sequences in all texts, labelled or not, so an expression that is rare in either class is
 smoothed alike and hardly tells them apart.  A text is
 judged by its most toxic passage: the largest difference of the two
 log-likelihoods over a passage of fixed length, divided by that length.  Toxic
@@ -11,9 +11,9 @@ words therefore count as much in a long text as in a short one.  A logistic
 curve fitted on labelled texts that the models have not seen turns the
 difference into a probability.
 
-Training uses at most about ``fit_rows`` labelled texts, drawn by a hash of
-their keys, and what it gathers fits into two arrays of fixed size; all texts
-are scored whole.
+The classes are learned from at most about ``fit_rows`` labelled texts, drawn by
+a hash of their keys, and fit into two arrays of fixed size.  The shared counts
+cover every whole text, and all texts are scored whole.
 
 Defined results: a null or empty text has a difference of 0; keys that are
 labelled twice count as toxic if one label says so; null labels are ignored;
@@ -99,18 +99,21 @@ class ToxicityModel:
 
 
 def _count_grams(texts: DataFrame) -> DataFrame:
-    """How often each byte sequence occurs in ordinary (``n0``) and toxic (``n1``) texts."""
+    """How often each byte sequence of the texts occurs in ordinary (``n0``) and toxic (``n1``) ones.
+
+    Texts whose ``_toxic`` is null add their sequences, but no occurrences.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_text", _SLICE_BYTES):
-            toxic = part["_toxic"].to_numpy(zero_copy_only=False)
+            toxic = part["_toxic"].fill_null(-1).to_numpy(zero_copy_only=False)
             found = [_grams(np.frombuffer(_normalized(t), np.uint8)) for t in strings(part["_text"])]
-            for label in (0, 1):
+            for label in (-1, 0, 1):
                 chosen = [g for g, y in zip(found, toxic) if y == label]
                 flat = np.concatenate([np.zeros(0, np.int64), *chosen])
                 grams, n = np.unique(flat[flat >= 0], return_counts=True)
                 none = np.zeros(len(n), np.int64)
-                counts = (n, none) if label == 0 else (none, n)
+                counts = (n if label == 0 else none, n if label == 1 else none)
                 yield pa.RecordBatch.from_arrays([pa.array(grams), *map(pa.array, counts)], names=["gram", "n0", "n1"])
 
     counted = texts.mapInArrow(run, "gram bigint, n0 bigint, n1 bigint")
@@ -130,7 +133,9 @@ def _kneser_ney(grams: DataFrame) -> DataFrame:
     suffixes = suffixes.withColumns({"around": F.sum("before").over(middle), "kinds": F.count(F.lit(1)).over(middle)})
     context = Window.partitionBy("context")
     rows = (
-        grams.join(suffixes, "suffix")
+        # A sequence without a label tells no more than its context.
+        grams.where("n0 + n1 > 0")
+        .join(suffixes, "suffix")
         .withColumns({f"all{c}": F.sum(f"n{c}").over(context) for c in (0, 1)})
         .withColumns({f"kinds{c}": F.count_if(F.col(f"n{c}") > 0).over(context) for c in (0, 1)})
     )
@@ -187,12 +192,13 @@ def fit_toxicity(
     # No more than about ``fit_rows`` narrow rows.
     chosen = F.broadcast(known.where(draw < share))
     held = F.pmod(F.xxhash64("_key"), F.lit(4)) == 0
-    texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(chosen, F.col("_id") == F.col("_key"))
-    rows = stored(_kneser_ney(stored(_count_grams(texts.where(~held)), "grams")), "kneser-ney")
+    texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(chosen, F.col("_id") == F.col("_key"), "left")
+    learned = texts.select("_text", F.when(~held, F.col("_toxic")).alias("_toxic"))
+    rows = stored(_kneser_ney(stored(_count_grams(learned), "grams")), "kneser-ney")
     contexts = rows.groupBy("context").agg(F.any_value("unseen").alias("unseen"), F.sum("n").alias("n"))
     model = ToxicityModel(_hashed(rows, "gram", "seen", np.nan), _hashed(contexts, "context", "unseen", 0.0))
     # Two numbers for each of a bounded number of texts.
-    fit = _with_differences(texts.where(held), model, "_toxic").toArrow()
+    fit = _with_differences(texts.where(F.col("_key").isNotNull() & held), model, "_toxic").toArrow()
     x, y = fit["difference"].to_numpy(), fit["_toxic"].to_numpy().astype(float)
     if 0 < y.sum() < len(y):
         model.slope, model.offset = _logistic(x, y)
