@@ -111,16 +111,12 @@ def build_dim_source(
     clock: dt.datetime,
     base: int | None = None,
     stored_empty: bool = False,
-    check: bool = True,
 ) -> DataFrame:
     """One row per source name; a match keeps its key and takes the new type.
 
-    With ``check`` a source name arriving with two types fails at once; a
-    caller that audits the written table for a unique ``source_name`` (and
-    then calls ``check_source_types`` to name the culprit) can skip it.
+    A source name arriving with two types fails at once.
     """
-    if check:
-        check_source_types(members)
+    check_source_types(members)
     incoming = _of(members, "source", "source_name", "source_type")
     fresh = new_member_keys(None if stored_empty else stored, incoming.select("source_name").distinct(),
                             ["source_name"], "source_key", base)

@@ -32,7 +32,6 @@ from feedstar.operators.dimensions import (
     build_dim_date,
     build_dim_product,
     build_dim_source,
-    check_source_types,
     member_sets,
 )
 from feedstar.operators.facts import build_fact, resolve_keys, resolved_winners
@@ -153,9 +152,7 @@ def load_warehouse(
     empty = previous is None
     builders = {
         "dim_date": lambda: build_dim_date(stored["dim_date"], members, empty),
-        "dim_source": lambda: build_dim_source(
-            stored["dim_source"], members, clock, base("dim_source"), empty, check=False
-        ),
+        "dim_source": lambda: build_dim_source(stored["dim_source"], members, clock, base("dim_source"), empty),
         "dim_author": lambda: build_dim_author(stored["dim_author"], members, clock, base("dim_author"), empty),
         "dim_product": lambda: build_dim_product(stored["dim_product"], members, clock, base("dim_product"), empty),
     }
@@ -178,9 +175,6 @@ def load_warehouse(
     written["feedback_fact"], observed["feedback_fact"] = _write_observed(store, folder, "feedback_fact", fact)
 
     problems = audit(written, observed)
-    if any(p.startswith("dim_source: source_name") for p in problems):
-        # Name the source that arrived with two types.
-        check_source_types(members)
     if problems:
         raise LoadCheckError("load not published: " + "; ".join(problems))
     counts = {name: int(observed[name]["rows"]) for name in WAREHOUSE_TABLES}
