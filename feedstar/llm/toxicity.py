@@ -3,19 +3,21 @@
 Both models predict each of a lower-cased word's first letters from all those
 before it, so a stem counts in all its forms.  They count toxic and ordinary
 training texts apart; below that both back off to the same continuation counts
-of short letter sequences in all texts, labelled or not, so an expression that is rare in either class is
-smoothed alike and hardly tells them apart.  A text is
-judged by its most toxic passage: the largest difference of the two
-log-likelihoods over a passage of fixed length, divided by that length.  Toxic
-words therefore count as much in a long text as in a short one.  A logistic
-curve fitted on labelled texts that the models have not seen turns the
-difference into a probability.
+of short letter sequences in all texts, labelled or not, so an expression that
+is rare in either class is smoothed alike and hardly tells them apart.
+
+A text is judged by the few of its different words whose two log-likelihoods
+differ most: their mean difference.  Toxic words therefore count as much in a
+long text as in a short one, and one odd word is not enough.  The more
+different words a text has, the more of them look toxic by chance, so a
+logistic curve, fitted on labelled texts that the models have not seen, turns
+the mean and the logarithm of the number of words into a probability.
 
 The classes are learned from at most about ``fit_rows`` labelled texts, drawn by
 a hash of their keys, and fit into two arrays of fixed size.  The shared counts
 cover every whole text, and all texts are scored whole.
 
-Defined results: a null or empty text has a difference of 0; keys that are
+Defined results: a null or empty text has a difference of 0, and missing words count as 0; keys that are
 labelled twice count as toxic if one label says so; null labels are ignored;
 if one class has no labelled text, every score is the share of toxic labels.
 """
@@ -23,7 +25,7 @@ if one class has no labelled text, every score is the share of toxic labels.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,8 @@ from feedstar.llm.tables import stored
 
 # Bytes of a word's start, the space before it included, that tell the next one.
 ORDER = 6
-PASSAGE = 20
+# How many of a text's most toxic words are judged.
+STRONGEST = 5
 DISCOUNT = 0.75
 FIT_ROWS = 100_000
 _TABLE_BITS = 22
@@ -77,25 +80,29 @@ class ToxicityModel:
 
     seen: np.ndarray
     context: np.ndarray
-    slope: float = 1.0
-    offset: float = 0.0
-
-    def differences(self, texts: list[str]) -> np.ndarray:
-        """The largest difference over a passage, per byte, of each text."""
-        parts = [_normalized(t) for t in texts]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        # A gap of one passage keeps every passage inside its text.
-        flat = np.frombuffer(b"".join(p.ljust(len(p) + PASSAGE) for p in parts) + b" " * PASSAGE, np.uint8)
+    # Of the mean difference, the logarithm of the number of words, and one.
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
+
+    def evidence(self, texts: list[str]) -> np.ndarray:
+        """For each text the mean difference of its most toxic words and the logarithm of its number of different words."""
+        words = [dict.fromkeys(_normalized(t).split()) for t in texts]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        log_words = np.log(sizes + 10.0)
+        if not sizes.any():
+            return np.column_stack([np.zeros(len(texts)), log_words])
+        flat = np.frombuffer(b"".join(b" " + w for found in words for w in found), np.uint8)
         grams = _grams(flat)
         known = self.seen[_bucket(grams)]
         values = np.where(np.isnan(known), self.context[_bucket(grams >> 8)], known).astype(np.float64)
-        total = np.append(0, np.cumsum(np.where(grams < 0, 0.0, values)))
-        passages = total[PASSAGE:] - total[:-PASSAGE]
-        starts = np.cumsum(sizes + PASSAGE) - sizes - PASSAGE
-        return np.maximum.reduceat(passages, np.column_stack([starts, starts + sizes]).ravel())[::2] / PASSAGE
+        by_word = np.maximum(np.add.reduceat(np.where(grams < 0, 0.0, values), np.flatnonzero(flat == 0x20)), 0)
+        text = np.repeat(np.arange(len(texts)), sizes)
+        order = np.lexsort((-by_word, text))
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        strongest = order[rank < STRONGEST]
+        return np.column_stack([np.bincount(text[strongest], by_word[strongest], len(texts)) / STRONGEST, log_words])
 
-    def scores(self, differences: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * differences + self.offset, -500, 500)))
+    def scores(self, evidence: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(evidence @ self.weights[:-1] + self.weights[-1], -500, 500)))
 
 
 def _count_grams(texts: DataFrame) -> DataFrame:
@@ -167,19 +174,19 @@ def _hashed(rows: DataFrame, key: str, value: str, absent: float) -> np.ndarray:
     return out
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 100) -> tuple[float, float]:
-    """Slope and offset of a one-variable logistic regression by damped Newton steps."""
-    design, weights = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
-    ridge = penalty * len(x) * np.diag([1e-2, 1e-6])
+def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.5, steps: int = 100) -> np.ndarray:
+    """Weights of the columns of ``x`` and the offset of a logistic regression, by damped Newton steps."""
+    middle, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
+    design = np.column_stack([(x - middle) / spread, np.ones(len(x))])
+    weights, ridge = np.zeros(design.shape[1]), penalty * np.eye(design.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (y - p) - ridge @ weights
-        curve = (design.T * (p * (1 - p))) @ design + ridge + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curve, slope)
+        step = np.linalg.solve((design.T * (p * (1 - p))) @ design + ridge, design.T @ (y - p) - ridge @ weights)
         weights = weights + step * min(1.0, 5.0 / np.abs(step).max(initial=1e-12))
         if np.abs(step).max() < 1e-6:
             break
-    return float(weights[0]), float(weights[1])
+    scaled = weights[:-1] / spread
+    return np.append(scaled, weights[-1] - scaled @ middle)
 
 
 def fit_toxicity(
@@ -197,28 +204,29 @@ def fit_toxicity(
     rows = stored(_kneser_ney(stored(_count_grams(learned), "grams")), "kneser-ney")
     contexts = rows.groupBy("context").agg(F.any_value("unseen").alias("unseen"), F.sum("n").alias("n"))
     model = ToxicityModel(_hashed(rows, "gram", "seen", np.nan), _hashed(contexts, "context", "unseen", 0.0))
-    # Two numbers for each of a bounded number of texts.
-    fit = _with_differences(texts.where(F.col("_key").isNotNull() & held), model, "_toxic").toArrow()
-    x, y = fit["difference"].to_numpy(), fit["_toxic"].to_numpy().astype(float)
+    # Three numbers for each of a bounded number of texts.
+    fit = _with_evidence(texts.where(F.col("_key").isNotNull() & held), model, "_toxic").toArrow()
+    x, y = np.column_stack([fit["difference"], fit["log_words"]]), fit["_toxic"].to_numpy().astype(float)
     if 0 < y.sum() < len(y):
-        model.slope, model.offset = _logistic(x, y)
+        model.weights = _logistic(x, y)
     else:
         share = float(y.mean()) if len(y) else 0.0
-        model.slope, model.offset = 0.0, float(np.log(max(share, 1e-9) / max(1 - share, 1e-9)))
+        model.weights[-1] = np.log(max(share, 1e-9) / max(1 - share, 1e-9))
     return model
 
 
-def _with_differences(rows: DataFrame, model: ToxicityModel, *kept: str) -> DataFrame:
-    """The columns ``kept`` with ``difference`` and ``score`` of ``_text``."""
+def _with_evidence(rows: DataFrame, model: ToxicityModel, *kept: str) -> DataFrame:
+    """The columns ``kept`` with ``difference``, ``log_words`` and ``score`` of ``_text``."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
+    added = ("difference", "log_words", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_text", _SLICE_BYTES):
-            found = shared.value.differences(strings(part["_text"]))
-            columns = [*(part[c] for c in kept), pa.array(found), pa.array(shared.value.scores(found))]
-            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "difference", "score"])
+            found = shared.value.evidence(strings(part["_text"]))
+            columns = [*(part[c] for c in kept), *map(pa.array, found.T.copy()), pa.array(shared.value.scores(found))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added])
 
-    fields = [*(rows.schema[c] for c in kept), StructField("difference", DoubleType()), StructField("score", DoubleType())]
+    fields = [*(rows.schema[c] for c in kept), *[StructField(c, DoubleType()) for c in added]]
     return rows.select(*kept, "_text").mapInArrow(run, StructType(fields))
 
 
@@ -227,5 +235,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", sc
     kept = [c for c in docs.columns if c != score]
     names = {c: f"c{i}" for i, c in enumerate(kept)}
     rows = docs.select(*[F.col(c).alias(names[c]) for c in kept], F.col(text).alias("_text"))
-    scored = _with_differences(rows, model, *names.values())
+    scored = _with_evidence(rows, model, *names.values())
     return scored.select(*[F.col(n).alias(c) for c, n in names.items()], F.col("score").alias(score))
