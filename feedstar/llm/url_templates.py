@@ -128,7 +128,8 @@ def judge_urls(
     urls = pages.select(
         F.col(id_column), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), label_key.alias("_key")
     ).withColumn("segments", _segments(F.col("path")))
-    levels = _variable_levels(urls, variable_share, least_pages)
+    # Written first, so that Spark knows their size: few hosts go to all tasks, for many a hot host is split.
+    levels = stored(_variable_levels(urls, variable_share, least_pages), "levels")
     variable = F.coalesce(F.col("_levels"), F.array().cast("array<int>"))
     urls = (
         urls.join(levels, F.col("host") == F.col("_host"), "left")
