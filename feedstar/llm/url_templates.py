@@ -150,7 +150,7 @@ def judge_urls(
             F.count_if(F.col("good")).alias("good"),
         )
     )
-    blocked = blocked_templates(templates, least_purity, prior_weight, z).select(
+    blocked = stored(blocked_templates(templates, least_purity, prior_weight, z), "blocked").select(
         F.col("host").alias("_bad_host"), F.col("template").alias("_bad_template")
     )
     on_template = [F.col("host") == F.col("_bad_host"), F.col("template") == F.col("_bad_template")]
