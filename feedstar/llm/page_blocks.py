@@ -16,7 +16,7 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""",
     re.S,
 )
-_NAMES = re.compile(r"""(?:^|[\s"'/])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAMES = re.compile(r"""(?:^|[\s"'/])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _SPACE = re.compile(r"[ \t\n\r\x0b\x0c]+")
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font html head i img input ins kbd label link mark meta "
@@ -26,13 +26,16 @@ UNSEEN = frozenset("iframe noembed noframes noscript script style template texta
 _VOID = frozenset("area base col embed hr param source track".split())
 # An opening tag ends these open elements when one of them is innermost.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"td", "th", "tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
+# What these are called depends on the page, and not on what they are for.
+_NAMELESS = frozenset("blockquote dd dt figure h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
+_PAGE_NUMBER = re.compile(r"[0-9]{3}")
 # Blocks nested more deeply belong to the block around them.
 DEEPEST = 60
 
 
 @dataclass(eq=False)
 class Block:
-    """A block element, named by its tag and its class, id and role."""
+    """A block element, named by its tag and by what its class, id and role say on every page."""
 
     name: str
     children: list[Block] = field(default_factory=list)
@@ -53,6 +56,20 @@ class Page:
         return of(self.root)
 
 
+def _label(tag: str, attributes: str) -> str:
+    """The block's name without parts that belong to one page, such as the number in ``post-123``."""
+    if tag in ("article", "body", "main"):
+        return tag
+    names: list[str] = []
+    for kind, value in _NAMES.findall(attributes):
+        words = value.strip("\"'").lower().split()
+        if kind.lower() != "id":
+            names += [w for w in words if not _PAGE_NUMBER.search(w)]
+        elif tag not in _NAMELESS:
+            names += [part for w in words for part in re.split("[_-]+", w) if part.isalpha()]
+    return " ".join([tag, *sorted(names)])
+
+
 def parse_page(html: str) -> Page:
     """Parse a page as far as its text and layout need."""
     root = Block("")
@@ -104,8 +121,7 @@ def parse_page(html: str) -> Page:
                 stack.pop()
             if name in _VOID:
                 continue
-            names = " ".join(sorted(n.strip("\"'").lower() for n in _NAMES.findall(attributes)))
-            label, parent = f"{name} {names}".strip(), stack[-1][1]
+            label, parent = _label(name, attributes), stack[-1][1]
             if len(stack) >= DEEPEST:
                 block = parent
             else:

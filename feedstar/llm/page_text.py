@@ -2,8 +2,8 @@
 
 Pages of one host share a layout.  Their block trees are aligned by simple tree
 matching into one template, whose nodes record what stood there on all pages:
-a node with the same text on every page is part of the template, a node whose
-text varies is a slot.  Slots that are menus, notices or the like, by their
+a node that most pages have, always with the same text, is part of the template;
+any other node is a slot, also one that a single page has.  Slots that are menus, notices or the like, by their
 names or because most of their text is links, are left out; the others hold
 the pages' content.  If the layout marks an article, only its slots count.
 
@@ -33,7 +33,7 @@ from feedstar.llm.page_blocks import Block, Page, parse_page
 from feedstar.llm.tables import stored
 from feedstar.llm.url_templates import url_host
 
-# Distinct pages a host needs before equal text means template text.
+# Distinct pages that need to have a text before it can be template text.
 LEAST_PAGES = 8
 MENU_LINK_SHARE = 0.6
 _HOSTS_HELD, _SHAPES_HELD = 5_000, 2_000
@@ -48,26 +48,35 @@ _ARTICLE = frozenset(["article", "main"])
 
 @dataclass(eq=False)
 class Node:
-    """A template node and what stood there: texts are summarised by the least and greatest hash."""
+    """A template node and what stood there: a page's text in it is one hash, of which the least and greatest are kept."""
 
     name: str
     characters: int = 0
     linked: int = 0
     least: int = 1 << 64
     greatest: int = -1
+    # Pages with text here, copies included, and the smallest hashes of the distinct ones.
+    n_pages: int = 0
+    pages: list[int] = field(default_factory=list)
     children: list[Node] = field(default_factory=list)
 
-    def add(self, characters: int, linked: int, least: int, greatest: int) -> None:
+    def add(self, characters: int, linked: int, least: int, greatest: int, n_pages: int, pages: list[int]) -> None:
         self.characters += characters
         self.linked += linked
         self.least, self.greatest = min(self.least, least), max(self.greatest, greatest)
+        self.n_pages += n_pages
+        if pages and (len(self.pages) < LEAST_PAGES or pages[0] < self.pages[-1]):
+            self.pages = sorted({*self.pages, *pages})[:LEAST_PAGES]
+
+    def stats(self) -> list:
+        return [self.characters, self.linked, self.least, self.greatest, self.n_pages, self.pages]
 
     def dump(self) -> list:
-        return [self.name, self.characters, self.linked, self.least, self.greatest, [c.dump() for c in self.children]]
+        return [self.name, *self.stats(), [c.dump() for c in self.children]]
 
     @classmethod
     def load(cls, data: list) -> Node:
-        return cls(*data[:5], [cls.load(c) for c in data[5]])
+        return cls(*data[:-1], [cls.load(c) for c in data[-1]])
 
 
 def _match(tree: Block | Node, template: Node) -> tuple[int, list[tuple]]:
@@ -125,15 +134,11 @@ def align(tree: Block | Node, template: Node, grow: bool) -> dict[int, Node]:
 class HostTemplate:
     """The growing template of one host."""
 
-    def __init__(self, root: Node | None = None, pages: list[int] | None = None):
+    def __init__(self, root: Node | None = None, n_pages: int = 0):
         self.root = root or Node("")
-        # The smallest page hashes tell whether there are enough distinct pages.
-        self.pages = pages or []
+        self.n_pages = n_pages
         self.shapes: dict[tuple, list[Node]] = {}
 
-    def _note_pages(self, hashes: list[int]) -> None:
-        self.pages = sorted({*self.pages, *hashes})[:LEAST_PAGES]
-
     def add_page(self, page: Page) -> None:
         shape = page.shape()
         order = _preorder(page.root)
@@ -143,28 +148,31 @@ class HostTemplate:
             nodes = align(page.root, self.root, grow=True)
             self.shapes[shape] = [nodes[id(b)] for b in order]
         place = {id(b): node for b, node in zip(order, self.shapes[shape])}
-        hashes = [xxh3_64_intdigest(text) for _, text, _ in page.runs]
-        for (block, text, linked), value in zip(page.runs, hashes):
-            place[id(block)].add(len(text), linked, value, value)
-        self._note_pages([xxh3_64_intdigest(repr(hashes))])
+        found: dict[Node, list[tuple[str, int]]] = {}
+        for block, text, linked in page.runs:
+            found.setdefault(place[id(block)], []).append((text, linked))
+        whole = xxh3_64_intdigest("\n".join(text for _, text, _ in page.runs))
+        for node, runs in found.items():
+            value = xxh3_64_intdigest("\n".join(text for text, _ in runs))
+            node.add(sum(len(text) for text, _ in runs), sum(linked for _, linked in runs), value, value, 1, [whole])
+        self.n_pages += 1
 
     def merge(self, other: HostTemplate) -> None:
         nodes = align(other.root, self.root, grow=True)
         for node in _preorder(other.root):
-            nodes[id(node)].add(node.characters, node.linked, node.least, node.greatest)
-        self._note_pages(other.pages)
+            nodes[id(node)].add(*node.stats())
+        self.n_pages += other.n_pages
 
     def dump(self) -> str:
-        return json.dumps([self.root.dump(), self.pages], separators=(",", ":"))
+        return json.dumps([self.root.dump(), self.n_pages], separators=(",", ":"))
 
     @classmethod
     def load(cls, data: str) -> HostTemplate:
-        root, pages = json.loads(data)
-        return cls(Node.load(root), pages)
+        root, n_pages = json.loads(data)
+        return cls(Node.load(root), n_pages)
 
     def wrapper(self) -> str:
         """The template reduced to names and whether each node's text is content."""
-        enough = len(self.pages) >= LEAST_PAGES
         marked = any(_tag(n) in _ARTICLE and _holds_text(n) for n in _preorder(self.root))
 
         def reduce(node: Node, in_article: bool) -> list:
@@ -172,7 +180,8 @@ class HostTemplate:
             if left_out(node.name, in_article):
                 return [node.name, 0, []]
             in_article = in_article or tag in _ARTICLE
-            constant = enough and node.least == node.greatest
+            usual = len(node.pages) >= LEAST_PAGES and 2 * node.n_pages > self.n_pages
+            constant = usual and node.least == node.greatest
             menu = node.linked >= MENU_LINK_SHARE * max(1, node.characters)
             content = not constant and not menu and (in_article or not marked)
             return [node.name, int(content), [reduce(c, in_article) for c in node.children]]

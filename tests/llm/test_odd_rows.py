@@ -99,6 +99,17 @@ def test_constant_text_of_a_host_is_template(spark):
     assert found == {f"Story {i}\nText {i}\nSame end" for i in range(12)}
 
 
+def test_blocks_of_a_single_page_are_content(spark):
+    page = "<body><div class=top>Daily news</div><article id=post-{0}><h1>Story {0}</h1>{1}</article></body>"
+    extra = {3: "<blockquote>Only here</blockquote>", 5: "<pre>a = 1</pre><table><tr><th>Year</table>"}
+    html = [page.format(100 + i, extra.get(i, "")) for i in range(12)]
+    pages = spark.createDataFrame([(i, "http://h/x", h) for i, h in enumerate(html)], "page_id bigint, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    more = {3: "\nOnly here", 5: "\na = 1\nYear"}
+    assert found == {i: f"Story {100 + i}{more.get(i, '')}" for i in range(12)}
+    assert len({page_text.parse_page(h).shape() for h in html}) == 3
+
+
 def test_bad_paths_are_blocked_by_their_labels(spark):
     rows = [(i, f"http://h/{'spam' if i % 4 == 0 else 'news'}/{i}") for i in range(400)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string")
