@@ -20,9 +20,12 @@ _NAMES = re.compile(r"""(?:^|[\s"'/])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s
 _SPACE = re.compile(r"[ \t\n\r\x0b\x0c]+")
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font html head i img input ins kbd label link mark meta "
-    "nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    # Formulas.
+    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt "
+    "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
-UNSEEN = frozenset("iframe noembed noframes noscript script style template textarea title".split())
+UNSEEN = frozenset("annotation annotation-xml iframe noembed noframes noscript script style template textarea title".split())
 _VOID = frozenset("area base col embed hr param source track".split())
 # An opening tag ends these open elements when one of them is innermost.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"td", "th", "tr"}, "td": {"td", "th"}, "th": {"td", "th"}}

@@ -4,8 +4,9 @@ Pages of one host share a layout.  Their block trees are aligned by simple tree
 matching into one template, whose nodes record what stood there on all pages:
 a node that most pages have, always with the same text, is part of the template;
 any other node is a slot, also one that a single page has.  Slots that are menus, notices or the like, by their
-names or because most of their text is links, are left out; the others hold
-the pages' content.  If the layout marks an article, only its slots count.
+names or because on most pages their text is mostly links, are left out; the
+others hold the pages' content.  If a page has content in an article, only that
+counts on this page.
 
 Templates are built in every task for the hosts it meets and then merged with
 the same alignment, so a host may have any number of pages.
@@ -37,7 +38,7 @@ from feedstar.llm.url_templates import url_host
 LEAST_PAGES = 8
 MENU_LINK_SHARE = 0.6
 _HOSTS_HELD, _SHAPES_HELD = 5_000, 2_000
-_LEFT_OUT_TAGS = frozenset("aside button datalist dialog fieldset footer form menu nav object select svg math".split())
+_LEFT_OUT_TAGS = frozenset("aside button datalist dialog fieldset footer form menu nav object select svg".split())
 _LEFT_OUT_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer masthead menu nav navbar navigation newsletter notice notification popup promo related respond search share "
@@ -51,8 +52,8 @@ class Node:
     """A template node and what stood there: a page's text in it is one hash, of which the least and greatest are kept."""
 
     name: str
-    characters: int = 0
-    linked: int = 0
+    # Pages whose text here is mostly links.
+    menus: int = 0
     least: int = 1 << 64
     greatest: int = -1
     # Pages with text here, copies included, and the smallest hashes of the distinct ones.
@@ -60,16 +61,15 @@ class Node:
     pages: list[int] = field(default_factory=list)
     children: list[Node] = field(default_factory=list)
 
-    def add(self, characters: int, linked: int, least: int, greatest: int, n_pages: int, pages: list[int]) -> None:
-        self.characters += characters
-        self.linked += linked
+    def add(self, menus: int, least: int, greatest: int, n_pages: int, pages: list[int]) -> None:
+        self.menus += menus
         self.least, self.greatest = min(self.least, least), max(self.greatest, greatest)
         self.n_pages += n_pages
         if pages and (len(self.pages) < LEAST_PAGES or pages[0] < self.pages[-1]):
             self.pages = sorted({*self.pages, *pages})[:LEAST_PAGES]
 
     def stats(self) -> list:
-        return [self.characters, self.linked, self.least, self.greatest, self.n_pages, self.pages]
+        return [self.menus, self.least, self.greatest, self.n_pages, self.pages]
 
     def dump(self) -> list:
         return [self.name, *self.stats(), [c.dump() for c in self.children]]
@@ -154,7 +154,8 @@ class HostTemplate:
         whole = xxh3_64_intdigest("\n".join(text for _, text, _ in page.runs))
         for node, runs in found.items():
             value = xxh3_64_intdigest("\n".join(text for text, _ in runs))
-            node.add(sum(len(text) for text, _ in runs), sum(linked for _, linked in runs), value, value, 1, [whole])
+            menu = sum(linked for _, linked in runs) >= MENU_LINK_SHARE * sum(len(text) for text, _ in runs)
+            node.add(int(menu), value, value, 1, [whole])
         self.n_pages += 1
 
     def merge(self, other: HostTemplate) -> None:
@@ -172,21 +173,14 @@ class HostTemplate:
         return cls(Node.load(root), n_pages)
 
     def wrapper(self) -> str:
-        """The template reduced to names and whether each node's text is content."""
-        marked = any(_tag(n) in _ARTICLE and _holds_text(n) for n in _preorder(self.root))
-
-        def reduce(node: Node, in_article: bool) -> list:
-            tag = _tag(node)
-            if left_out(node.name, in_article):
-                return [node.name, 0, []]
-            in_article = in_article or tag in _ARTICLE
+        """The template reduced to names and whether each node's text is template text or a menu."""
+
+        def reduce(node: Node) -> list:
             usual = len(node.pages) >= LEAST_PAGES and 2 * node.n_pages > self.n_pages
             constant = usual and node.least == node.greatest
-            menu = node.linked >= MENU_LINK_SHARE * max(1, node.characters)
-            content = not constant and not menu and (in_article or not marked)
-            return [node.name, int(content), [reduce(c, in_article) for c in node.children]]
+            return [node.name, int(constant or 2 * node.menus > node.n_pages), [reduce(c) for c in node.children]]
 
-        return json.dumps(reduce(self.root, False), separators=(",", ":"))
+        return json.dumps(reduce(self.root), separators=(",", ":"))
 
 
 def _tag(node: Block | Node) -> str:
@@ -201,10 +195,6 @@ def left_out(name: str, in_article: bool) -> bool:
     return tag not in _ARTICLE | {"body"} and not _LEFT_OUT_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
 
 
-def _holds_text(node: Node) -> bool:
-    return any(n.characters for n in _preorder(node))
-
-
 def _preorder(root: Block | Node) -> list:
     out, waiting = [], [root]
     while waiting:
@@ -219,21 +209,38 @@ class Wrapper:
 
     def __init__(self, data: str):
         def load(item: list) -> Node:
-            # Here ``characters`` says whether the node is content.
-            return Node(item[0], characters=item[1], children=[load(c) for c in item[2]])
+            # Here ``menus`` says whether the node's text is left out.
+            return Node(item[0], menus=item[1], children=[load(c) for c in item[2]])
 
         self.root = load(json.loads(data))
-        self.shapes: dict[tuple, list[bool]] = {}
+        self.shapes: dict[tuple, list[int]] = {}
+
+    def _places(self, root: Block) -> list[int]:
+        """For each block in order: 0 if it is left out, 1 for content and 2 for content in an article."""
+        nodes = align(root, self.root, grow=False)
+        out: list[int] = []
+
+        def walk(block: Block, seen: bool, in_article: bool) -> None:
+            seen = seen and not left_out(block.name, in_article)
+            in_article = in_article or _tag(block) in _ARTICLE
+            # A block that the template lacks is content.
+            dropped = id(block) in nodes and nodes[id(block)].menus
+            out.append(1 + in_article if seen and not dropped else 0)
+            for child in block.children:
+                walk(child, seen, in_article)
+
+        walk(root, True, False)
+        return out
 
     def extract(self, page: Page) -> str:
-        shape, order = page.shape(), _preorder(page.root)
+        shape = page.shape()
         if shape not in self.shapes:
             if len(self.shapes) >= _SHAPES_HELD:
                 self.shapes.clear()
-            nodes = align(page.root, self.root, grow=False)
-            self.shapes[shape] = [id(b) in nodes and bool(nodes[id(b)].characters) for b in order]
-        content = {id(b) for b, kept in zip(order, self.shapes[shape]) if kept}
-        return "\n".join(text for block, text, _ in page.runs if id(block) in content)
+            self.shapes[shape] = self._places(page.root)
+        place = {id(b): p for b, p in zip(_preorder(page.root), self.shapes[shape])}
+        wanted = max((place[id(block)] for block, _, _ in page.runs), default=0) or 1
+        return "\n".join(text for block, text, _ in page.runs if place[id(block)] == wanted)
 
 
 @lru_cache(maxsize=5_000)

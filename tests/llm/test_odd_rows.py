@@ -110,6 +110,19 @@ def test_blocks_of_a_single_page_are_content(spark):
     assert len({page_text.parse_page(h).shape() for h in html}) == 3
 
 
+def test_each_page_layout_decides_about_articles(spark):
+    news = "<article><h1>Story {0}</h1><p>Area <math><mi>x</mi><msup><mi>y</mi><mn>{0}</mn></msup></math> ends</p></article><p>Aside {0}</p>"
+    plain = "<div class=content><p>Plain {0}</p></div>"
+    remark = plain + "<div class=comments><article><p>Remark {0}</p></article></div>"
+    links = "<div class=content><p><a href=/>" + "Many links " * 500 + "{0}</a></p></div>"
+    html = [f"<body>{(news, plain, remark)[i % 3].format(i)}</body>" for i in range(30)] + [links.format(30)]
+    rows = [(i, url, h) for url in ("http://h/x", None) for i, h in enumerate(html)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    expected = {i: f"Plain {i}" if i % 3 else f"Story {i}\nArea xy{i} ends" for i in range(30)}
+    found = page_text.extract_text(pages).where("page_id < 30").collect()
+    assert len(found) == 60 and all(r.text == expected[r.page_id] for r in found)
+
+
 def test_bad_paths_are_blocked_by_their_labels(spark):
     rows = [(i, f"http://h/{'spam' if i % 4 == 0 else 'news'}/{i}") for i in range(400)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string")
