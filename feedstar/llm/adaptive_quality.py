@@ -2,9 +2,9 @@
 
 Each document gets a few measures of its words and lines.  For every language
 and source, mergeable quantile sketches summarise each measure, and a document
-is rejected when a measure lies far beyond the upper quartile of its own
-group.  No cutoff is fixed: a source of tables may hold more symbols than a
-source of prose.  Fixed minimum rules apply besides.
+is rejected when a measure lies beyond the tail of its own group by more than
+chance explains.  No cutoff is fixed: a source of tables may hold more symbols
+than a source of prose.  Fixed minimum rules apply besides.
 
 Defined results: a null text has no words and fails the minimum rules; null
 languages and sources form groups of their own; a repeated row is judged like
@@ -29,9 +29,13 @@ _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION = bytes(range(0x80, 0xC0))
 _WHITE = b" \t\n\r\x0b\x0c"
 
-# Shares judged for each group and the least distance from the upper quartile
-# that counts as far, so that near-constant groups keep ordinary documents.
-SHARES = {"symbol_share": 0.1, "dup_line_share": 0.3, "repeat_share": 0.3}
+# Shares judged for each group: the part, the whole, and how much one chance event adds to the part.
+# A three-word window that occurs twice covers six words.
+SHARES = {"symbol_share": ("n_symbols", "word_chars", 1), "dup_line_share": ("n_dup_lines", "n_lines", 1), "repeat_share": ("n_repeat_words", "n_words", 6)}
+# The rank where a group's tail begins: ordinary for the group, even if one document in seven is not.
+TAIL = 0.85
+# Chance events, and standard errors, by which a single document may differ from its group's limit.
+NOISE = 3.0
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -73,34 +77,46 @@ def measure_documents(docs: DataFrame, text: str = "text", keep: Iterable[str] =
     return rows.mapInArrow(run, schema)
 
 
-def _shares() -> dict[str, Column]:
-    ratio = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0)).cast("double")
-    return {
-        "symbol_share": ratio("n_symbols", "word_chars"),
-        "dup_line_share": ratio("n_dup_lines", "n_lines"),
-        "repeat_share": ratio("n_repeat_words", "n_words"),
-    }
+def _whole(name: str) -> Column:
+    return F.greatest(F.col(name), F.lit(1)).cast("double")
+
+
+def _judged() -> dict[str, Column]:
+    """The shares, and the mean length of a word."""
+    shares = {name: F.col(part) / _whole(whole) for name, (part, whole, _) in SHARES.items()}
+    return shares | {"word_length": F.col("word_chars") / _whole("n_words")}
 
 
 def group_limits(measured: DataFrame, group: Iterable[str], reach: float) -> DataFrame:
-    """Per group, the upper limit of each share: ``reach`` quartile distances above the upper quartile.
+    """Per group, the limits of each share and of the word length: ``reach`` times as far from the median as the tail begins.
 
     The sketches are merged from partial ones, so a group of any size costs one sketch per task.
     """
     group = list(group)
-    quartile = lambda name, rank: F.kll_sketch_get_quantile_double(F.col(f"_{name}"), F.lit(rank))
-    sketches = measured.groupBy(*group).agg(*[F.kll_sketch_agg_double(c).alias(f"_{name}") for name, c in _shares().items()])
+    quantile = lambda name, rank: F.kll_sketch_get_quantile_double(F.col(f"_{name}"), F.lit(rank))
+    limit = lambda name, rank: quantile(name, 0.5) + reach * (quantile(name, rank) - quantile(name, 0.5))
+    sketches = measured.groupBy(*group).agg(*[F.kll_sketch_agg_double(c).alias(f"_{name}") for name, c in _judged().items()])
     return sketches.select(
         *group,
-        *[
-            (quartile(name, 0.75) + F.greatest(reach * (quartile(name, 0.75) - quartile(name, 0.25)), F.lit(least))).alias(
-                f"max_{name}"
-            )
-            for name, least in SHARES.items()
-        ],
+        *[limit(name, TAIL).alias(f"max_{name}") for name in _judged()],
+        limit("word_length", 1 - TAIL).alias("min_word_length"),
     )
 
 
+def _within_limits() -> Column:
+    """Whether a document is within its group's limits, or beyond them by no more than chance explains."""
+    judged = _judged()
+    length = judged.pop("word_length")
+    # The lengths of a text's words spread by about half their mean.
+    error = NOISE * length / 2 / F.sqrt(_whole("n_words"))
+    within = length.between(F.col("min_word_length") - error, F.col("max_word_length") + error)
+    for name, share in judged.items():
+        _, whole, event = SHARES[name]
+        one = event / _whole(whole)
+        within = within & (share <= F.col(f"max_{name}") + NOISE * (F.sqrt(F.col(f"max_{name}") * one) + one))
+    return within
+
+
 def judge_quality(
     docs: DataFrame,
     base_failed: Column,
@@ -113,16 +129,11 @@ def judge_quality(
     ``base_failed`` is the fixed minimum rule over the measures.
     """
     group = list(group)
-    measured = stored(measure_documents(docs, keep=[key, *group]), "quality")
-    limits = group_limits(measured, group, reach).withColumnsRenamed({g: f"_{g}" for g in group})
+    measured = stored(measure_documents(docs, keep=[key, *group]), "quality").withColumn("base_failed", base_failed)
+    # Documents that fail anyway say nothing about what is ordinary in their group.
+    limits = group_limits(measured.where(~F.col("base_failed")), group, reach).withColumnsRenamed({g: f"_{g}" for g in group})
     same_group = F.lit(True)
     for g in group:
         same_group = same_group & F.col(g).eqNullSafe(F.col(f"_{g}"))
-    within = F.lit(True)
-    for name, share in _shares().items():
-        within = within & (share <= F.col(f"max_{name}"))
-    return (
-        measured.join(limits, same_group)
-        .withColumn("base_failed", base_failed)
-        .select(key, *MEASURES, "base_failed", (~F.col("base_failed") & within).alias("kept"))
-    )
+    kept = ~F.col("base_failed") & _within_limits()
+    return measured.join(limits, same_group, "left").select(key, *MEASURES, "base_failed", kept.alias("kept"))

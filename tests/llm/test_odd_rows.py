@@ -140,6 +140,16 @@ def test_unlike_sources_have_their_own_limits(spark):
     assert [r.doc_id for r in dropped] == [99]
 
 
+def test_small_deviations_from_a_uniform_group_count(spark):
+    prose = [" ".join(f"word{i * j % 97}" for i in range(200)) for j in range(1, 41)]
+    # Made-up outliers: a few symbols, and words of twice the usual length.
+    odd = [prose[0] + " ####" * 15, " ".join(f"lengthyword{i}" for i in range(200)), " ".join(f"w{i % 97}" for i in range(200))]
+    rows = [(i, text, "en", "s") for i, text in enumerate([*prose, prose[0] + " #", *odd])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    dropped = adaptive_quality.judge_quality(docs, F.col("n_words") < 50).where("not kept").collect()
+    assert sorted(r.doc_id for r in dropped) == [41, 42, 43]
+
+
 def test_rare_lines_take_the_other_way_with_the_same_result(spark):
     rng = random.Random(5)
     pool = [word(rng) for _ in range(40)]
