@@ -7,8 +7,9 @@ moved back by the word's offset in the passage, are intersected with those of
 the next rarest, and so on, until only places are left where the whole passage
 stands.  Segments that lack a word of a passage drop it at once.
 
-With a proximity span, passages are also found whose rarest words stand close
-together in any order.
+With a proximity span, passages are also found most of whose words stand close
+together in any order, so a few words may be replaced.  They are searched from
+the words that are rarest in all documents together.
 
 Test items are a stated query set: their words are sent to every task, which
 searches them in blocks of bounded size.
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import repeat
 
 import numpy as np
@@ -35,8 +36,10 @@ from feedstar.llm.batches import slices, utf8
 from feedstar.llm.tables import stored
 
 ITEMS_PER_BLOCK = 20_000
-# How many of a passage's rarest words must stand close together.
-NEAR_WORDS = 4
+# The percentage of a passage's different words that must stand close together.
+NEAR_PERCENT = 80
+# Places that are compared with passages at once.
+_PLACES = 1_000_000
 _UPPER = range(0x41, 0x5B)
 _LETTERS_AND_DIGITS = bytes(
     b + 0x20 if b in _UPPER else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20 for b in range(256)
@@ -57,6 +60,8 @@ class TestItems:
     names: np.ndarray
     ids: np.ndarray
     ends: np.ndarray
+    # How often each word occurs in all documents.
+    counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     @classmethod
     def of(cls, items: Iterable[tuple[str, bytes]]) -> TestItems:
@@ -127,18 +132,31 @@ class Segment:
         held = start >= 0
         return present[owner[held]], start[held]
 
-    def close_words(self, windows: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-        """(window, position) where the window's rarest words stand within ``span`` words of the rarest one."""
-        rarest = np.argsort(self.counts[windows], axis=1, kind="stable")[:, :NEAR_WORDS]
-        terms = np.take_along_axis(windows, rarest, 1)
-        present = np.flatnonzero(self.counts[terms[:, 0]])
-        terms = terms[present]
-        position, owner = self.postings(terms[:, 0])
-        for rank in range(1, terms.shape[1]):
-            at = self.nearest(terms[owner, rank], position - span)
-            held = (at >= 0) & (at <= position + span)
-            owner, position = owner[held], position[held]
-        return present[owner], position
+    def close_words(self, windows: np.ndarray, span: int, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(window, position) where ``NEAR_PERCENT`` of a window's different words stand within ``span`` words of the rarest of them.
+
+        ``counts`` has the occurrences of each word in all documents.
+        """
+        terms = np.take_along_axis(windows, np.lexsort((windows, counts[windows])), 1)
+        repeated = np.zeros(terms.shape, bool)
+        repeated[:, 1:] = terms[:, 1:] == terms[:, :-1]
+        terms = np.take_along_axis(terms, np.argsort(repeated, axis=1, kind="stable"), 1)
+        different = terms.shape[1] - repeated.sum(axis=1)
+        may_miss = different * (100 - NEAR_PERCENT) // 100
+        for first in range(int(may_miss.max(initial=0)) + 1):
+            # The rarer words before ``first`` are the missing ones.
+            chosen = np.flatnonzero((may_miss >= first) & (self.counts[terms[:, first]] > 0))
+            block = np.cumsum(self.counts[terms[chosen, first]]) // _PLACES
+            for part in np.split(chosen, np.flatnonzero(np.diff(block)) + 1):
+                position, owner = self.postings(terms[part, first])
+                owner = part[owner]
+                missed = np.full(len(owner), first)
+                for rank in range(first + 1, terms.shape[1]):
+                    at = self.nearest(terms[owner, rank], position - span)
+                    missed = missed + (((at < 0) | (at > position + span)) & (rank < different[owner]))
+                    held = missed <= may_miss[owner]
+                    owner, position, missed = owner[held], position[held], missed[held]
+                yield owner, position
 
 
 def index_documents(docs: DataFrame, words: dict[bytes, int], key: str, text: str, gap: int) -> DataFrame:
@@ -169,6 +187,24 @@ def index_documents(docs: DataFrame, words: dict[bytes, int], key: str, text: st
     return rows.mapInArrow(run, StructType([keys, *StructType.fromDDL(_INDEX_SCHEMA).fields]))
 
 
+def count_words(index: DataFrame, n_words: int) -> np.ndarray:
+    """The occurrences of each word of the test items in all segments."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_words, np.int64)
+        for batch in batches:
+            for terms, ends in zip(batch["terms"].to_pylist(), batch["ends"].to_pylist()):
+                total[np.frombuffer(terms, np.int32)] += np.diff(np.frombuffer(ends, np.int32), prepend=0)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["term", "n"])
+
+    # One row for each word of the test items at most.
+    table = index.select("terms", "ends").mapInArrow(run, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(n_words, np.int64)
+    counts[table["term"].to_numpy()] = table["n"].to_numpy()
+    return counts
+
+
 def search_index(index: DataFrame, tests: TestItems, window: int, key: str, gap: int, span: int | None) -> DataFrame:
     """Per document: ``key``, ``n_words``, ``n_hit`` and the items found."""
     shared = index.sparkSession.sparkContext.broadcast(tests)
@@ -193,9 +229,9 @@ def search_index(index: DataFrame, tests: TestItems, window: int, key: str, gap:
                     for d, name in set(zip(document(start).tolist(), names[match].tolist())):
                         items[d].add(name)
                     if span is not None:
-                        match, place = segment.close_words(windows, span)
-                        for d, name in set(zip(document(place).tolist(), names[match].tolist())):
-                            near[d].add(name)
+                        for match, place in segment.close_words(windows, span, sought.counts):
+                            for d, name in set(zip(document(place).tolist(), names[match].tolist())):
+                                near[d].add(name)
                 hit = np.append(0, np.cumsum(np.cumsum(covered) > 0))
                 n_hit = hit[first + sizes] - hit[first]
                 yield pa.RecordBatch.from_arrays(
@@ -225,11 +261,13 @@ def find_passages(
 ) -> DataFrame:
     """One row per document: ``key``, ``n_words``, ``n_hit`` (words inside
     passages of ``window`` words of any test item), the ``items`` found and, with
-    ``near_span``, ``near_items``, whose rarest words of some window stand
-    within that many words of each other.
+    ``near_span``, ``near_items``, of which most words of some window stand
+    within that many words of the rarest of them.
     """
     gap = 1 + (near_span or 0)
     queries = benchmark.select(F.col(item).cast("string"), F.col(item_text).cast("binary")).where(F.col(item_text).isNotNull())
     tests = TestItems.of((r[0] or "", bytes(r[1])) for r in queries.toLocalIterator())
     index = stored(index_documents(docs, tests.words, key, text, gap), "passages")
+    if near_span is not None:
+        tests.counts = count_words(index, len(tests.words))
     return search_index(index, tests, window, key, gap, near_span)

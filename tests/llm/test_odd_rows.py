@@ -191,6 +191,16 @@ def test_near_words_are_found_in_any_order(spark):
     assert [(r["items"], r.near_items, r.n_hit) for r in found] == [([], ["0"], 0), (["0"], [], 4), ([], [], 0)]
 
 
+def test_near_passages_do_not_depend_on_the_documents_beside_them(spark):
+    passage = "one two three four five six seven eight nine ten"
+    # Made-up copies with one, two and three words replaced, and texts that hold the replaced words.
+    copies = [passage.replace("four", "x"), passage.replace("four", "x").replace("nine", "y"), passage.replace("one two three", "x y z")]
+    docs = docs_of(spark, [*enumerate(copies), *[(i, "four nine " * (i % 5)) for i in range(3, 40)]])
+    for parts in (1, 8, 40):
+        found = passage_index.find_passages(docs.repartition(parts), benchmark(spark, passage), near_span=20).where("size(near_items) > 0")
+        assert sorted((r.doc_id, r.n_hit) for r in found.collect()) == [(0, 0), (1, 0)]
+
+
 def test_crowded_cells_are_linked_without_all_pairs(spark):
     # A chain in which each value differs by one or two bits from the next, and a star around zero.
     chain = [(7 << 60) | ((1 << i) - 1) for i in range(0, 40, 2)]
