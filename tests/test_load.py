@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedstar.operators.dimensions import ConflictingSourceTypeError
 from feedstar.operators.reports import fact_view
 from feedstar.plans.load import load_warehouse
+from feedstar.sources.staging_store import StagingStore
 from feedstar.sources.warehouse_store import WarehouseStore
 from tests.fixtures import RUN1, RUN1_ROWS, RUN2, RUN2_ROWS, staging
 
@@ -134,3 +135,18 @@ def test_incremental_late_batch_never_wins(spark, scratch):
     got = sorted(tuple(r) for r in fact_view(store.tables()).select(*cols).collect())
     want = sorted(tuple(r) for r in fact_view(full.tables()).select(*cols).collect())
     assert got == want
+
+
+def test_unfinished_writes_are_never_read(spark, scratch):
+    rows = staging(spark, RUN1_ROWS)
+    staged = StagingStore(spark, f"{scratch}/staging")
+    staged.append(rows, "history")
+    store = WarehouseStore(spark, f"{scratch}/warehouse")
+    # Made-up crashes: a staging write and a load that stop before their manifests.
+    rows.write.parquet(f"{scratch}/staging/writes/unfinished")
+    first = load_warehouse(spark, staged.read(), store, clock=RUN1)
+    store.write(store.begin()[1], "dim_date", store.table("dim_date").limit(1))
+    assert staged.read().count() == rows.count()
+    assert store.latest().number == 1 and store.table("dim_date").count() == first.counts["dim_date"] > 1
+    load_warehouse(spark, staging(spark, RUN1_ROWS + RUN2_ROWS), store, clock=RUN2)
+    assert sorted(r.version for r in store.manifests().collect()) == [1, 2]
