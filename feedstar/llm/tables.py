@@ -18,3 +18,11 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     path = new_work_dir(spark, kind)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
