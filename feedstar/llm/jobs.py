@@ -22,6 +22,7 @@ from feedstar.llm.simhash import near_duplicate_groups
 from feedstar.llm.token_counts import count_tokens
 from feedstar.llm.toxicity import fit_toxicity, score_toxicity
 from feedstar.llm.url_templates import judge_urls
+from feedstar.llm.whitening import whiten
 from feedstar.sources.tables import read_table
 
 URL_RULES = [
@@ -142,3 +143,11 @@ def byte_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"),
     )
+
+
+def white_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding along the 16 principal components, scaled to unit variance.
+
+    ``deviation`` is null where it exceeds a bigint.
+    """
+    return whiten(read_table(spark, tables_dir, "embeddings"), components=16).withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
