@@ -39,7 +39,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 # A run of white space with the characters up to the next one.
 CHUNKS = regex.compile(r"\s*\S+|\s+")
 # Chunks remembered by one Python worker; beyond that it starts anew.
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 200_000
+# Chunks given to the library at once; its results take about a kilobyte for each.
+LEARNED_CHUNKS = 10_000
 
 
 def byte_characters() -> list[str]:
@@ -78,7 +80,7 @@ class ByteCodec:
         spell = lambda token: "".join(map(characters.__getitem__, token))
         merges = [last_merge(token, ranks) for token in sorted(ranks, key=ranks.get)]
         vocabulary = {spell(token): rank for token, rank in ranks.items()}
-        self.model = Tokenizer(models.BPE(vocab=vocabulary, merges=[(spell(a), spell(b)) for a, b in filter(None, merges)]))
+        self.model = Tokenizer(models.BPE(vocab=vocabulary, merges=[(spell(a), spell(b)) for a, b in filter(None, merges)], cache_capacity=0))
         self.model.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.Split(Regex(pattern), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
@@ -98,7 +100,9 @@ class ByteCodec:
         split = [CHUNKS.findall(t) for t in texts]
         if len(self.known) > REMEMBERED_CHUNKS:
             self.known.clear()
-        self.learn([c for c in set().union(*split) if c not in self.known])
+        new = [c for c in set().union(*split) if c not in self.known]
+        for start in range(0, len(new), LEARNED_CHUNKS):
+            self.learn(new[start : start + LEARNED_CHUNKS])
         known = self.known.__getitem__
         return [np.frombuffer(b"".join(map(known, chunks)), np.int32) for chunks in split]
 
@@ -122,16 +126,18 @@ def _lists(found: Sequence[np.ndarray]) -> pa.ListArray:
 
 
 def encode_bytes(
-    docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN, text: str = "text", ids: str = "ids", starts: str | None = None
+    docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN, text: str = "text", ids: str = "ids", data: str | None = None, starts: str | None = None
 ) -> DataFrame:
     """The documents with the token ids of every whole text in column ``ids``.
 
-    With ``starts``, that column takes the position of the character in which
-    each token begins; tokens that share a character share its position.
+    With ``data``, that column takes the bytes that the ids decode to.  With
+    ``starts``, that column takes the position of the character in which each
+    token begins; tokens that share a character share its position.
     ``vocabulary`` is the path of the rank file on every worker.  Columns of the
     documents with those names are replaced.
     """
-    added = [ids, *([starts] if starts else [])]
+    numbers = ArrayType(IntegerType())
+    added = {ids: numbers} | ({data: BinaryType()} if data else {}) | ({starts: numbers} if starts else {})
     kept = [c for c in docs.columns if c not in added]
     content = spare_name(docs, "content")
 
@@ -139,13 +145,16 @@ def encode_bytes(
         codec = byte_codec(vocabulary, pattern)
         for part in slices(batches, content):
             texts = strings(part[content])
-            columns = [*(part[c] for c in kept), _lists(codec.encode(texts))]
+            found = codec.encode(texts)
+            columns = [*(part[c] for c in kept), _lists(found)]
+            if data:
+                columns.append(pa.array([codec.decode(i.tolist()) for i in found], pa.binary()))
             if starts:
                 columns.append(_lists(codec.starts(texts)))
             yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added])
 
     rows = docs.select(*kept, F.col(text).alias(content))
-    return rows.mapInArrow(run, StructType([*(rows.schema[c] for c in kept), *(StructField(c, ArrayType(IntegerType())) for c in added)]))
+    return rows.mapInArrow(run, StructType([*(rows.schema[c] for c in kept), *(StructField(c, kind) for c, kind in added.items())]))
 
 
 def decode_bytes(

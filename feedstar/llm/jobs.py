@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedstar.llm.adaptive_quality import judge_quality
-from feedstar.llm.byte_pairs import decode_bytes, encode_bytes
+from feedstar.llm.byte_pairs import encode_bytes
 from feedstar.llm.line_dedup import drop_shared_lines
 from feedstar.llm.page_text import extract_text
 from feedstar.llm.passage_index import find_passages
@@ -135,13 +135,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's byte-level token ids and of the bytes they decode to."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    coded = decode_bytes(encode_bytes(read_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks).drop("text"), ranks)
-    return coded.select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    # The decoded bytes take the place of the text.
+    return encode_bytes(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), data="text").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("data", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 
