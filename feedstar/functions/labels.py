@@ -7,8 +7,10 @@ The Spanish fallback labels are data, kept as defaults and overridable.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Label for a blank author name.
 UNKNOWN_AUTHOR = "Autor desconocido"
@@ -52,3 +54,14 @@ def resolve_product(
         F.concat(F.lit(post_prefix), post),
         F.lit(unspecified),
     )
+
+
+@F.pandas_udf(StringType())
+def composed(names: pd.Series) -> pd.Series:
+    """Names with every letter and its accents as one character where there is one (NFC)."""
+    return names.str.normalize("NFC")
+
+
+def fold_name(name: Column) -> Column:
+    """A name without differences in case, white space and Unicode form; accents still count."""
+    return composed(F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " "))))

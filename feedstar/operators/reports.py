@@ -6,13 +6,14 @@ sorts or collects the whole fact except the bounded top-k of ``star_sample``.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstar.functions.dates import utc_day
-from feedstar.functions.labels import UNKNOWN_AUTHOR, UNSPECIFIED_PRODUCT
+from feedstar.functions.labels import UNKNOWN_AUTHOR, UNSPECIFIED_PRODUCT, fold_name
 from feedstar.operators.dedup import ITEM_KEY, text_digest
 from feedstar.operators.joins import hot_keys, salted_lookup
 from feedstar.operators.keys import BLOCK_ROWS, dense_index
@@ -324,3 +325,43 @@ def unreferenced_members(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def author_name_variants(names: DataFrame) -> DataFrame:
+    """Authors whose names differ only in case, spacing or Unicode form.
+
+    ``names`` has one ``author_name`` per record.  Only distinct names are folded.
+    """
+    counted = names.groupBy("author_name").agg(F.count(F.lit(1)).alias("records"))
+    folded = counted.withColumn("folded_name", fold_name(F.col("author_name")))
+    variants = F.count(F.lit(1)).over(Window.partitionBy("folded_name"))
+    return folded.withColumn("variants", variants).where("variants > 1").select("author_name", "folded_name", "variants", "records")
+
+
+def source_freshness(staging: DataFrame, runs: DataFrame, present: dt.datetime | None = None) -> DataFrame:
+    """Per feed: the age of its newest extraction against the median gap between its runs.
+
+    ``present`` defaults to the latest time in either table.  Numbers that
+    cannot be computed are null, and so is ``overdue`` then.
+    """
+    newest = staging.groupBy("source_name").agg(F.max("extracted_at").alias("last_extraction"))
+    # One row per feed and start: the run log is small next to what the runs stage.
+    starts = runs.select("source_name", "started_at").distinct()
+    before = F.lag("started_at").over(Window.partitionBy("source_name").orderBy("started_at"))
+    gaps = starts.withColumn("gap", F.unix_micros("started_at") - F.unix_micros(before))
+    usual = gaps.groupBy("source_name").agg(F.median("gap").alias("usual"), F.max("started_at").alias("last_start"))
+    feeds = newest.join(usual, "source_name", "full_outer")
+    if present is None:
+        now = feeds.agg(F.greatest(F.max("last_extraction"), F.max("last_start")).alias("now"))
+        feeds = feeds.crossJoin(F.broadcast(now))
+    else:
+        feeds = feeds.withColumn("now", F.lit(present))
+    age = (F.unix_micros("now") - F.unix_micros("last_extraction")) / 1_000_000
+    interval = F.col("usual") / 1_000_000
+    return feeds.select(
+        "source_name",
+        "last_extraction",
+        age.alias("age_seconds"),
+        interval.alias("usual_interval_seconds"),
+        (age > interval).alias("overdue"),
+    )
