@@ -124,12 +124,14 @@ def load_warehouse(
     clock: dt.datetime | None = None,
     only_newer: bool = False,
     note: str | None = None,
+    loaded: dict | None = None,
 ) -> LoadResult:
     """Load staging into a new warehouse version and publish it.
 
     ``clock`` stamps ``created_at``/``updated_at``/``loaded_at`` (default:
     now).  With ``only_newer`` the fact keeps a stored version that is newer
-    than the incoming one (for loads of a few batches at a time).
+    than the incoming one (for loads of a few batches at a time).  ``loaded``
+    is kept with the version and says which batches it holds.
     """
     started = time.monotonic()
     work_root(spark)
@@ -183,5 +185,5 @@ def load_warehouse(
         for name in WAREHOUSE_TABLES
     }
     max_keys[FACT_KEY_OFFSET] = int(key_offset)
-    version = store.publish(number, folder, counts, note, max_keys)
+    version = store.publish(number, folder, counts, note, max_keys, loaded)
     return LoadResult(version, counts, int((time.monotonic() - started) * 1000))

@@ -46,6 +46,7 @@ class Version:
     counts: dict[str, int]
     note: str | None = None
     max_keys: dict[str, int] | None = None
+    loaded: dict | None = None  # which staging batches it holds, see ``plans.incremental``
 
 
 class WarehouseTables(dict):
@@ -89,7 +90,7 @@ class WarehouseStore:
         top = max(p.rsplit("/", 1)[-1].split("-", 1)[0] for p in paths)
         records = [json.loads(read_text(self.spark, p)) for p in paths if p.rsplit("/", 1)[-1].startswith(top + "-")]
         r = max(records, key=lambda m: m["published_at"])
-        return Version(int(r["version"]), r["folder"], r["counts"], r.get("note"), r.get("max_keys") or {})
+        return Version(int(r["version"]), r["folder"], r["counts"], r.get("note"), r.get("max_keys") or {}, r.get("loaded"))
 
     def table(self, name: str, version: Version | None = None, latest: bool = True) -> DataFrame:
         """A table of ``version`` (default: the latest); empty before any load.
@@ -132,6 +133,7 @@ class WarehouseStore:
         counts: dict[str, int],
         note: str | None = None,
         max_keys: dict[str, int] | None = None,
+        loaded: dict | None = None,
     ) -> Version:
         """Make a fully written, audited version current (one atomic file)."""
         name = folder.rsplit("/", 1)[-1]
@@ -142,6 +144,7 @@ class WarehouseStore:
             "counts": counts,
             "max_keys": max_keys or {},
             "note": note,
+            "loaded": loaded,
         }
         write_text_atomic(self.spark, f"{self.root}/manifests/{name}.json", json.dumps(record, sort_keys=True))
-        return Version(number, folder, counts, note, max_keys)
+        return Version(number, folder, counts, note, max_keys, loaded)
