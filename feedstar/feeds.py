@@ -83,3 +83,23 @@ def legacy_archive_feed(tables_dir: str, name: str = "LegacyFactArchive", source
         )
 
     return Feed(name=name, records=records, unit="origin_feed", order=["feedback_key"])
+
+
+def desk_notes_feed(tables_dir: str, name: str = "DeskNotes", source_type: str = "Desk") -> Feed:
+    """Feedback that staff note down at the desk, as one batch in the order of the notes."""
+
+    def records(spark: SparkSession) -> DataFrame:
+        return read_table(spark, tables_dir, "desk_notes").select(
+            F.lit(source_type).alias("source_type"),
+            F.lit(name).alias("source_name"),
+            F.col("note_id").cast("string").alias("external_id"),
+            "author_name",
+            F.col("note").alias("content"),
+            "score",
+            F.col("noted_at").alias("source_created_at"),
+            F.create_map(F.lit("area"), F.col("area")).alias("metadata"),
+            F.lit("desk_notes").alias("table"),
+            "note_id",
+        )
+
+    return Feed(name=name, records=records, unit="table", order=["note_id"])
