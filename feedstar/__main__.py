@@ -7,8 +7,9 @@ Commands:
   succeeded.  Exit status 0 when the warehouse was loaded, 1 when a unit failed
   (its error is printed and the published warehouse is left as it was).  Feeds:
   ``--survey-csv PATH`` (repeatable, ``--delimiter``), ``--reviews-url`` with
-  ``--reviews-query``, ``--comments-url`` with ``--comments-endpoint``
-  (repeatable), or ``--tables DIR`` for raw tables of all three.
+  ``--reviews-query`` (``--reviews-ranges`` tasks read it), ``--comments-url``
+  with ``--comments-endpoint`` (repeatable, ``--comments-timeout``,
+  ``--comments-cap``), or ``--tables DIR`` for raw tables of all three.
 * ``load --staging DIR --warehouse DIR`` -- load the staging store into the
   warehouse and print the table counts.
 * ``validate --warehouse DIR`` -- print the post-load audit; exit 1 if a
@@ -24,6 +25,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from feedstar.operators.comments import DEFAULT_CAP
+from feedstar.sources.comments_api import TIMEOUT_SECONDS
+
 
 def _session() -> SparkSession:
     spark = SparkSession.builder.appName("feedstar").getOrCreate()
@@ -41,8 +45,11 @@ def main(argv: list[str] | None = None) -> int:
     etl.add_argument("--reviews-url", help="JDBC URL of the review database")
     etl.add_argument("--reviews-query", help="query whose first six columns are the review columns")
     etl.add_argument("--reviews-properties", help="JSON file of JDBC properties such as user, password and driver")
+    etl.add_argument("--reviews-ranges", type=int, default=1, help="key ranges in which the reviews are read at once")
     etl.add_argument("--comments-url", help="base URL of the comments API")
     etl.add_argument("--comments-endpoint", action="append", default=[], help="endpoint below the base URL")
+    etl.add_argument("--comments-timeout", type=float, default=TIMEOUT_SECONDS, help="seconds to wait for an answer")
+    etl.add_argument("--comments-cap", type=int, default=DEFAULT_CAP, help="comments kept of each answer")
     etl.add_argument("--staging", required=True)
     etl.add_argument("--warehouse", required=True)
     load = sub.add_parser("load")
@@ -76,9 +83,9 @@ def main(argv: list[str] | None = None) -> int:
             if args.reviews_properties:
                 with open(args.reviews_properties, encoding="utf-8") as file:
                     properties = json.load(file)
-            feeds.append(ingest.review_query_feed(args.reviews_url, args.reviews_query, properties))
+            feeds.append(ingest.review_query_feed(args.reviews_url, args.reviews_query, properties, ranges=args.reviews_ranges))
         if args.comments_url:
-            feeds.append(ingest.comment_api_feed(args.comments_url, args.comments_endpoint))
+            feeds.append(ingest.comment_api_feed(args.comments_url, args.comments_endpoint, args.comments_cap, args.comments_timeout))
         staging = StagingStore(spark, args.staging)
         started = dt.datetime.now(dt.timezone.utc)
         summary, _ = ingest.run_etl(spark, feeds, staging, WarehouseStore(spark, args.warehouse), started)

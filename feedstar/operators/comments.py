@@ -22,16 +22,21 @@ from feedstar.schemas import COMMENT_FEED, COMMENT_TYPE, SCORE
 # Comments kept per response by default (the API row cap).
 DEFAULT_CAP = 25
 
-# A body is decoded as the only element of an array, which tells the literal
-# ``null`` from an unreadable body and refuses anything after the value.
-_BODIES = "array<array<map<string,string>>>"
+# A body is decoded as the only element of an array and as the only field of an
+# object.  That tells the literal ``null`` from an unreadable body, and nothing
+# after the value fits both: what closes the array early does not close the object.
+_ELEMENT, _FIELD = "array<array<map<string,string>>>", "map<string,array<map<string,string>>>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
-    """Per response: decoded ``items`` (NULL when unusable), ``succeeded`` and ``error``."""
-    bodies = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _BODIES, _STRICT)
-    one_value = F.coalesce(F.size(bodies) == 1, F.lit(False))
+    """Per response: decoded ``items`` (NULL when unusable), ``succeeded`` and ``error``.
+
+    Responses may bring a ``request_error``, the message of a request that gave no usable answer.
+    """
+    bodies = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _ELEMENT, _STRICT)
+    field = F.from_json(F.concat(F.lit('{"v":'), F.col("body"), F.lit("}")), _FIELD, _STRICT)
+    one_value = F.coalesce((F.size(bodies) == 1) & (F.size(field) == 1), F.lit(False))
     items = F.get(bodies, 0)
     is_null_literal = one_value & items.isNull()
     is_array = one_value & items.isNotNull()
@@ -53,6 +58,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .when(~is_null_literal & ~is_array, F.lit("body is not a JSON array"))
         .when(~is_null_literal & ~all_ok, F.lit("an element lacks id, name or body"))
     )
+    if "request_error" in responses.columns:
+        error = F.coalesce("request_error", error)
     return responses.select(
         "response_id",
         "endpoint",

@@ -15,6 +15,7 @@ responses).
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -30,7 +31,7 @@ from feedstar.plans.feed_reports import TYPED_SURVEY_LINES_SQL
 from feedstar.plans.load import LoadResult, load_warehouse
 from feedstar.schemas import COMMENT_FEED, REVIEW_COLUMNS, REVIEW_FEED, STAGING, SURVEY_FEED
 from feedstar.session import new_work_dir, work_root
-from feedstar.sources.comments_api import CommentsApiSource
+from feedstar.sources.comments_api import TIMEOUT_SECONDS, CommentsApiSource
 from feedstar.sources.reviews_jdbc import read_reviews_jdbc
 from feedstar.sources.staging_store import StagingStore
 from feedstar.sources.survey_csv import read_survey_csv
@@ -198,13 +199,15 @@ def review_query_feed(url: str, query: str, properties: Mapping[str, str] | None
     return RunFeed(REVIEW_FEED, ingest)
 
 
-def comment_api_feed(base_url: str, endpoints: Sequence[str], cap: int = comments.DEFAULT_CAP) -> RunFeed:
-    """One request to each endpoint of the comments API."""
+def comment_api_feed(
+    base_url: str, endpoints: Sequence[str], cap: int = comments.DEFAULT_CAP, timeout: float = TIMEOUT_SECONDS
+) -> RunFeed:
+    """One request to each endpoint of the comments API; ``timeout`` is in seconds."""
 
     def ingest(spark: SparkSession, clock: dt.datetime, run: str) -> FeedResult:
         work_root(spark)
         spark.dataSource.register(CommentsApiSource)
-        api = spark.read.format("comments_api").option("base_url", base_url).option("endpoints", ",".join(endpoints))
+        api = spark.read.format("comments_api").options(base_url=base_url, endpoints=json.dumps(list(endpoints)), timeout_seconds=timeout)
         return comment_feed(api.load(), clock, run, 1, cap)
 
     return RunFeed(COMMENT_FEED, ingest)

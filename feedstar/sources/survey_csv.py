@@ -25,14 +25,22 @@ from pyspark.sql import types as T
 from feedstar.schemas import SURVEY_COLUMNS
 
 
-def header_width(spark: SparkSession, paths: Sequence[str], delimiter: str) -> int:
-    """The most columns that any file's first line can hold."""
-    lines = spark.read.text(list(paths)).select(
+def header_width(spark: SparkSession, paths: Sequence[str], delimiter: str, line_sep: str | None = None) -> int:
+    """The most columns that any file's header can hold.
+
+    The header is a file's first record, which may follow blank lines and span
+    several.  A record with other than one cell comes back whole in the column
+    for unfitting records; delimiters inside quotes only widen the result.
+    """
+    options = csv_options(delimiter, line_sep) | {"columnNameOfCorruptRecord": "_record", "columnPruning": "false"}
+    records = spark.read.schema("_cell string, _record string").options(**options).csv(list(paths))
+    cells = F.size(F.split("_record", F.concat(F.lit("\\Q"), F.lit(delimiter), F.lit("\\E"))))
+    numbered = records.select(
         F.col("_metadata.file_path").alias("path"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"),
-        (F.size(F.split("value", F.concat(F.lit("\\Q"), F.lit(delimiter), F.lit("\\E"))))).alias("cells"),
+        F.monotonically_increasing_id().alias("place"),
+        F.greatest(F.col("_cell").isNotNull().cast("int"), F.when(F.col("_record").isNotNull(), cells)).alias("cells"),
     )
-    firsts = lines.groupBy("path").agg(F.min_by("cells", "place").alias("cells"))
+    firsts = numbered.groupBy("path").agg(F.min_by("cells", "place").alias("cells"))
     return firsts.agg(F.max("cells")).first()[0] or 1
 
 
@@ -102,7 +110,7 @@ def read_cells(spark: SparkSession, paths: str | Sequence[str], delimiter: str =
     The result is checkpointed so that the order is read only once.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.schema(raw_cells_schema(header_width(spark, paths, delimiter))).options(**csv_options(delimiter, line_sep)).csv(paths)
+    df = spark.read.schema(raw_cells_schema(header_width(spark, paths, delimiter, line_sep))).options(**csv_options(delimiter, line_sep)).csv(paths)
     return df.select("*", F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("_row"))
 
 

@@ -41,7 +41,7 @@ def test_comments_api_over_file_urls(spark, scratch):
     raw = (
         spark.read.format("comments_api")
         .option("base_url", "file://" + scratch + "/")
-        .option("endpoints", "good.json,missing.json")
+        .option("endpoints", '["good.json", "missing.json"]')
         .load()
     )
     decoded = comments.decode_responses(raw)
