@@ -1,31 +1,38 @@
 """Toxicity scores from two Kneser-Ney language models, one per class.
 
-Both models predict each of a lower-cased word's first letters from all those
-before it, so a stem counts in all its forms.  They count toxic and ordinary
-training texts apart; below that both back off to the same continuation counts
-of short letter sequences in all texts, labelled or not, so an expression that
-is rare in either class is smoothed alike and hardly tells them apart.
-
-A text is judged by the few of its different words whose two log-likelihoods
-differ most: their mean difference.  Toxic words therefore count as much in a
-long text as in a short one, and one odd word is not enough.  The more
-different words a text has, the more of them look toxic by chance, so a
-logistic curve, fitted on labelled texts that the models have not seen, turns
-the mean and the logarithm of the number of words into a probability.
+Both models spell whole words letter by letter, each letter predicted from all
+those before it in its word.  They count toxic and ordinary training texts
+apart, each word once per text.  Up to ``DISCOUNT`` texts are taken off every
+count and given to what all texts share: how many different words, labelled or
+not, go on alike after two letters.  An expression that is rare in both classes
+is therefore smoothed alike and tells nothing.
+
+Long texts hold more ordinary words than toxic ones, so the two log-likelihoods
+are compared in passages: all runs of ``PASSAGE_WORDS`` words, which together
+cover the text.  The greatest difference per word counts.  The more words a text
+has, the greater it gets by chance, so a logistic curve turns it and the
+logarithm of the number of words into a probability.  The curve is fitted on the
+labelled texts in folds, each judged by models that have not seen it.
 
 The classes are learned from at most about ``fit_rows`` labelled texts, drawn by
-a hash of their keys, and fit into two arrays of fixed size.  The shared counts
-cover every whole text, and all texts are scored whole.
-
-Defined results: a null or empty text has a difference of 0, and missing words count as 0; keys that are
-labelled twice count as toxic if one label says so; null labels are ignored;
-if one class has no labelled text, every score is the share of toxic labels.
+a hash of their keys, which bounds the models.  Beginnings of words that at most
+``DISCOUNT`` texts of either class have are not kept: nothing is left of their
+counts.  The shared counts cover every whole text, and all texts are scored
+whole.
+
+Defined results: a null or empty text has a difference of 0; in scripts without
+spaces every character is a word; keys that are labelled twice count as toxic if
+one label says so; null labels are ignored; if one class has no labelled text,
+every score is the share of toxic labels.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,142 +43,162 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from feedstar.llm.batches import slices, strings
 from feedstar.llm.tables import stored
 
-# Bytes of a word's start, the space before it included, that tell the next one.
-ORDER = 6
-# How many of a text's most toxic words are judged.
-STRONGEST = 5
-DISCOUNT = 0.75
+PASSAGE_WORDS = 3
+# Texts taken off each count.
+DISCOUNT = 3
+FOLDS = 4
 FIT_ROWS = 100_000
-_TABLE_BITS = 22
-# Each byte of text takes many times its size while it is scored.
-_SLICE_BYTES = 500_000
-_GOLDEN = 0x9E3779B97F4A7C15
+# Different words that one task holds at once.
+_HELD_WORDS = 300_000
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
+# Thai to Tibetan, Burmese, Khmer, and Chinese, Japanese and related characters.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
-def _normalized(text: str) -> bytes:
-    """The text's words in lower case, with one space before, between and after them."""
-    return b" %b " % b" ".join(text.lower().encode().translate(_WORD_BYTES).split())
+def words_of(text: str) -> list[bytes]:
+    """The text's words in lower case, as UTF-8."""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    return text.lower().encode().translate(_WORD_BYTES).split()
 
 
-def _grams(flat: np.ndarray) -> np.ndarray:
-    """For each byte, its word from the space before it up to the byte, as one number.
+@dataclass
+class ToxicityModel:
+    """What the beginnings of words tell, in log-likelihood differences, and how differences become scores.
 
-    -1 for spaces and beyond the first ``ORDER`` bytes.
+    A whole word ends with a space in ``known``.  The value of a beginning is that of all words that go on in no known way.
     """
-    at = np.arange(len(flat))
-    depth = at - np.maximum.accumulate(np.where(flat == 0x20, at, 0))
-    out = np.zeros(len(flat), np.int64)
-    for back in range(min(ORDER, len(flat)) - 1, -1, -1):
-        earlier = np.zeros(len(flat), np.int64)
-        earlier[back:] = flat[: len(flat) - back]
-        out = (out << 8) | np.where(depth >= back, earlier, 0)
-    out[(depth == 0) | (depth >= ORDER)] = -1
-    return out
-
 
-def _bucket(grams: np.ndarray) -> np.ndarray:
-    return ((grams.astype(np.uint64) * np.uint64(_GOLDEN)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+    known: dict[bytes, float]
+    # Of the greatest mean difference, the logarithm of the number of words, and one.
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
+    @cached_property
+    def _met(self) -> dict[bytes, float]:
+        """Words met in one Python worker."""
+        return {}
 
-@dataclass
-class ToxicityModel:
-    """Log-likelihood differences by byte sequence, and by context for sequences never seen."""
-
-    seen: np.ndarray
-    context: np.ndarray
-    # Of the mean difference, the logarithm of the number of words, and one.
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
+    def word_value(self, word: bytes) -> float:
+        """The word's log-likelihood as a toxic one less that as an ordinary one."""
+        spelled = word + b" "
+        return next((self.known[spelled[:k]] for k in range(len(spelled), 0, -1) if spelled[:k] in self.known), 0.0)
 
     def evidence(self, texts: list[str]) -> np.ndarray:
-        """For each text the mean difference of its most toxic words and the logarithm of its number of different words."""
-        words = [dict.fromkeys(_normalized(t).split()) for t in texts]
+        """For each text the greatest mean difference of its passages and the logarithm of its number of words."""
+        words = [words_of(t) for t in texts]
+        met = self._met
+        if len(met) > _HELD_WORDS:
+            met.clear()
+        met.update((w, self.word_value(w)) for found in words for w in found if w not in met)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        log_words = np.log(sizes + 10.0)
-        if not sizes.any():
-            return np.column_stack([np.zeros(len(texts)), log_words])
-        flat = np.frombuffer(b"".join(b" " + w for found in words for w in found), np.uint8)
-        grams = _grams(flat)
-        known = self.seen[_bucket(grams)]
-        values = np.where(np.isnan(known), self.context[_bucket(grams >> 8)], known).astype(np.float64)
-        by_word = np.maximum(np.add.reduceat(np.where(grams < 0, 0.0, values), np.flatnonzero(flat == 0x20)), 0)
-        text = np.repeat(np.arange(len(texts)), sizes)
-        order = np.lexsort((-by_word, text))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        strongest = order[rank < STRONGEST]
-        return np.column_stack([np.bincount(text[strongest], by_word[strongest], len(texts)) / STRONGEST, log_words])
+        greatest = np.zeros(len(texts))
+        full = np.flatnonzero(sizes)
+        if len(full):
+            values = np.fromiter((met[w] for found in words for w in found), np.float64, int(sizes.sum()))
+            firsts = (np.cumsum(sizes) - sizes)[full]
+            # A passage starts at every word; near the end of a text it is moved back to fit.
+            length = np.repeat(np.minimum(sizes[full], PASSAGE_WORDS), sizes[full])
+            start = np.minimum(np.arange(len(values)), np.repeat(firsts + sizes[full], sizes[full]) - length)
+            sums = np.concatenate([[0.0], np.cumsum(values)])
+            greatest[full] = np.maximum.reduceat((sums[start + length] - sums[start]) / length, firsts)
+        return np.column_stack([greatest, np.log(sizes + 10.0)])
 
     def scores(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(evidence @ self.weights[:-1] + self.weights[-1], -500, 500)))
 
 
-def _count_grams(texts: DataFrame) -> DataFrame:
-    """How often each byte sequence of the texts occurs in ordinary (``n0``) and toxic (``n1``) ones.
+# Texts counted for each label and fold, ordinary ones first.
+_COUNTS = [f"n{label}_{fold}" for label in (0, 1) for fold in range(FOLDS)]
+
+
+def _counted(counts: list[Counter], name: str) -> pa.RecordBatch:
+    keys = list(set().union(*counts))
+    columns = [pa.array([c[k] for k in keys], pa.int64()) for c in counts[: len(_COUNTS)]]
+    return pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), *columns], names=[name, *_COUNTS])
+
+
+def _summed(df: DataFrame, run, name: str) -> DataFrame:
+    """The counts that ``run`` makes of the rows, added up for each ``name``."""
+    found = df.mapInArrow(run, f"{name} binary, " + ", ".join(f"{c} bigint" for c in _COUNTS))
+    return found.groupBy(name).agg(*[F.sum(c).alias(c) for c in _COUNTS])
 
-    Texts whose ``_toxic`` is null add their sequences, but no occurrences.
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """All different words with the number of texts of each label and fold that have them.
+
+    Texts whose ``_group``, the place of their count, is null add their words, but do not count.
     """
+    new = lambda: [Counter() for _ in range(len(_COUNTS) + 1)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = new()
+        for part in slices(batches, "_text"):
+            for group, text in zip(part["_group"].fill_null(len(_COUNTS)).to_pylist(), strings(part["_text"])):
+                counts[group].update(set(words_of(text)))
+            if sum(map(len, counts)) > _HELD_WORDS:
+                yield _counted(counts, "word")
+                counts = new()
+        yield _counted(counts, "word")
+
+    return _summed(texts, run, "word")
+
+
+def _beginnings(words: DataFrame) -> DataFrame:
+    """``start`` for every beginning of the labelled words, up to the whole word with a space, with its counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "_text", _SLICE_BYTES):
-            toxic = part["_toxic"].fill_null(-1).to_numpy(zero_copy_only=False)
-            found = [_grams(np.frombuffer(_normalized(t), np.uint8)) for t in strings(part["_text"])]
-            for label in (-1, 0, 1):
-                chosen = [g for g, y in zip(found, toxic) if y == label]
-                flat = np.concatenate([np.zeros(0, np.int64), *chosen])
-                grams, n = np.unique(flat[flat >= 0], return_counts=True)
-                none = np.zeros(len(n), np.int64)
-                counts = (n if label == 0 else none, n if label == 1 else none)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), *map(pa.array, counts)], names=["gram", "n0", "n1"])
-
-    counted = texts.mapInArrow(run, "gram bigint, n0 bigint, n1 bigint")
-    return counted.groupBy("gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-
-
-def _kneser_ney(grams: DataFrame) -> DataFrame:
-    """``gram``, ``context``, ``n`` and the log-likelihood differences with the sequence seen and unseen.
-
-    The shared backoff predicts a byte from the two before it, by the number
-    of different word starts in which it follows them.
-    """
-    grams = grams.withColumns({"context": F.shiftright("gram", 8), "suffix": F.col("gram").bitwiseAND(F.lit(0xFFFFFF))})
-    suffixes = grams.groupBy("suffix").agg(F.count(F.lit(1)).alias("before"))
-    middle = Window.partitionBy(F.shiftright("suffix", 8))
-    # A suffix has 256 followers at most, a context too.
-    suffixes = suffixes.withColumns({"around": F.sum("before").over(middle), "kinds": F.count(F.lit(1)).over(middle)})
-    context = Window.partitionBy("context")
-    rows = (
-        # A sequence without a label tells no more than its context.
-        grams.where("n0 + n1 > 0")
-        .join(suffixes, "suffix")
-        .withColumns({f"all{c}": F.sum(f"n{c}").over(context) for c in (0, 1)})
-        .withColumns({f"kinds{c}": F.count_if(F.col(f"n{c}") > 0).over(context) for c in (0, 1)})
-    )
-    shared = (F.greatest(F.col("before") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") / 256) / F.col("around")
-    backoff = {c: F.when(F.col(f"all{c}") > 0, DISCOUNT * F.col(f"kinds{c}") / F.col(f"all{c}")).otherwise(1.0) for c in (0, 1)}
-    own = {c: F.coalesce(F.try_divide(F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0.0)), f"all{c}"), F.lit(0.0)) for c in (0, 1)}
-    likelihood = {c: own[c] + backoff[c] * shared for c in (0, 1)}
-    return rows.select(
-        "gram",
-        "context",
-        (F.col("n0") + F.col("n1")).alias("n"),
-        F.ln(likelihood[1] / likelihood[0]).alias("seen"),
-        F.ln(backoff[1] / backoff[0]).alias("unseen"),
-    )
-
-
-def _hashed(rows: DataFrame, key: str, value: str, absent: float) -> np.ndarray:
-    """An array of fixed size with the value of each key at its hash; the more frequent key wins a place."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_bucket(batch[0].to_numpy())), batch[1], batch[2]], names=["at", "value", "n"])
+            counts = [Counter() for _ in _COUNTS]
+            for word, *numbers in zip(*(batch[c].to_pylist() for c in ("word", *_COUNTS))):
+                spelled = word + b" "
+                starts = [spelled[:k] for k in range(1, len(spelled) + 1)]
+                for count, n in zip(counts, numbers):
+                    if n:
+                        for start in starts:
+                            count[start] += n
+            yield _counted(counts, "start")
+
+    return _summed(words.where(" + ".join(_COUNTS) + " > 0"), run, "start")
+
 
-    placed = rows.select(key, value, "n").mapInArrow(place, "at bigint, value double, n bigint")
-    # At most one row per place of the array.
-    table = placed.groupBy("at").agg(F.max_by("value", F.struct("n", "value")).alias("value")).toArrow()
-    out = np.full(1 << _TABLE_BITS, absent, np.float32)
-    out[table["at"].to_numpy()] = table["value"].to_numpy()
-    return out
+def _endings(words: DataFrame) -> DataFrame:
+    """``ending``, three letters as one number, with the number of different words that have it, in all texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat = np.frombuffer(b"  " + b"  ".join(batch["word"].to_pylist()) + b" ", np.uint8).astype(np.int64)
+            endings, n = np.unique((flat[:-2] << 16) | (flat[1:-1] << 8) | flat[2:], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(endings), pa.array(n)], names=["ending", "before"])
+
+    return words.mapInArrow(run, "ending bigint, before bigint").groupBy("ending").agg(F.sum("before").alias("before"))
+
+
+def _kneser_ney(beginnings: DataFrame, endings: DataFrame, without: int | None = None) -> dict[bytes, float]:
+    """The log-likelihood differences that ``ToxicityModel`` knows, from all folds or all but one."""
+    counts = {c: " + ".join(f"n{c}_{fold}" for fold in range(FOLDS) if fold != without) for c in (0, 1)}
+    starts = beginnings.select("start", *[F.expr(counts[c]).alias(f"n{c}") for c in (0, 1)])
+    context = F.expr("substring(start, 1, octet_length(start) - 1)")
+    discounted = [F.sum(F.least(f"n{c}", F.lit(DISCOUNT))).alias(f"rest{c}") for c in (0, 1)]
+    contexts = starts.groupBy(context.alias("context")).agg(*[F.sum(f"n{c}").alias(f"all{c}") for c in (0, 1)], *discounted)
+    # Two letters are followed by 256 bytes at most.
+    middle = Window.partitionBy(F.shiftright("ending", 8))
+    endings = endings.withColumns({"around": F.sum("before").over(middle), "kinds": F.count(F.lit(1)).over(middle)})
+    shared = (F.greatest(F.col("before") - 0.75, F.lit(0.0)) + 0.75 * F.col("kinds") / 256) / F.col("around")
+    ending = F.conv(F.hex(F.expr("substring(concat(X'2020', start), -3, 3)")), 16, 10).cast("long")
+    left = {c: F.coalesce(F.try_divide(f"rest{c}", f"all{c}"), F.lit(1.0)) for c in (0, 1)}
+    kept = starts.where(f"n0 > {DISCOUNT} or n1 > {DISCOUNT}").withColumns({"context": context, "ending": ending})
+    joined = kept.join(contexts, "context").join(endings, "ending")
+    own = {c: F.coalesce(F.try_divide(F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0)), f"all{c}"), F.lit(0.0)) for c in (0, 1)}
+    likelihood = {c: own[c] + left[c] * shared for c in (0, 1)}
+    steps = joined.select("start", F.ln(likelihood[1] / likelihood[0]).alias("step"))
+    unseen = contexts.select(F.col("context").alias("start"), F.ln(left[1] / left[0]).alias("unseen"))
+    # As many rows as a bounded number of texts has beginnings in common.
+    rows = steps.join(unseen, "start", "left").toArrow().to_pydict()
+    sums, known = {b"": 0.0}, {}
+    for start, step, other in sorted(zip(rows["start"], rows["step"], rows["unseen"]), key=lambda r: len(r[0])):
+        sums[start] = sums[start[:-1]] + step
+        known[start] = sums[start] + (other or 0.0)
+    return known
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.5, steps: int = 100) -> np.ndarray:
@@ -197,16 +224,15 @@ def fit_toxicity(
     share = fit_rows / max(1, known.count())
     draw: Column = F.shiftrightunsigned(F.xxhash64("_key", F.lit("fit")), 11) / float(1 << 53)
     # No more than about ``fit_rows`` narrow rows.
-    chosen = F.broadcast(known.where(draw < share))
-    held = F.pmod(F.xxhash64("_key"), F.lit(4)) == 0
+    chosen = F.broadcast(known.where(draw < share).withColumn("_fold", F.pmod(F.xxhash64("_key"), F.lit(FOLDS)).cast("int")))
     texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(chosen, F.col("_id") == F.col("_key"), "left")
-    learned = texts.select("_text", F.when(~held, F.col("_toxic")).alias("_toxic"))
-    rows = stored(_kneser_ney(stored(_count_grams(learned), "grams")), "kneser-ney")
-    contexts = rows.groupBy("context").agg(F.any_value("unseen").alias("unseen"), F.sum("n").alias("n"))
-    model = ToxicityModel(_hashed(rows, "gram", "seen", np.nan), _hashed(contexts, "context", "unseen", 0.0))
+    words = stored(_count_words(texts.select("_text", (F.col("_toxic") * FOLDS + F.col("_fold")).alias("_group"))), "words")
+    beginnings, endings = stored(_beginnings(words), "beginnings"), stored(_endings(words), "endings")
+    judges = [ToxicityModel(_kneser_ney(beginnings, endings, without=fold)) for fold in range(FOLDS)]
     # Three numbers for each of a bounded number of texts.
-    fit = _with_evidence(texts.where(F.col("_key").isNotNull() & held), model, "_toxic").toArrow()
+    fit = _with_evidence(texts.where(F.col("_key").isNotNull()), judges, "_toxic").toArrow()
     x, y = np.column_stack([fit["difference"], fit["log_words"]]), fit["_toxic"].to_numpy().astype(float)
+    model = ToxicityModel(_kneser_ney(beginnings, endings))
     if 0 < y.sum() < len(y):
         model.weights = _logistic(x, y)
     else:
@@ -215,25 +241,28 @@ def fit_toxicity(
     return model
 
 
-def _with_evidence(rows: DataFrame, model: ToxicityModel, *kept: str) -> DataFrame:
-    """The columns ``kept`` with ``difference``, ``log_words`` and ``score`` of ``_text``."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+def _with_evidence(rows: DataFrame, models: list[ToxicityModel], *kept: str) -> DataFrame:
+    """The columns ``kept`` with ``difference``, ``log_words`` and ``score`` of ``_text`` by the model at ``_fold``."""
+    shared = rows.sparkSession.sparkContext.broadcast(models)
     added = ("difference", "log_words", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "_text", _SLICE_BYTES):
-            found = shared.value.evidence(strings(part["_text"]))
-            columns = [*(part[c] for c in kept), *map(pa.array, found.T.copy()), pa.array(shared.value.scores(found))]
-            yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added])
+        for part in slices(batches, "_text"):
+            folds = part["_fold"].to_numpy()
+            for fold in np.unique(folds):
+                rows_of_fold, model = part.filter(pa.array(folds == fold)), shared.value[fold]
+                found = model.evidence(strings(rows_of_fold["_text"]))
+                columns = [*(rows_of_fold[c] for c in kept), *map(pa.array, found.T.copy()), pa.array(model.scores(found))]
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added])
 
     fields = [*(rows.schema[c] for c in kept), *[StructField(c, DoubleType()) for c in added]]
-    return rows.select(*kept, "_text").mapInArrow(run, StructType(fields))
+    return rows.select(*kept, "_text", "_fold").mapInArrow(run, StructType(fields))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
     """The documents with the probability that each whole text is toxic in column ``score``."""
     kept = [c for c in docs.columns if c != score]
     names = {c: f"c{i}" for i, c in enumerate(kept)}
-    rows = docs.select(*[F.col(c).alias(names[c]) for c in kept], F.col(text).alias("_text"))
-    scored = _with_evidence(rows, model, *names.values())
+    rows = docs.select(*[F.col(c).alias(names[c]) for c in kept], F.col(text).alias("_text"), F.lit(0).alias("_fold"))
+    scored = _with_evidence(rows, [model], *names.values())
     return scored.select(*[F.col(n).alias(c) for c, n in names.items()], F.col("score").alias(score))

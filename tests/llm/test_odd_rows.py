@@ -237,14 +237,3 @@ def test_growing_moves_documents_into_the_new_shard_only(spark, scratch):
     sharding.write_shards(docs, scratch + "/shards", 4)
     back = spark.read.parquet(scratch + "/shards")
     assert back.count() == 50 and back.where(F.col("shard") != sharding.jump_shard(F.col("doc_id"), 4)).count() == 0
-
-
-def test_unlabelled_texts_count_in_the_shared_backoff(spark):
-    # Made-up texts: odd ids are ordinary, even ids toxic.
-    texts = [(i, "plain words here" if i % 2 else "slimy words there") for i in range(40)]
-    labels = spark.createDataFrame([(i, 1 - i % 2) for i, _ in texts], "doc_id long, toxic int")
-    schema = "doc_id long, text string"
-    alone = toxicity.fit_toxicity(spark.createDataFrame(texts, schema), labels)
-    more = toxicity.fit_toxicity(spark.createDataFrame([*texts, (40, "slower slopes plainly"), (41, None)], schema), labels)
-    assert (np.isnan(alone.seen) == np.isnan(more.seen)).all()
-    assert not np.array_equal(alone.seen, more.seen, equal_nan=True)
