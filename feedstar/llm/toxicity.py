@@ -47,7 +47,7 @@ PASSAGE_WORDS = 3
 # Texts taken off each count.
 DISCOUNT = 3
 FOLDS = 4
-FIT_ROWS = 100_000
+FIT_ROWS = 50_000
 # Different words that one task holds at once.
 _HELD_WORDS = 300_000
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
@@ -66,10 +66,12 @@ def words_of(text: str) -> list[bytes]:
 class ToxicityModel:
     """What the beginnings of words tell, in log-likelihood differences, and how differences become scores.
 
-    A whole word ends with a space in ``known``.  The value of a beginning is that of all words that go on in no known way.
+    A whole word ends with a space in ``places``, which says where each beginning's value stands in ``values``.
+    It is the value of all words that go on in no known way.
     """
 
-    known: dict[bytes, float]
+    places: dict[bytes, int]
+    values: np.ndarray
     # Of the greatest mean difference, the logarithm of the number of words, and one.
     weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
@@ -81,7 +83,8 @@ class ToxicityModel:
     def word_value(self, word: bytes) -> float:
         """The word's log-likelihood as a toxic one less that as an ordinary one."""
         spelled = word + b" "
-        return next((self.known[spelled[:k]] for k in range(len(spelled), 0, -1) if spelled[:k] in self.known), 0.0)
+        found = (self.places.get(spelled[:k]) for k in range(len(spelled), 0, -1))
+        return next((float(self.values[at]) for at in found if at is not None), 0.0)
 
     def evidence(self, texts: list[str]) -> np.ndarray:
         """For each text the greatest mean difference of its passages and the logarithm of its number of words."""
@@ -173,37 +176,47 @@ def _endings(words: DataFrame) -> DataFrame:
     return words.mapInArrow(run, "ending bigint, before bigint").groupBy("ending").agg(F.sum("before").alias("before"))
 
 
-def _kneser_ney(beginnings: DataFrame, endings: DataFrame, without: int | None = None) -> dict[bytes, float]:
-    """The log-likelihood differences that ``ToxicityModel`` knows, from all folds or all but one."""
-    counts = {c: " + ".join(f"n{c}_{fold}" for fold in range(FOLDS) if fold != without) for c in (0, 1)}
-    starts = beginnings.select("start", *[F.expr(counts[c]).alias(f"n{c}") for c in (0, 1)])
+def _kneser_ney(beginnings: DataFrame, endings: DataFrame) -> list[ToxicityModel]:
+    """The model of all folds, and for each fold the model of all others."""
+    models = [None, *range(FOLDS)]
+    both = [(c, m) for m in range(len(models)) for c in (0, 1)]
+    counts = {(c, m): F.expr(" + ".join(f"n{c}_{fold}" for fold in range(FOLDS) if fold != models[m])).alias(f"n{c}_m{m}") for c, m in both}
     context = F.expr("substring(start, 1, octet_length(start) - 1)")
-    discounted = [F.sum(F.least(f"n{c}", F.lit(DISCOUNT))).alias(f"rest{c}") for c in (0, 1)]
-    contexts = starts.groupBy(context.alias("context")).agg(*[F.sum(f"n{c}").alias(f"all{c}") for c in (0, 1)], *discounted)
+    starts = beginnings.select("start", context.alias("context"), *counts.values())
+    sums = [F.sum(f"n{c}_m{m}").alias(f"all{c}_m{m}") for c, m in both]
+    rests = [F.sum(F.least(f"n{c}_m{m}", F.lit(DISCOUNT))).alias(f"rest{c}_m{m}") for c, m in both]
     # Two letters are followed by 256 bytes at most.
     middle = Window.partitionBy(F.shiftright("ending", 8))
     endings = endings.withColumns({"around": F.sum("before").over(middle), "kinds": F.count(F.lit(1)).over(middle)})
     shared = (F.greatest(F.col("before") - 0.75, F.lit(0.0)) + 0.75 * F.col("kinds") / 256) / F.col("around")
     ending = F.conv(F.hex(F.expr("substring(concat(X'2020', start), -3, 3)")), 16, 10).cast("long")
-    left = {c: F.coalesce(F.try_divide(f"rest{c}", f"all{c}"), F.lit(1.0)) for c in (0, 1)}
-    kept = starts.where(f"n0 > {DISCOUNT} or n1 > {DISCOUNT}").withColumns({"context": context, "ending": ending})
-    joined = kept.join(contexts, "context").join(endings, "ending")
-    own = {c: F.coalesce(F.try_divide(F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0)), f"all{c}"), F.lit(0.0)) for c in (0, 1)}
-    likelihood = {c: own[c] + left[c] * shared for c in (0, 1)}
-    steps = joined.select("start", F.ln(likelihood[1] / likelihood[0]).alias("step"))
-    unseen = contexts.select(F.col("context").alias("start"), F.ln(left[1] / left[0]).alias("unseen"))
+    left = {(c, m): F.coalesce(F.try_divide(f"rest{c}_m{m}", f"all{c}_m{m}"), F.lit(1.0)) for c, m in both}
+    own = {(c, m): F.coalesce(F.try_divide(F.greatest(F.col(f"n{c}_m{m}") - DISCOUNT, F.lit(0)), f"all{c}_m{m}"), F.lit(0.0)) for c, m in both}
+    likelihood = {k: own[k] + left[k] * shared for k in both}
+    kept = starts.where(f"n0_m0 > {DISCOUNT} or n1_m0 > {DISCOUNT}").withColumn("ending", ending)
+    # What follows a beginning that is not kept has no count left either.
+    contexts = starts.groupBy("context").agg(*sums, *rests).where(" or ".join(f"all{c}_m0 > {DISCOUNT}" for c in (0, 1)))
+    contexts = stored(contexts, "contexts")
+    steps = kept.join(contexts, "context").join(endings, "ending")
+    steps = steps.select("start", F.array(*[F.ln(likelihood[1, m] / likelihood[0, m]) for m in range(len(models))]).alias("step"))
+    unseen = contexts.select(F.col("context").alias("start"), F.array(*[F.ln(left[1, m] / left[0, m]) for m in range(len(models))]).alias("unseen"))
     # As many rows as a bounded number of texts has beginnings in common.
-    rows = steps.join(unseen, "start", "left").toArrow().to_pydict()
-    sums, known = {b"": 0.0}, {}
-    for start, step, other in sorted(zip(rows["start"], rows["step"], rows["unseen"]), key=lambda r: len(r[0])):
-        sums[start] = sums[start[:-1]] + step
-        known[start] = sums[start] + (other or 0.0)
-    return known
+    nothing = F.array(*[F.lit(0.0)] * len(models))
+    table = steps.join(unseen, "start", "left").withColumn("unseen", F.coalesce("unseen", nothing)).orderBy(F.octet_length("start")).toArrow()
+    places = {start: at for at, start in enumerate(table["start"].to_pylist())}
+    numbers = lambda column: column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(models))
+    value = numbers(table["step"]).copy()
+    for start, at in places.items():
+        if len(start) > 1:
+            value[at] += value[places[start[:-1]]]
+    value += numbers(table["unseen"])
+    return [ToxicityModel(places, value[:, m].copy()) for m in range(len(models))]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.5, steps: int = 100) -> np.ndarray:
     """Weights of the columns of ``x`` and the offset of a logistic regression, by damped Newton steps."""
-    middle, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
+    # A column that does not vary gets no weight.
+    middle, spread = x.mean(axis=0), np.where(x.std(axis=0) > 1e-6, x.std(axis=0), np.inf)
     design = np.column_stack([(x - middle) / spread, np.ones(len(x))])
     weights, ridge = np.zeros(design.shape[1]), penalty * np.eye(design.shape[1])
     for _ in range(steps):
@@ -228,11 +241,10 @@ def fit_toxicity(
     texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(chosen, F.col("_id") == F.col("_key"), "left")
     words = stored(_count_words(texts.select("_text", (F.col("_toxic") * FOLDS + F.col("_fold")).alias("_group"))), "words")
     beginnings, endings = stored(_beginnings(words), "beginnings"), stored(_endings(words), "endings")
-    judges = [ToxicityModel(_kneser_ney(beginnings, endings, without=fold)) for fold in range(FOLDS)]
+    model, *judges = _kneser_ney(beginnings, endings)
     # Three numbers for each of a bounded number of texts.
     fit = _with_evidence(texts.where(F.col("_key").isNotNull()), judges, "_toxic").toArrow()
     x, y = np.column_stack([fit["difference"], fit["log_words"]]), fit["_toxic"].to_numpy().astype(float)
-    model = ToxicityModel(_kneser_ney(beginnings, endings))
     if 0 < y.sum() < len(y):
         model.weights = _logistic(x, y)
     else:

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from feedstar.llm.toxicity import DISCOUNT, PASSAGE_WORDS, ToxicityModel, fit_toxicity, score_toxicity, words_of
@@ -64,11 +65,12 @@ def test_words_are_valued_as_a_plain_computation_says(spark):
 
 def test_unlabelled_texts_change_the_shared_counts_only(spark):
     alone, more = fitted(spark, corpus()), fitted(spark, corpus([(200, "slimy slimes slimmer"), (201, None)]))
-    assert alone.known.keys() == more.known.keys() and alone.known != more.known
+    assert alone.places.keys() == more.places.keys()
+    assert any(alone.word_value(w) != more.word_value(w) for w in (b"slimy", b"slimeball", b"slim"))
 
 
 def test_every_passage_of_a_text_is_judged():
-    model = ToxicityModel({b"bad ": 3.0, b"good ": -1.0})
+    model = ToxicityModel({b"bad ": 0, b"good ": 1}, np.array([3.0, -1.0]))
     words = ["good"] * 50 + ["bad"] * 2 + ["good"] * 50
     texts = [" ".join(words), "bad", "good", "", "bad good", " ".join(words[:51]), "good good bad"]
     found = model.evidence(texts)[:, 0].tolist()
