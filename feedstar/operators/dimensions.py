@@ -20,6 +20,8 @@ from feedstar.operators.keys import new_member_keys
 from feedstar.operators.merge import upsert
 
 DIMENSION_NAMES = ("date", "source", "author", "product")
+# A label on this share of all rows is too much for one task of a large join.
+HOT_SHARE = 0.01
 
 
 class ConflictingSourceTypeError(ValueError):
@@ -41,7 +43,8 @@ def member_sets(staging: DataFrame) -> DataFrame:
     """Distinct members of all four dimensions from one scan of staging.
 
     One row per member with ``dimension`` in date, source, author, product;
-    the member's natural columns are filled and the others NULL.  Grouping
+    the member's natural columns are filled and the others NULL; ``n_rows``
+    counts its staging rows.  Grouping
     sets expand each row four ways before a partial aggregation, so the
     shuffle carries at most one row per member per task.
     """
@@ -53,7 +56,7 @@ def member_sets(staging: DataFrame) -> DataFrame:
         "source_type",
         "author_name",
         "product_name",
-    ).agg(F.grouping_id().alias("_gid"))
+    ).agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n_rows"))
     # grouping_id bits follow the column order: a 0 bit means "grouped by".
     dim = (
         F.when(F.col("_gid") == F.lit(0b01111), F.lit("date"))
@@ -61,7 +64,23 @@ def member_sets(staging: DataFrame) -> DataFrame:
         .when(F.col("_gid") == F.lit(0b11101), F.lit("author"))
         .otherwise(F.lit("product"))
     )
-    return grouped.select(dim.alias("dimension"), "full_date", "source_name", "source_type", "author_name", "product_name")
+    return grouped.select(
+        dim.alias("dimension"), "full_date", "source_name", "source_type", "author_name", "product_name", "n_rows"
+    )
+
+
+def hot_labels(members: DataFrame, share: float = HOT_SHARE) -> dict[str, list[str]]:
+    """The author and product labels that at least ``share`` of all staging rows carry.
+
+    No more than ``1 / share`` labels of each kind can, so the lists are short whatever the data.
+    """
+    total = members.where("dimension = 'source'").agg(F.sum("n_rows").alias("total"))
+    labels = members.where("dimension in ('author', 'product')").select(
+        "dimension", F.coalesce("author_name", "product_name").alias("label"), "n_rows"
+    )
+    # One row: the number of staging rows.
+    hot = labels.join(F.broadcast(total), F.col("n_rows") >= share * F.col("total")).collect()
+    return {d: sorted(r["label"] for r in hot if r["dimension"] == d) for d in ("author", "product")}
 
 
 def distinct_members(staging: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ facts keep their ``feedback_key`` and facts that vanished from staging stay.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedstar.functions.dates import date_key, utc_day
-from feedstar.functions.labels import UNKNOWN_AUTHOR, UNSPECIFIED_PRODUCT, resolve_author, resolve_product
+from feedstar.functions.labels import resolve_author, resolve_product
 from feedstar.operators.dedup import ITEM_KEY, latest_per_key
 from feedstar.operators.joins import salted_lookup
 from feedstar.operators.merge import upsert
@@ -48,27 +48,24 @@ def resolved_winners(staging: DataFrame) -> DataFrame:
 def resolve_keys(
     winners: DataFrame,
     dims: Mapping[str, DataFrame],
+    hot: Mapping[str, Sequence[str]],
 ) -> DataFrame:
     """Add ``source_key``, ``author_key`` and ``product_key`` by inner joins.
 
     ``date_key`` is the natural key of the date dimension and is already on
     the row; the inner join with ``dim_date`` keeps the lookup semantics (a
     day without a dimension row drops the fact, as the other three do).
+    ``hot`` lists the ``author`` and ``product`` labels that very many rows
+    carry; the lookups spread their rows over several tasks.
     """
     out = winners.join(dims["dim_date"].select("date_key"), "date_key")
     out = out.join(dims["dim_source"].select("source_name", "source_key"), "source_name")
-    # The fallback labels are hot keys: their lookups are salted.
-    out = salted_lookup(
-        out,
-        dims["dim_product"].select("product_name", "product_key"),
-        "product_name",
-        [UNSPECIFIED_PRODUCT],
-        ITEM_KEY,
-    )
-    out = salted_lookup(out, dims["dim_author"].select("author_name", "author_key"), "author_name",
-                        [UNKNOWN_AUTHOR], ITEM_KEY)
+    for name in ("product", "author"):
+        dim = dims[f"dim_{name}"].select(f"{name}_name", f"{name}_key")
+        out = salted_lookup(out, dim, f"{name}_name", hot[name], ITEM_KEY)
     return out
 
+
 def build_fact(
     stored: DataFrame,
     keyed_winners: DataFrame,

@@ -1,8 +1,8 @@
 """Dimension lookups whose hot keys are split.
 
 Spark picks the join: it broadcasts a dimension that it measures as small, and
-shuffles otherwise.  The unknown-author and unspecified-product labels are hot
-keys by construction, so their rows are salted.
+shuffles otherwise.  Some labels are on very many rows, such as the one for an
+unknown author or a product that everybody comments on; their rows are salted.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ def salted_lookup(
 ) -> DataFrame:
     """``facts.join(dim, on, how)`` with known hot values of ``on`` split.
 
-    A fallback label (or its key) can carry a third of all facts.  Fact rows
-    with a hot value get a salt from a hash of ``spread_by``; the dimension
-    rows of the hot values -- a fixed handful -- are repeated once per salt;
+    One label (or its key) can be on a third of all facts.  Fact rows with a
+    hot value get a salt from a hash of ``spread_by``; the dimension rows of
+    the hot values, which are few, are repeated once per salt;
     every other row joins with salt 0.  The hot rows then spread over
     ``salts`` tasks instead of one, in a single pass over the facts.
     """

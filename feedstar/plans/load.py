@@ -32,6 +32,7 @@ from feedstar.operators.dimensions import (
     build_dim_date,
     build_dim_product,
     build_dim_source,
+    hot_labels,
     member_sets,
 )
 from feedstar.operators.facts import build_fact, resolve_keys, resolved_winners
@@ -160,7 +161,8 @@ def load_warehouse(
     }
     # The four dimensions are independent: build and write them as
     # concurrent Spark jobs so that their small stages overlap.
-    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+    with ThreadPoolExecutor(max_workers=len(builders) + 1) as pool:
+        hot = pool.submit(hot_labels, members)
         futures = {
             name: pool.submit(lambda n=name, b=build: _write_observed(store, folder, n, b()))
             for name, build in builders.items()
@@ -172,7 +174,7 @@ def load_warehouse(
     key_offset = known.get(FACT_KEY_OFFSET)
     if key_offset is None:
         key_offset = 0 if empty else max_key(stored["feedback_fact"], "feedback_key")
-    keyed = resolve_keys(resolved_winners(staging), written)
+    keyed = resolve_keys(resolved_winners(staging), written, hot.result())
     fact = build_fact(stored["feedback_fact"], keyed, clock, int(key_offset), only_newer=only_newer, stored_empty=empty)
     written["feedback_fact"], observed["feedback_fact"] = _write_observed(store, folder, "feedback_fact", fact)
 

@@ -11,7 +11,8 @@ stay staged and are picked up by the next good run); a run with a failed feed
 loads nothing and leaves the published warehouse as it was.
 
 The loop is over batches and runs -- metadata rows, one per unit of work --
-and every step is a distributed load.
+and every step is a distributed load.  Staging is first stored by batch, so a
+step reads the batches it loads and no others.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from feedstar.plans.load import load_warehouse
 from feedstar.session import new_work_dir
+from feedstar.sources.staging_store import rows_of_batches, store_by_batch
 from feedstar.sources.tables import read_staging, read_table
 from feedstar.sources.warehouse_store import WarehouseStore
 
@@ -37,10 +39,11 @@ def batch_order(staging: DataFrame) -> DataFrame:
 
 def replay_batches(spark: SparkSession, staging: DataFrame, store: WarehouseStore) -> DataFrame:
     """Apply each batch as an incremental load; one row of growth stats per batch."""
+    staging = store_by_batch(staging, new_work_dir(spark, "batches"))
     order = batch_order(staging).orderBy("position").collect()
     rows = []
     for b in order:
-        rows_of_batch = staging.where(F.col("batch_id") == F.lit(b["batch_id"]))
+        rows_of_batch = rows_of_batches(staging, [b["batch_id"]])
         before = store.latest()
         seen_before = before.counts.get("feedback_fact", 0) if before else 0
         result = load_warehouse(spark, rows_of_batch, store, only_newer=True, note=f"batch {b['batch_id']}")
@@ -57,6 +60,7 @@ def replay_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_runs(spark: SparkSession, runs: DataFrame, staging: DataFrame, store: WarehouseStore) -> DataFrame:
     """Replay a run log: load at each fully good run, carry failures forward."""
+    staging = store_by_batch(staging, new_work_dir(spark, "batches"))
     per_run = (
         runs.groupBy("run_id")
         .agg(
@@ -74,7 +78,7 @@ def resume_runs(spark: SparkSession, runs: DataFrame, staging: DataFrame, store:
         loaded = False
         if run["good"]:
             if pending:
-                rows = staging.where(F.col("batch_id").isin(pending))
+                rows = rows_of_batches(staging, pending)
                 load_warehouse(spark, rows, store, only_newer=True, note=f"run {run['run_id']}")
                 pending = []
             loaded = True

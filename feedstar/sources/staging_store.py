@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +98,23 @@ class StagingStore:
         return folder
 
 
+def store_by_batch(rows: DataFrame, path: str) -> DataFrame:
+    """Staging rows written to ``path`` and read back, with a folder for each value of ``batch_folder``.
+
+    The folder is a hash of the batch id, so any text can be one.  Staging is
+    written batch after batch, so each task holds few batches and writes few files.
+    """
+    foldered = conform(rows, STAGING).withColumn("batch_folder", F.xxhash64("batch_id"))
+    foldered.write.partitionBy("batch_folder").parquet(path)
+    return rows.sparkSession.read.schema(foldered.schema).parquet(path)
+
+
+def rows_of_batches(stored: DataFrame, batches: Sequence[str]) -> DataFrame:
+    """The rows of some batches; of what ``store_by_batch`` wrote, only their folders are read."""
+    in_folder = F.col("batch_folder").isin(*[F.xxhash64(F.lit(b)) for b in batches])
+    return stored.where(in_folder & F.col("batch_id").isin(list(batches))).drop("batch_folder")
+
+
 def write_staging_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
     """Append staged rows to a relational staging table, all or nothing per task.
 
