@@ -1,13 +1,17 @@
 """Filtering URLs by fixed rules and by learned path templates.
 
-Each host's paths form a tree of segments.  Segments that vary from page to
-page become ``*``; what remains are path templates, few for each host.  Every
+Each host's paths form a tree of segments.  Where the segments below a branch
+vary from page to page they become ``*``, and the branches below them are then
+judged together; what remains are path templates, few for each host.  Every
 branch of the tree carries the labels of the pages below it.  A branch whose
 share of good pages does not differ significantly from its parent's is merged
 into the parent, so rare branches are judged with the labels of similar ones.
 A template is blocked when the smoothed share of good pages in its branch is
 too low.  Fixed rules come first and override the templates.
 
+The tree has ``DEPTH`` levels; what a longer path has beyond them is its last
+segment, so a very long URL costs no more than its length.
+
 Defined results: a null URL or one without ``://`` has an empty host and path
 and is judged like any other; without labels nothing is blocked but by rule.
 """
@@ -25,6 +29,7 @@ from feedstar.llm.tables import stored
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 WILDCARD = "*"
+DEPTH = 8
 
 
 def url_host(url: Column) -> Column:
@@ -52,19 +57,35 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 def _segments(path: Column) -> Column:
     """Path segments; those with a digit are already wildcards."""
-    return F.transform(F.split(F.ltrim(path, F.lit("/")), "/"), lambda s: F.when(s.rlike("[0-9]"), WILDCARD).otherwise(s))
-
-
-def _variable_levels(urls: DataFrame, share: float, least: int) -> DataFrame:
-    """Per host, the path levels (from 0) whose segments differ on more than ``share`` of the pages."""
-    levels = urls.select("host", F.posexplode("segments").alias("level", "segment"))
-    return (
-        levels.groupBy("host", "level")
-        .agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("segment").alias("kinds"))
-        .where((F.col("n") >= least) & (F.col("kinds") > share * F.col("n")))
-        .groupBy(F.col("host").alias("_host"))
-        .agg(F.collect_set("level").alias("_levels"))
-    )
+    parts = F.transform(F.split(F.ltrim(path, F.lit("/")), "/"), lambda s: F.when(s.rlike("[0-9]"), WILDCARD).otherwise(s))
+    rest = F.array_join(F.slice(parts, DEPTH, F.greatest(F.size(parts), F.lit(1))), "/")
+    return F.when(F.size(parts) <= DEPTH, parts).otherwise(F.concat(F.slice(parts, 1, DEPTH - 1), F.array(rest)))
+
+
+def path_templates(urls: DataFrame, share: float, least: int) -> DataFrame:
+    """``segments`` with wildcards for each different ``host`` and ``raw`` path of ``urls``.
+
+    The segments below a branch become wildcards if at least ``least`` pages are
+    there and the different segments number more than ``share`` of the pages.
+    That joins the branches below, which may then vary too: each step settles at
+    least one more level, and the last one finds nothing.
+    """
+    paths = stored(urls.groupBy("host", "raw").agg(F.any_value("segments").alias("segments"), F.count(F.lit(1)).alias("n")), "paths")
+    while True:
+        parents = F.slice(_branches(F.col("segments")), 1, F.size("segments"))
+        steps = paths.select("host", "raw", "n", F.posexplode(F.arrays_zip(parents.alias("parent"), F.col("segments").alias("segment"))))
+        steps = steps.select("host", "raw", "n", F.col("pos").alias("level"), "col.parent", "col.segment")
+        pages, kinds = F.sum("n"), F.approx_count_distinct("segment")
+        varied = steps.groupBy("host", "parent").agg(pages.alias("pages"), kinds.alias("kinds"))
+        varied = varied.where((F.col("pages") >= least) & (F.col("kinds") > share * F.col("pages")))
+        varied = stored(varied.select("host", "parent", F.lit(WILDCARD).alias("any")), "varied")
+        if varied.isEmpty():
+            return paths.select("host", "raw", "segments")
+        step = F.struct("level", F.coalesce("any", "segment").alias("segment"))
+        joined = steps.join(varied, ["host", "parent"], "left").groupBy("host", "raw")
+        # At most ``DEPTH`` steps make a path.
+        paths = joined.agg(F.any_value("n").alias("n"), F.array_sort(F.collect_list(step)).alias("steps"))
+        paths = stored(paths.select("host", "raw", "n", F.col("steps.segment").alias("segments")), "paths")
 
 
 def _branches(segments: Column) -> Column:
@@ -128,17 +149,15 @@ def judge_urls(
     urls = pages.select(
         F.col(id_column), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), label_key.alias("_key")
     ).withColumn("segments", _segments(F.col("path")))
-    # Written first, so that Spark knows their size: few hosts go to all tasks, for many a hot host is split.
-    levels = stored(_variable_levels(urls, variable_share, least_pages), "levels")
-    variable = F.coalesce(F.col("_levels"), F.array().cast("array<int>"))
+    urls = urls.withColumn("raw", F.array_join("segments", "/"))
     urls = (
-        urls.join(levels, F.col("host") == F.col("_host"), "left")
-        .withColumn("segments", F.transform("segments", lambda s, i: F.when(F.array_contains(variable, i), WILDCARD).otherwise(s)))
+        urls.drop("segments")
+        .join(path_templates(urls, variable_share, least_pages), ["host", "raw"])
         .withColumn("template", F.array_join("segments", "/"))
         .withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-        .drop("_host", "_levels")
+        .drop("raw")
     )
-    # Written by host, read back evenly: a host with very many pages is not counted in one task.
+    # Read back evenly, whatever the join before did.
     urls = stored(urls, "urls")
     known = labels.select(F.col("label_key").alias("_label"), "good")
     templates = (

@@ -131,6 +131,19 @@ def test_bad_paths_are_blocked_by_their_labels(spark):
     assert all((r.verdict == "block") == (r.page_id % 4 == 0) for r in judged)
 
 
+def test_each_branch_of_a_host_varies_on_its_own(spark):
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    rows = [(i, f"http://h/news/{name(i)}/by/{name(i * 7)}") for i in range(400)]
+    rows += [(i, f"http://h/shop/{'spam' if i % 2 else 'good'}") for i in range(400, 600)]
+    rows += [(600, "http://h/" + "a/" * 20_000), (601, "http://h"), (602, None)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string")
+    known = spark.createDataFrame([(i, i < 400 or i % 2 == 0) for i in range(0, 600, 3)], "label_key bigint, good boolean")
+    judged = {r.page_id: r for r in url_templates.judge_urls(pages, [], known, F.col("page_id")).collect()}
+    assert len(judged) == len(rows)
+    assert {judged[i].template for i in range(400)} == {"news/*/by/*"}
+    assert {i for i, r in judged.items() if r.verdict == "block"} == set(range(401, 600, 2))
+
+
 def test_unlike_sources_have_their_own_limits(spark):
     prose = " ".join(f"word{i}" for i in range(80))
     rows = [(i, prose + " #" * (60 if s == "tables" else 0), "en", s) for s in ("tables", "prose") for i in range(20)]
