@@ -26,14 +26,31 @@ INLINE = frozenset(
     "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 UNSEEN = frozenset("annotation annotation-xml iframe noembed noframes noscript script style template textarea title".split())
+# Inline tags that hold no text.
+_EMPTY = frozenset("br img input link meta wbr".split())
 _VOID = frozenset("area base col embed hr param source track".split())
 # An opening tag ends these open elements when one of them is innermost.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"td", "th", "tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 # What these are called depends on the page, and not on what they are for.
 _NAMELESS = frozenset("blockquote dd dt figure h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 _PAGE_NUMBER = re.compile(r"[0-9]{3}")
-# Blocks nested more deeply belong to the block around them.
+# Blocks nested more deeply stand side by side at this depth.
 DEEPEST = 60
+ARTICLE = frozenset(["article", "main"])
+_LEFT_OUT_TAGS = frozenset("aside button datalist dialog fieldset footer form menu nav object select svg".split())
+_ADVERTS = frozenset("ad ads adsbygoogle advert advertisement advertising sponsor sponsored".split())
+_NEVER_CONTENT = _ADVERTS | frozenset(
+    "breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer masthead nav navbar navigation sidebar".split()
+)
+# Inside an article these can also name a part of it.
+_SELDOM_CONTENT = frozenset(
+    "banner menu newsletter notice notification popup promo related respond search share sharing social subscribe toolbar widget".split()
+)
+# These say where a block stands and not what it is.
+_PLACES = frozenset(
+    "area bar block bottom box container content global group header inner item items left links list main outer page panel post "
+    "primary right row secondary section site slot top unit wrap wrapper".split()
+)
 
 
 @dataclass(eq=False)
@@ -59,6 +76,25 @@ class Page:
         return of(self.root)
 
 
+def _named(names: str, words: frozenset[str]) -> bool:
+    """Whether a whole name is one of the words, alone or with places: ``top-ad`` is an ad, ``share-price`` no share button."""
+    parts = [set(re.split("[_-]+", name)) - _PLACES for name in names.split()]
+    return any(p and p <= words for p in parts)
+
+
+def left_out(name: str, in_article: bool, repeats: bool = True) -> bool:
+    """Whether a block's tag, class, id or role says that it is not content.
+
+    Names that can also mean a part of an article only count there if the block ``repeats`` on the host's pages.
+    """
+    tag, _, names = name.partition(" ")
+    if tag in _LEFT_OUT_TAGS or (tag == "header" and not in_article):
+        return True
+    if not names or tag in ARTICLE or tag == "body":
+        return False
+    return _named(names, _NEVER_CONTENT | _SELDOM_CONTENT if repeats or not in_article else _NEVER_CONTENT)
+
+
 def _label(tag: str, attributes: str) -> str:
     """The block's name without parts that belong to one page, such as the number in ``post-123``."""
     if tag in ("article", "body", "main"):
@@ -69,10 +105,19 @@ def _label(tag: str, attributes: str) -> str:
         if kind.lower() != "id":
             names += [w for w in words if not _PAGE_NUMBER.search(w)]
         elif tag not in _NAMELESS:
-            names += [part for w in words for part in re.split("[_-]+", w) if part.isalpha()]
+            names += ["-".join(parts) for w in words if (parts := [p for p in re.split("[_-]+", w) if p.isalpha()])]
     return " ".join([tag, *sorted(names)])
 
 
+def _is_advert(attributes: str) -> bool:
+    return any(_named(value.strip("\"'").lower(), _ADVERTS) for _, value in _NAMES.findall(attributes))
+
+
+def _holds(around: Block, label: str) -> bool:
+    """Whether a very deep block belongs to the one around it: all of a menu does, and what is content in an article."""
+    return left_out(around.name, True) or (around.name in ARTICLE and not left_out(label, True))
+
+
 def parse_page(html: str) -> Page:
     """Parse a page as far as its text and layout need."""
     root = Block("")
@@ -80,6 +125,8 @@ def parse_page(html: str) -> Page:
     runs: list[tuple[Block, str, int]] = []
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
+    # An inline advert: its tag, how many of these are open, and how deep the block around it is.
+    advert, n_open, depth = "", 0, 0
 
     def flush() -> None:
         nonlocal linked
@@ -92,7 +139,9 @@ def parse_page(html: str) -> Page:
     while at < len(html):
         tag = _TAG.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
-        if text:
+        if advert and len(stack) < depth:
+            advert = ""
+        if text and not advert:
             text = unescape(text) if "&" in text else text
             pieces.append(text)
             linked += len(text) * in_link
@@ -108,6 +157,11 @@ def parse_page(html: str) -> Page:
                 end = re.compile(f"</{re.escape(name)}", re.I).search(html, at)
                 at = end.start() if end else len(html)
         elif name in INLINE:
+            if name == advert:
+                n_open += -1 if closing else 1
+                advert = advert if n_open else ""
+            elif not advert and not closing and name not in _EMPTY and _is_advert(attributes):
+                advert, n_open, depth = name, 1, len(stack)
             in_link = not closing if name == "a" else in_link
             if name == "br":
                 pieces.append(" ")
@@ -125,9 +179,10 @@ def parse_page(html: str) -> Page:
             if name in _VOID:
                 continue
             label, parent = _label(name, attributes), stack[-1][1]
-            if len(stack) >= DEEPEST:
+            if len(stack) > DEEPEST and _holds(parent, label):
                 block = parent
             else:
+                parent = stack[min(len(stack), DEEPEST) - 1][1]
                 block = next((c for c in parent.children if c.name == label), None)
                 if block is None:
                     block = Block(label)

@@ -2,7 +2,8 @@
 
 Pages of one host share a layout.  Their block trees are aligned by simple tree
 matching into one template, whose nodes record what stood there on all pages:
-a node that most pages have, always with the same text, is part of the template;
+a node that most pages have, always with the same text or outside of articles
+with one of very few, is part of the template;
 any other node is a slot, also one that a single page has.  Slots that are menus, notices or the like, by their
 names or because on most pages their text is mostly links, are left out; the
 others hold the pages' content.  If a page has content in an article, only that
@@ -30,46 +31,50 @@ from pyspark.sql.types import StringType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from feedstar.llm.batches import slices, strings
-from feedstar.llm.page_blocks import Block, Page, parse_page
-from feedstar.llm.tables import stored
+from feedstar.llm.page_blocks import ARTICLE, Block, Page, left_out, parse_page
+from feedstar.llm.tables import spare_name, stored
 from feedstar.llm.url_templates import url_host
 
 # Distinct pages that need to have a text before it can be template text.
 LEAST_PAGES = 8
+# Template text may have this many wordings, each needing as many pages.
+WORDINGS = 4
+# A block that this share of a host's pages have repeats there.
+REPEAT_SHARE = 0.2
+# The templates of a host are merged in this many groups first.
+MERGE_GROUPS = 64
 MENU_LINK_SHARE = 0.6
 _HOSTS_HELD, _SHAPES_HELD = 5_000, 2_000
-_LEFT_OUT_TAGS = frozenset("aside button datalist dialog fieldset footer form menu nav object select svg".split())
-_LEFT_OUT_NAMES = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
-    "footer masthead menu nav navbar navigation newsletter notice notification popup promo related respond search share "
-    "sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-_ARTICLE = frozenset(["article", "main"])
+
+
+def _smallest(held: list[int], new: list[int], n: int) -> list[int]:
+    """The ``n`` smallest different values of two sorted lists."""
+    if not new or (len(held) == n and new[0] >= held[-1]):
+        return held
+    return sorted({*held, *new})[:n]
 
 
 @dataclass(eq=False)
 class Node:
-    """A template node and what stood there: a page's text in it is one hash, of which the least and greatest are kept."""
+    """A template node and what stood there: the smallest hashes of the different texts and of the pages with them."""
 
     name: str
     # Pages whose text here is mostly links.
     menus: int = 0
-    least: int = 1 << 64
-    greatest: int = -1
-    # Pages with text here, copies included, and the smallest hashes of the distinct ones.
+    # Pages with text here, copies included.
     n_pages: int = 0
+    texts: list[int] = field(default_factory=list)
     pages: list[int] = field(default_factory=list)
     children: list[Node] = field(default_factory=list)
 
-    def add(self, menus: int, least: int, greatest: int, n_pages: int, pages: list[int]) -> None:
+    def add(self, menus: int, n_pages: int, texts: list[int], pages: list[int]) -> None:
         self.menus += menus
-        self.least, self.greatest = min(self.least, least), max(self.greatest, greatest)
         self.n_pages += n_pages
-        if pages and (len(self.pages) < LEAST_PAGES or pages[0] < self.pages[-1]):
-            self.pages = sorted({*self.pages, *pages})[:LEAST_PAGES]
+        self.texts = _smallest(self.texts, texts, WORDINGS + 1)
+        self.pages = _smallest(self.pages, pages, WORDINGS * LEAST_PAGES)
 
     def stats(self) -> list:
-        return [self.menus, self.least, self.greatest, self.n_pages, self.pages]
+        return [self.menus, self.n_pages, self.texts, self.pages]
 
     def dump(self) -> list:
         return [self.name, *self.stats(), [c.dump() for c in self.children]]
@@ -155,7 +160,7 @@ class HostTemplate:
         for node, runs in found.items():
             value = xxh3_64_intdigest("\n".join(text for text, _ in runs))
             menu = sum(linked for _, linked in runs) >= MENU_LINK_SHARE * sum(len(text) for text, _ in runs)
-            node.add(int(menu), value, value, 1, [whole])
+            node.add(int(menu), 1, [value], [whole])
         self.n_pages += 1
 
     def merge(self, other: HostTemplate) -> None:
@@ -173,28 +178,27 @@ class HostTemplate:
         return cls(Node.load(root), n_pages)
 
     def wrapper(self) -> str:
-        """The template reduced to names and whether each node's text is template text or a menu."""
+        """The template reduced to names and, for each node, whether its text is left out and whether it repeats."""
 
-        def reduce(node: Node) -> list:
-            usual = len(node.pages) >= LEAST_PAGES and 2 * node.n_pages > self.n_pages
-            constant = usual and node.least == node.greatest
-            return [node.name, int(constant or 2 * node.menus > node.n_pages), [reduce(c) for c in node.children]]
+        def reduce(node: Node, in_article: bool) -> tuple[list, int]:
+            in_article = in_article or _tag(node) in ARTICLE
+            inner = [reduce(c, in_article) for c in node.children]
+            # Pages with text in the node or below it, at least.
+            seen = max([node.n_pages, *(n for _, n in inner)])
+            wordings = len(node.texts)
+            few = wordings == 1 or (wordings <= WORDINGS and not in_article)
+            constant = few and len(node.pages) >= LEAST_PAGES * wordings and 2 * node.n_pages > self.n_pages
+            repeats = self.n_pages < LEAST_PAGES or seen >= REPEAT_SHARE * self.n_pages
+            dropped = constant or 2 * node.menus > node.n_pages
+            return [node.name, int(dropped), int(repeats), [tree for tree, _ in inner]], seen
 
-        return json.dumps(reduce(self.root), separators=(",", ":"))
+        return json.dumps(reduce(self.root, False)[0], separators=(",", ":"))
 
 
 def _tag(node: Block | Node) -> str:
     return node.name.partition(" ")[0]
 
 
-def left_out(name: str, in_article: bool) -> bool:
-    """Whether a block's tag, class, id or role says that it is not content."""
-    tag, _, names = name.partition(" ")
-    if tag in _LEFT_OUT_TAGS or (tag == "header" and not in_article):
-        return True
-    return tag not in _ARTICLE | {"body"} and not _LEFT_OUT_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
-
-
 def _preorder(root: Block | Node) -> list:
     out, waiting = [], [root]
     while waiting:
@@ -209,8 +213,8 @@ class Wrapper:
 
     def __init__(self, data: str):
         def load(item: list) -> Node:
-            # Here ``menus`` says whether the node's text is left out.
-            return Node(item[0], menus=item[1], children=[load(c) for c in item[2]])
+            # Here ``menus`` says whether the node's text is left out, ``n_pages`` whether it repeats.
+            return Node(item[0], menus=item[1], n_pages=item[2], children=[load(c) for c in item[3]])
 
         self.root = load(json.loads(data))
         self.shapes: dict[tuple, list[int]] = {}
@@ -221,10 +225,11 @@ class Wrapper:
         out: list[int] = []
 
         def walk(block: Block, seen: bool, in_article: bool) -> None:
-            seen = seen and not left_out(block.name, in_article)
-            in_article = in_article or _tag(block) in _ARTICLE
+            node = nodes.get(id(block))
+            seen = seen and not left_out(block.name, in_article, node is None or bool(node.n_pages))
+            in_article = in_article or _tag(block) in ARTICLE
             # A block that the template lacks is content.
-            dropped = id(block) in nodes and nodes[id(block)].menus
+            dropped = node is not None and node.menus
             out.append(1 + in_article if seen and not dropped else 0)
             for child in block.children:
                 walk(child, seen, in_article)
@@ -266,28 +271,40 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
                 hosts.clear()
         yield out()
 
+    def merged(table: pa.Table) -> HostTemplate:
+        first, *others = table["template"].to_pylist()
+        out = HostTemplate.load(first)
+        for data in others:
+            out.merge(HostTemplate.load(data))
+        return out
+
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        merged = HostTemplate()
-        for data in table["template"]:
-            merged.merge(HostTemplate.load(data.as_py()))
-        return pa.table({"_host": [key[0].as_py()], "wrapper": [merged.wrapper()]})
+        if table.num_rows == 1:
+            return table.select(["_host", "template"])
+        return pa.table({"_host": [key[0].as_py()], "template": [merged(table).dump()]})
 
-    # A host has one small template from each task.
-    partial = pages.mapInArrow(build, "_host string, template string")
-    return partial.groupBy("_host").applyInArrow(merge, "_host string, wrapper string")
+    def finish(key: tuple, table: pa.Table) -> pa.Table:
+        return pa.table({"_host": [key[0].as_py()], "wrapper": [merged(table).wrapper()]})
+
+    # A host has one small template from each task; with very many tasks no single one merges them all.
+    partial = pages.mapInArrow(build, "_host string, template string").withColumn("_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+    grouped = partial.groupBy("_host", "_group").applyInArrow(merge, "_host string, template string")
+    return grouped.groupBy("_host").applyInArrow(finish, "_host string, wrapper string")
 
 
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url", text: str = "text") -> DataFrame:
     """The pages with their main text in column ``text`` instead of the HTML."""
     kept = [c for c in pages.columns if c not in (html, text)]
-    rows = pages.select(*kept, url_host(F.col(url)).alias("_host"), F.col(html).alias("_html"))
-    wrappers = stored(induce_wrappers(rows.select("_host", "_html")), "wrappers")
+    host_name, html_name, wrapper_name = (spare_name(pages, name) for name in ("_host", "_html", "_wrapper"))
+    rows = pages.select(*kept, url_host(F.col(url)).alias(host_name), F.col(html).alias(html_name))
+    wrappers = stored(induce_wrappers(rows.select(F.col(host_name).alias("_host"), F.col(html_name).alias("_html"))), "wrappers")
     # Spark sends the wrappers to all tasks if they are small, else pages meet them by host.
-    joined = rows.join(wrappers, "_host")
+    joined = rows.join(wrappers.toDF(host_name, wrapper_name), host_name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "_html"):
-            found = [_wrapper(w).extract(parse_page(h)) for w, h in zip(part["wrapper"].to_pylist(), strings(part["_html"]))]
+        for part in slices(batches, html_name):
+            pairs = zip(part[wrapper_name].to_pylist(), strings(part[html_name]))
+            found = [_wrapper(w).extract(parse_page(h)) for w, h in pairs]
             yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(found, pa.string())], names=[*kept, text])
 
     return joined.mapInArrow(run, StructType([*(rows.schema[c] for c in kept), StructField(text, StringType())]))

@@ -123,6 +123,33 @@ def test_each_page_layout_decides_about_articles(spark):
     assert len(found) == 60 and all(r.text == expected[r.page_id] for r in found)
 
 
+def test_names_in_an_article_leave_out_what_repeats(spark):
+    """Made-up pages: every article has share buttons and adverts, one has a section on related work."""
+    part = '<section class="related work"><p>Earlier studies</p></section><div class="share-price"><p>Up by two</p></div>'
+    rows = [
+        (i, "http://h/", f"<div class='line'>{'Read more' if i % 2 else 'Stay informed'}</div><article><p>Story {i} "
+         f"<span class='advert'>Buy <span>now</span></span>goes on</p>{part if i == 3 else ''}"
+         f"<div class='share'><p>Send {i * 7}</p></div><div class='comments-area'><p>Nice {i}</p></div></article>", "x", "y")
+        for i in range(40)
+    ]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, wrapper string, _host string")
+    found = {r.page_id: r for r in page_text.extract_text(pages).collect()}
+    assert {i: r.text for i, r in found.items()} == {i: f"Story {i} goes on" + "\nEarlier studies\nUp by two" * (i == 3) for i in range(40)}
+    assert all((r.wrapper, r["_host"]) == ("x", "y") for r in found.values())
+
+
+def test_lines_with_few_wordings_are_template_text(spark):
+    rows = [(i, "http://h/", f"<div class='line'>{'Read more' if i % 2 else 'Stay informed'}</div><div class='story'>Story {i}</div>") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert all(r.text == f"Story {r.page_id}" for r in page_text.extract_text(pages).collect())
+
+
+def test_very_deep_blocks_keep_their_names(spark):
+    deep = "<div>" * 3000 + "<nav><ul><li>Home</li></ul></nav><article><p>Story</p><div class='ad'><p>Buy</p></div><p>End</p></article>" + "</div>" * 3000
+    pages = spark.createDataFrame([(1, "http://h/", deep)], "page_id bigint, url string, html string")
+    assert page_text.extract_text(pages).first().text == "Story\nEnd"
+
+
 def test_bad_paths_are_blocked_by_their_labels(spark):
     rows = [(i, f"http://h/{'spam' if i % 4 == 0 else 'news'}/{i}") for i in range(400)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string")
