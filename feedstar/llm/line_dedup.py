@@ -8,8 +8,9 @@ line; documents look their lines up there, so no text of a line is ever joined.
 The most frequent lines go to every task.  Their number is bounded whatever
 the data: at most ``broadcast_lines`` lines can each make up that fraction of
 all occurrences.  Only what lies below that goes another way: hashes of lines
-travel to the task that holds their shard of the index, none of them frequent
-enough to crowd it.
+travel to tasks that hold their shard of the index.  A Bloom filter of bounded
+size keeps nearly all other lines at home, and a shard that many hashes travel
+to has several tasks.
 
 Defined results: a null or empty text is one empty line; a line counts once
 for each document row that holds it, so a repeated row counts again; lines
@@ -31,13 +32,17 @@ from xxhash import xxh3_128_digest
 
 from feedstar.llm.batches import slices, utf8
 from feedstar.llm.hash_index import HashIndex
-from feedstar.llm.tables import stored
+from feedstar.llm.tables import spare_name, stored
 
 _WHITE = b" \t\n\r\x0b\x0c"
 _NO_LINE = xxh3_128_digest(b"")
 _INDEX_SCHEMA = "shard int, level_words binary, words binary, fingerprints binary, counts binary"
 SHARD_LINES = 100_000
 BROADCAST_LINES = 1_000_000
+# Bits of the filter at most (32 MB); with more lines than fit, more others pass it.
+FILTER_BITS = 1 << 28
+# Hashes that one task looks up in its shard, about.
+HASHES_PER_TASK = 5_000_000
 
 
 def line_hashes(text: bytes) -> list[bytes]:
@@ -103,21 +108,46 @@ def _lookup(indexes: dict[int, HashIndex], shards: int) -> Callable[[np.ndarray,
     return find
 
 
+def line_filter(lines: DataFrame, n_lines: int) -> np.ndarray:
+    """A Bloom filter of the lines as 64-bit words: each line sets the bits that its two halves name."""
+    size = min(FILTER_BITS, 64 * (n_lines // 4 + 1))
+    bits = lines.select(F.explode(F.array(F.pmod("high", F.lit(size)), F.pmod("low", F.lit(size)))).alias("bit"))
+    words = bits.groupBy(F.expr("bit div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits"))
+    found = words.toArrow()
+    out = np.zeros(size // 64, np.int64)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
+
+def may_hold(words: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Which lines a filter may hold; it never misses one that it does."""
+    out = np.ones(len(high), bool)
+    for half in (high, low):
+        bit = half.view(np.int64) % (64 * len(words))
+        out &= (words[bit >> 6] >> (bit & 63)) & 1 == 1
+    return out
+
+
 def _routed_lines(docs: DataFrame, lines: DataFrame, shards: int) -> DataFrame:
     """``_digest`` of each text and the hashes of its lines that occur in ``lines``, as ``_rare``.
 
-    Index arrays and hashes of lines meet in the task of their shard, the
+    Index arrays and hashes of lines meet in the tasks of their shard, the
     arrays first, and are read as a stream.
     """
+    size = lines.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("documents"), F.lit(0)).alias("total")).first()
+    words = docs.sparkSession.sparkContext.broadcast(line_filter(lines, size["n"]))
+    # The tasks of a shard each take some of the texts.
+    parts = 1 + size["total"] // (shards * HASHES_PER_TASK)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_text"):
             found = [list(set(line_hashes(t)) - {_NO_LINE}) for t in utf8(part["_text"])]
             digests = np.repeat(np.array(part["_digest"].to_pylist(), object), [len(f) for f in found])
-            flat = [h for hashes in found for h in hashes]
-            high, _ = _halves(flat)
+            flat = np.array([h for hashes in found for h in hashes], object)
+            high, low = _halves(flat)
+            sent = may_hold(words.value, high, low)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(high.view(np.int64) % shards, pa.int32()), pa.array(digests, pa.string()), pa.array(flat, pa.binary())],
+                [pa.array(high[sent].view(np.int64) % shards, pa.int32()), pa.array(digests[sent], pa.string()), pa.array(flat[sent], pa.binary())],
                 names=["shard", "_digest", "hash"],
             )
 
@@ -139,8 +169,10 @@ def _routed_lines(docs: DataFrame, lines: DataFrame, shards: int) -> DataFrame:
 
     texts = docs.select("_digest", "_text")
     wanted = texts.mapInArrow(spread, "shard int, _digest string, hash binary")
-    both = index_lines(lines, shards).unionByName(wanted, allowMissingColumns=True)
-    ordered = both.repartition("shard").sortWithinPartitions("shard", F.col("words").isNull())
+    wanted = wanted.withColumn("part", F.pmod(F.xxhash64("_digest"), F.lit(parts)))
+    indexes = index_lines(lines, shards).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<bigint>")))
+    both = indexes.unionByName(wanted, allowMissingColumns=True)
+    ordered = both.repartition("shard", "part").sortWithinPartitions("shard", "part", F.col("words").isNull())
     found = ordered.mapInArrow(probe, "_digest string, hash binary")
     # As many as a text has lines; equal texts have equal lines.
     return found.groupBy("_digest").agg(F.collect_set("hash").alias("_rare"))
@@ -169,22 +201,25 @@ def drop_shared_lines(
     arrays = spark.sparkContext.broadcast({row[0]: tuple(map(bytes, row[1:])) for row in common.toLocalIterator()})
 
     kept = [c for c in docs.columns if c not in (text, n_lines, n_dropped)]
-    rows = docs.select(*kept, F.coalesce(text, F.lit("")).alias("_text"))
+    source, digest, gone_too = (spare_name(docs, name) for name in ("_text", "_digest", "_rare"))
+    rows = docs.select(*kept, F.coalesce(text, F.lit("")).alias(source))
     if common_from > least_documents:
-        rows = rows.withColumn("_digest", F.sha2("_text", 256))
-        rare = _routed_lines(rows, shared.where(F.col("documents") < common_from), shards)
-        rows = rows.join(rare, "_digest", "left").drop("_digest")
+        rows = rows.withColumn(digest, F.sha2(source, 256))
+        texts = rows.select(F.col(digest).alias("_digest"), F.col(source).alias("_text"))
+        # Written first, so that Spark can split the copies of a very frequent text in the join.
+        rare = stored(_routed_lines(texts, shared.where(F.col("documents") < common_from), shards), "rare-lines")
+        rows = rows.join(rare.toDF(digest, gone_too), digest, "left").drop(digest)
     else:
-        rows = rows.withColumn("_rare", F.lit(None).cast("array<binary>"))
+        rows = rows.withColumn(gone_too, F.lit(None).cast("array<binary>"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = _lookup({number: _loaded(*a) for number, a in arrays.value.items()}, shards)
-        for part in slices(batches, "_text"):
-            texts = utf8(part["_text"])
+        for part in slices(batches, source):
+            texts = utf8(part[source])
             hashes = [line_hashes(t) for t in texts]
             drop = find(*_halves(h for found in hashes for h in found)) > 0
             out, dropped, start = [], [], 0
-            for value, found, rare in zip(texts, hashes, part["_rare"].to_pylist()):
+            for value, found, rare in zip(texts, hashes, part[gone_too].to_pylist()):
                 gone = drop[start : start + len(found)]
                 start += len(found)
                 if rare:
