@@ -16,7 +16,7 @@ from feedstar.llm.line_dedup import drop_shared_lines
 from feedstar.llm.passage_index import find_passages
 from feedstar.llm.sentence_pieces import encode_pieces
 from feedstar.llm.simhash import drop_near_duplicates
-from feedstar.llm.tables import stored
+from feedstar.llm.tables import spare_name, stored
 from feedstar.llm.toxicity import fit_toxicity, score_toxicity
 from feedstar.sources.tables import read_table
 
@@ -24,13 +24,15 @@ from feedstar.sources.tables import read_table
 def keep_ordinary(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that are probably not toxic, judged by models of the labelled ones."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
-    scored = score_toxicity(docs, fit_toxicity(docs, labels), score="_toxicity")
-    return scored.where(F.col("_toxicity") < TOXIC_FROM).select(*docs.columns)
+    score = spare_name(docs, "_toxicity")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels), score=score)
+    return scored.where(F.col(score) < TOXIC_FROM).select(*docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that ten or more of them share."""
-    cleaned = drop_shared_lines(docs, least_documents=10, n_lines="_n_lines", n_dropped="_n_dropped")
+    n_lines, n_dropped = spare_name(docs, "_n_lines"), spare_name(docs, "_n_dropped")
+    cleaned = drop_shared_lines(docs, least_documents=10, n_lines=n_lines, n_dropped=n_dropped)
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
@@ -44,11 +46,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Whether a document leaks follows from its text alone, so texts are told apart by short digests.
     """
-    digest = F.substring(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), 1, 16)
-    keyed = docs.withColumn("_digest", digest)
-    found = find_passages(keyed, read_table(spark, tables_dir, "benchmark"), window=10, key="_digest")
-    leaks = stored(found.where("n_hit > 0").select("_digest").distinct(), "leaks")
-    return keyed.join(leaks, "_digest", "left_anti").select(*docs.columns)
+    digest = spare_name(docs, "_digest")
+    keyed = docs.withColumn(digest, F.substring(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), 1, 16))
+    found = find_passages(keyed, read_table(spark, tables_dir, "benchmark"), window=10, key=digest)
+    leaks = stored(found.where("n_hit > 0").select(digest).distinct(), "leaks")
+    return keyed.join(leaks, digest, "left_anti").select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from feedstar.llm.batches import slices, strings
 from feedstar.llm.merge_rounds import PairTable, merge_all
+from feedstar.llm.tables import spare_name
 
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
@@ -130,11 +131,12 @@ def encode_pieces(
     """
     added = [ids, *([decoded] if decoded else [])]
     kept = [c for c in docs.columns if c not in added]
+    source = spare_name(docs, "_text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = piece_codec(model)
-        for part in slices(batches, "_text"):
-            found = codec.encode(strings(part["_text"]))
+        for part in slices(batches, source):
+            found = codec.encode(strings(part[source]))
             if packed:
                 column = pa.array([f.tobytes() for f in found], pa.binary())
             else:
@@ -145,7 +147,7 @@ def encode_pieces(
                 columns.append(pa.array(map(codec.decode, found), pa.string()))
             yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added])
 
-    rows = docs.select(*kept, F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    rows = docs.select(*kept, F.coalesce(F.col(text), F.lit("")).alias(source))
     kinds = [StructField(ids, BinaryType() if packed else ArrayType(IntegerType()))]
     kinds += [StructField(decoded, StringType())] if decoded else []
     return rows.mapInArrow(run, StructType([*(rows.schema[c] for c in kept), *kinds]))

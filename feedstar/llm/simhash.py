@@ -34,7 +34,7 @@ from xxhash import xxh64_intdigest
 
 from feedstar.llm.batches import slices, utf8
 from feedstar.llm.components import connected_components
-from feedstar.llm.tables import stored
+from feedstar.llm.tables import spare_name, stored
 
 HASH_SEED = 42
 BITS = 64
@@ -178,10 +178,12 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, distance: int = 2, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The documents of which no near duplicate with a smaller key exists: one row of each group, with all columns."""
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    marked = stored(fingerprints(numbered.select(F.col(key).alias("_id"), "_row", F.col(text).alias("_content")), shingle_words, "_content"), "simhash")
+    row = spare_name(docs, "_row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    texts = numbered.select(F.col(key).alias("_id"), F.col(row).alias("_row"), F.col(text).alias("_content"))
+    marked = stored(fingerprints(texts, shingle_words, "_content"), "simhash")
     order = F.struct(F.col("_id").isNull(), "_id", "_row")
     firsts = fingerprint_groups(marked, order, distance).select(F.col("fingerprint").alias("_f"), F.col("first._row").alias("_first"))
     # The rows to drop are far fewer than those to keep; Spark sends them to all tasks if they are small.
-    repeated = marked.join(firsts, F.col("fingerprint") == F.col("_f")).where("_row <> _first").select("_row")
-    return numbered.join(stored(repeated, "repeated"), "_row", "left_anti").select(*docs.columns)
+    repeated = marked.join(firsts, F.col("fingerprint") == F.col("_f")).where("_row <> _first").select(F.col("_row").alias(row))
+    return numbered.join(stored(repeated, "repeated"), row, "left_anti").select(*docs.columns)

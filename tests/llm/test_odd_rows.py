@@ -201,6 +201,33 @@ def test_rare_lines_take_the_other_way_with_the_same_result(spark):
     assert 0 < sum(r[2] for r in results[0]) < 305
 
 
+def test_a_crowded_shard_of_lines_has_several_tasks(spark, monkeypatch):
+    docs = docs_of(spark, [(i, f"everywhere\nonly {i}\npair {i // 2}") for i in range(200)])
+    expected = {(i, f"only {i}", 2) for i in range(200)}
+    monkeypatch.setattr(line_dedup, "HASHES_PER_TASK", 50)
+    found = line_dedup.drop_shared_lines(docs, 2, broadcast_lines=2).select("doc_id", "text", "n_dropped").collect()
+    assert set(map(tuple, found)) == expected and len(found) == 200
+
+
+def test_only_lines_of_the_filter_travel(spark):
+    lines = line_dedup.count_lines(docs_of(spark, [(1, "\n".join(f"in {i}" for i in range(2000)))]))
+    words = line_dedup.line_filter(lines, 2000)
+    held, others = ([line_dedup.line_hashes(f"{kind} {i}".encode())[0] for i in range(2000)] for kind in ("in", "out"))
+    assert line_dedup.may_hold(words, *line_dedup._halves(held)).all()
+    assert line_dedup.may_hold(words, *line_dedup._halves(others)).mean() < 0.05
+
+
+def test_stages_keep_columns_named_like_their_own(spark, small_tables):
+    names = ["_row", "_digest", "_rare", "_text", "_toxicity", "_n_lines", "_n_dropped"]
+    docs = docs_of(spark, [(i, " ".join(f"w{i}x{j}" for j in range(30))) for i in range(4)])
+    docs = docs.select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES:
+        rows = stage(spark, docs, small_tables).select("doc_id", *names).collect()
+        assert len(rows) == 4 and all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names), name
+    rows = line_dedup.drop_shared_lines(docs.unionByName(docs), 2, broadcast_lines=1).collect()
+    assert all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+
+
 def test_hash_index_knows_its_keys_only():
     rng = np.random.default_rng(0)
     high, low = rng.integers(0, 2**64, (2, 5000), dtype=np.uint64)
