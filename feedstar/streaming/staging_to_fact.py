@@ -6,7 +6,7 @@ members, and a fact is replaced only by a later version under the winner rule
 (greatest ``extracted_at``, then greatest ``staging_id``), so a batch written
 late with an older extraction time never overwrites newer feedback.  Every
 micro-batch publishes one new warehouse version (dimensions and fact
-together).  A replayed micro-batch finds its own version already published
+together) that holds only what it changed, on top of the versions before.  A replayed micro-batch finds its own version already published
 and does nothing.
 """
 
@@ -48,7 +48,7 @@ def start_staging_stream(
             return
         if batch.isEmpty():
             return
-        load_warehouse(spark, batch, store, only_newer=True, note=note)
+        load_warehouse(spark, batch, store, only_newer=True, note=note, changes_only=True)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

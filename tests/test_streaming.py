@@ -2,10 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedstar.operators.reports import fact_view
-from feedstar.plans.load import load_warehouse
+from feedstar.plans.load import LoadCheckError, load_warehouse
 from feedstar.sources.staging_store import StagingStore
 from feedstar.sources.warehouse_store import WarehouseStore
 from feedstar.streaming.batch_counts import current_counts, start_batch_counts
@@ -45,6 +46,33 @@ def test_staging_stream_restart_equals_full_load(spark, scratch):
     assert store.latest().number == 5
 
 
+def test_a_micro_batch_writes_only_what_it_changes(spark, scratch):
+    rows = RUN1_ROWS + RUN2_ROWS
+    landing, store = os.path.join(scratch, "landing"), WarehouseStore(spark, os.path.join(scratch, "wh"))
+    land(spark, rows, landing, BATCHES)
+    run_staging_stream(spark, landing, store, os.path.join(scratch, "ckpt"), files_per_trigger=1)
+    version, tables = store.latest(), store.tables()
+    last = {r[5] for r in rows if r[1] == BATCHES[-1]}
+    written = spark.read.parquet(f"{version.folder}/feedback_fact").collect()
+    assert {r.external_id for r in written} <= last and len(written) < tables["feedback_fact"].count()
+    assert version.counts == {name: table.count() for name, table in tables.items()}
+    full = WarehouseStore(spark, os.path.join(scratch, "full"))
+    load_warehouse(spark, staging(spark, rows), full)
+    for name, natural in (("dim_author", "author_name"), ("dim_product", "product_name"), ("dim_source", "source_name"), ("dim_date", "full_date")):
+        got, want = ([r[natural] for r in s.table(name).orderBy(natural).collect()] for s in (store, full))
+        assert got == want
+
+
+def test_a_key_of_a_stored_fact_is_not_given_again(spark, scratch):
+    store = WarehouseStore(spark, os.path.join(scratch, "wh"))
+    load_warehouse(spark, staging(spark, RUN1_ROWS[:1]), store)
+    # A made-up row of another item with the staging id of the stored one.
+    other = (*RUN1_ROWS[0][:5], "another", *RUN1_ROWS[0][6:])
+    with pytest.raises(LoadCheckError, match="feedback_key is not unique"):
+        load_warehouse(spark, staging(spark, [other]), store, only_newer=True, changes_only=True)
+    assert store.latest().number == 1
+
+
 def test_batch_counts_survive_restart(spark, scratch):
     rows = RUN1_ROWS + RUN2_ROWS
     landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
