@@ -47,7 +47,7 @@ def start_survey_stream(
         if any(p.rsplit("/", 1)[-1].startswith(prefix) for p in _finished(spark, log_dir)):
             return
         # At most ``files_per_trigger`` names; each file is read by the width of its own header.
-        paths = [unquote(r.file_path) for r in batch.distinct().toLocalIterator()]
+        paths = [unquote(p) for p in batch.agg(F.collect_set("file_path")).first()[0]]
         if not paths:
             return
         cells = read_cells(spark, paths, delimiter).checkpoint(eager=True)
